@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return, over views
+named after the raw tables: tournaments, rankings, matches and fixtures.  The
+tests compare each query with its SQL."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, one ``<name>.sql`` file per query in this folder."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
