@@ -1,14 +1,782 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return, over views
-named after the raw tables: tournaments, rankings, matches and fixtures.  The
-tests compare each query with its SQL."""
+"""Reference SQL (DuckDB dialect) stating what many queries return, over views named
+after the raw tables: tournaments, rankings, matches and fixtures.
+
+Each query's SQL is a top-level constant named for what it computes, composed from
+shared common-table-expression fragments that restate the staging, fact and
+analytics rules independently of the Spark code.  The tests run both and compare."""
 
 from __future__ import annotations
 
-from pathlib import Path
+from ..sources.schemas import MATCHES
+
+# ------------------------------------------------------------------ fragments
+
+
+def _scrub(c: str) -> str:
+    return f"replace(replace(replace({c}, '&rsquor', ''), '''', ''), '\"', '')"
+
+
+def _side(p: str) -> str:
+    ev = [
+        ("goal", "goals_summary"), ("goal_long", "goals_timeline"), ("own_goal", "own_goals"),
+        ("penalty_goal", "penalty_goals"), ("substitute_in_long", "substitutions"), ("red_card", "red_cards"),
+        ("yellow_red_card", "second_yellow_cards"), ("yellow_card_long", "yellow_cards_timeline"),
+        ("penalty_miss_long", "penalty_misses_timeline"), ("penalty_shootout_goal_long", "shootout_goals_timeline"),
+        ("penalty_shootout_miss_long", "shootout_misses_timeline"),
+    ]
+    cols = [
+        f"{p}_team AS {p}_team_name", f"{p}_score AS {p}_team_score",
+        f"CAST({p}_xg AS DECIMAL(4,2)) AS {p}_team_xg", f"{p}_manager AS {p}_team_manager",
+        f"{p}_captain AS {p}_team_captain", f"CAST(round({p}_penalty) AS BIGINT) AS {p}_team_penalty_shootout_score",
+    ] + [f"{_scrub(f'{p}_{raw}')} AS {p}_team_{staged}" for raw, staged in ev]
+    return ",\n    ".join(cols)
+
+
+STG_MATCHES_CTE = f"""stg_matches AS (
+  SELECT
+    md5(coalesce("Date", '') || coalesce(home_team, '') || coalesce(away_team, '')) AS match_id,
+    "Year" AS edition_year, "Host" AS host_country,
+    CAST(try_strptime("Date", '%Y-%m-%d') AS DATE) AS match_date,
+    "Round" AS match_round, "Venue" AS stadium_name, "Officials" AS match_officials_list,
+    "Referee" AS main_referee_name, "Notes" AS match_notes, "Score" AS final_score_text,
+    "Attendance" AS match_attendance,
+    {_side("home")},
+    {_side("away")}
+  FROM matches
+)"""
+
+FCT_MATCHES_CTE = STG_MATCHES_CTE + """,
+fct_matches AS (
+  SELECT match_id, edition_year AS world_cup_id,
+    md5(trim(home_team_name)) AS home_team_id, md5(trim(away_team_name)) AS away_team_id,
+    md5(trim(stadium_name)) AS stadium_id, host_country, match_date, match_round,
+    main_referee_name, match_officials_list, match_notes,
+    trim(home_team_name) AS home_team_name, home_team_score, home_team_xg, home_team_manager,
+    home_team_captain, home_team_penalty_shootout_score,
+    trim(away_team_name) AS away_team_name, away_team_score, away_team_xg, away_team_manager,
+    away_team_captain, away_team_penalty_shootout_score,
+    final_score_text, match_attendance
+  FROM stg_matches
+)"""
+
+OUTCOMES_CTE = FCT_MATCHES_CTE + """,
+sides AS (
+  SELECT match_id, world_cup_id, match_date, match_round, home_team_id AS team_id, home_team_name AS team_name,
+    away_team_id AS opponent_id, away_team_name AS opponent_name, TRUE AS is_home,
+    home_team_score AS goals_for, away_team_score AS goals_against,
+    home_team_penalty_shootout_score AS penalty_for, away_team_penalty_shootout_score AS penalty_against
+  FROM fct_matches
+  UNION ALL
+  SELECT match_id, world_cup_id, match_date, match_round, away_team_id, away_team_name, home_team_id, home_team_name, FALSE,
+    away_team_score, home_team_score, away_team_penalty_shootout_score, home_team_penalty_shootout_score
+  FROM fct_matches
+),
+outcomes AS (
+  SELECT *, CASE
+      WHEN goals_for > goals_against THEN 'WIN'
+      WHEN goals_for < goals_against THEN 'LOSS'
+      WHEN goals_for = goals_against AND penalty_for > penalty_against THEN 'WIN_PENALTIES'
+      WHEN goals_for = goals_against AND penalty_for < penalty_against THEN 'LOSS_PENALTIES'
+      ELSE 'DRAW' END AS match_result
+  FROM sides
+)"""
+
+
+def _ratio(num: str, den: str, scale: int = 2, precision: int = 10, factor: int = 1) -> str:
+    """Exact integer quotient rounded half away from zero, as DECIMAL(precision, scale)."""
+    unit = 10 ** scale
+    n = f"(CAST({num} AS BIGINT) * {factor * unit})"
+    d = f"CAST({den} AS BIGINT)"
+    q = f"(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})))"
+    return f"CAST(CASE WHEN {d} > 0 THEN CAST({q} AS DECIMAL(38,0)) / {unit} END AS DECIMAL({precision},{scale}))"
+
+
+ITEMS = [
+    ("goals_timeline", ", "), ("penalty_goals", "|"), ("own_goals", "|"),
+    ("yellow_cards_timeline", ", "), ("red_cards", "|"), ("second_yellow_cards", "|"),
+    ("substitutions", ", "), ("shootout_goals_timeline", ", "), ("shootout_misses_timeline", ", "),
+]
+
+
+def _lists() -> str:
+    parts = []
+    for side, p in (("HOME", "home"), ("AWAY", "away")):
+        for name, sep in ITEMS:
+            parts.append(
+                f"SELECT match_id, edition_year AS world_cup_id, trim({p}_team_name) AS team_name, '{side}' AS team_side, "
+                f"'{name}' AS list_name, trim(trim({p}_team_{name}, '['), ']') AS list_text, '{sep}' AS sep FROM stg_matches"
+            )
+    return "\n  UNION ALL ".join(parts)
+
+
+ITEMS_CTE = FCT_MATCHES_CTE + f""",
+lists AS (
+  {_lists()}
+),
+split_lists AS (
+  SELECT *, string_split(list_text, sep) AS parts FROM lists WHERE list_text IS NOT NULL AND list_text <> ''
+),
+items AS (
+  SELECT match_id, world_cup_id, team_name, md5(team_name) AS team_id, team_side, list_name,
+    CAST(pos AS INTEGER) AS item_position, trim(parts[pos], ' ') AS item_text
+  FROM split_lists, range(1, least(len(parts), 15) + 1) AS r(pos)
+)"""
+
+
+def _field(item: str, n: int) -> str:
+    return f"string_split({item}, '|')[least({n}, len(string_split({item}, '|')))]"
+
+
+def _minute_number(m: str) -> str:
+    return (
+        f"CASE WHEN {m} LIKE '%+%' THEN TRY_CAST(split_part({m}, '+', 1) AS BIGINT) + "
+        f"TRY_CAST(string_split({m}, '+')[-1] AS BIGINT) "
+        f"WHEN regexp_full_match({m}, '[0-9]+') THEN TRY_CAST({m} AS BIGINT) END"
+    )
+
+
+def _card_minute(i: str) -> str:
+    return (
+        f"CASE WHEN {i} LIKE '%;%' THEN trim(split_part({i}, ';', 1)) "
+        f"WHEN {i} LIKE '%·%' THEN trim(string_split({i}, '·')[-1]) END"
+    )
+
+
+GOALS_CTE = ITEMS_CTE + f""",
+goal_items AS (
+  SELECT *, CASE list_name WHEN 'goals_timeline' THEN 'GOL_NORMAL' WHEN 'penalty_goals' THEN 'PENALTI'
+                           ELSE 'GOL_CONTRA' END AS goal_type
+  FROM items WHERE list_name IN ('goals_timeline', 'penalty_goals', 'own_goals')
+),
+goals_parsed AS (
+  SELECT md5(match_id || team_side || goal_type || item_text) AS goal_id, match_id, world_cup_id, team_id, team_name,
+    team_side, goal_type,
+    CASE WHEN goal_type = 'GOL_NORMAL' THEN trim(replace({_field('item_text', 1)}, ';', ''))
+         WHEN item_text LIKE '%·%' THEN trim(string_split(item_text, '·')[-1]) END AS minute_text,
+    CASE WHEN goal_type = 'GOL_NORMAL' THEN trim({_field('item_text', 3)})
+         WHEN item_text LIKE '%·%' THEN trim(replace(replace(split_part(item_text, '·', 1), '(OG)', ''), '(P)', ''))
+         ELSE item_text END AS scorer_name,
+    CASE WHEN goal_type = 'GOL_NORMAL' AND item_text LIKE '%|Assist:|%'
+         THEN trim(string_split(item_text, '|Assist:|')[-1]) END AS assist_player_name,
+    item_text AS goal_raw_text,
+    ((team_side = 'HOME') <> (goal_type = 'GOL_CONTRA')) AS credited_home
+  FROM goal_items
+),
+goals_running AS (
+  SELECT *, {_minute_number('minute_text')} AS minute_numeric,
+    coalesce(minute_text LIKE '%+%', FALSE) AS is_stoppage_time
+  FROM goals_parsed
+),
+goals AS (
+  SELECT *,
+    sum(CASE WHEN credited_home THEN 1 ELSE 0 END) OVER w AS home_goals,
+    sum(CASE WHEN credited_home THEN 0 ELSE 1 END) OVER w AS away_goals,
+    row_number() OVER w AS goal_seq
+  FROM goals_running
+  WINDOW w AS (PARTITION BY match_id ORDER BY minute_numeric NULLS FIRST, goal_id, goal_raw_text, world_cup_id, team_name
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+fct_match_goals AS (
+  SELECT goal_id, match_id, world_cup_id, team_id, team_name, team_side, goal_type, minute_text, minute_numeric,
+    is_stoppage_time, CAST(home_goals AS VARCHAR) || ':' || CAST(away_goals AS VARCHAR) AS score_at_moment,
+    scorer_name, assist_player_name, goal_raw_text
+  FROM goals
+),
+counted AS (
+  SELECT *, strip_accents(lower(scorer_name)) AS scorer_key FROM fct_match_goals
+  WHERE goal_type <> 'GOL_CONTRA' AND scorer_name IS NOT NULL AND trim(scorer_name) <> ''
+),
+scorer_display AS (
+  SELECT scorer_key, min(scorer_name) AS display_name FROM counted GROUP BY scorer_key
+)"""
+
+CARDS_CTE = ITEMS_CTE + f""",
+fct_match_cards AS (
+  SELECT md5(match_id || team_side || card_type || item_text) AS card_id, match_id, world_cup_id, team_id, team_name,
+    team_side, card_type,
+    CASE WHEN item_text LIKE '%|%' THEN trim(string_split(item_text, '|')[-1])
+         WHEN item_text LIKE '%·%' THEN trim(split_part(item_text, '·', 1)) ELSE item_text END AS player_name,
+    {_card_minute('item_text')} AS minute_text,
+    {_minute_number(_card_minute('item_text'))} AS minute_numeric,
+    coalesce({_card_minute('item_text')} LIKE '%+%', FALSE) AS is_stoppage_time,
+    item_text AS card_raw_text
+  FROM (
+    SELECT *, CASE list_name WHEN 'yellow_cards_timeline' THEN 'AMARELO' WHEN 'red_cards' THEN 'VERMELHO'
+                             ELSE 'SEGUNDO_AMARELO' END AS card_type
+    FROM items WHERE list_name IN ('yellow_cards_timeline', 'red_cards', 'second_yellow_cards')
+  )
+)"""
+
+# ------------------------------------------------------------------ queries
+
+STG_MATCHES_SQL = f"WITH {STG_MATCHES_CTE} SELECT * FROM stg_matches"
+
+STG_RANKINGS_SQL = """
+SELECT CASE trim(team) WHEN 'USA' THEN 'United States' WHEN 'Czechia' THEN 'Czech Republic' ELSE trim(team) END AS team_name,
+  trim(team_code) AS team_code, trim(association) AS continental_federation,
+  "rank" AS fifa_rank, previous_rank AS previous_fifa_rank,
+  CAST(points AS DECIMAL(6,2)) AS total_points, CAST(previous_points AS DECIMAL(6,2)) AS previous_total_points
+FROM rankings"""
+
+STG_TOURNAMENTS_SQL = """
+SELECT "Year" AS edition_year, "Host" AS host_country, "Teams" AS total_teams, "Champion" AS champion_country,
+  "RunnerUp" AS runner_up_country, "TopScorer" AS top_scorer_details, "Attendance" AS total_attendance,
+  "AttendanceAvg" AS avg_attendance, "MatchesPlayed" AS total_matches
+FROM tournaments"""
+
+DIM_WORLD_CUPS_CTE = """dim_world_cups AS (
+  SELECT "Year" AS world_cup_id, trim("Host") AS host_country, trim("Champion") AS champion_country,
+    trim("RunnerUp") AS runner_up_country, md5(trim("Champion")) AS champion_team_id,
+    md5(trim("RunnerUp")) AS runner_up_team_id, trim("TopScorer") AS top_scorer_details,
+    "Teams" AS total_teams_qualified, "MatchesPlayed" AS total_matches_played, "Attendance" AS total_attendance,
+    CAST("AttendanceAvg" AS DECIMAL(10,2)) AS avg_attendance
+  FROM tournaments
+)"""
+
+DIM_WORLD_CUPS_SQL = f"WITH {DIM_WORLD_CUPS_CTE} SELECT * FROM dim_world_cups"
+
+DIM_TEAMS_CTE = f"""stg_rank AS ({STG_RANKINGS_SQL}),
+team_names AS (
+  SELECT trim(home_team) AS team_name FROM matches UNION SELECT trim(away_team) FROM matches
+  UNION SELECT team_name FROM stg_rank
+),
+ranked AS (
+  SELECT team_name, max(team_code) AS ranking_code, max(coalesce(continental_federation, 'Unknown')) AS ranking_federation
+  FROM stg_rank GROUP BY team_name
+),
+historical(team_name, historical_code, historical_federation) AS (VALUES
+  ('Serbia and Montenegro', 'SCG', 'UEFA'), ('FR Yugoslavia', 'FRY', 'UEFA'), ('West Germany', 'FRG', 'UEFA'),
+  ('Yugoslavia', 'YUG', 'UEFA'), ('Czechoslovakia', 'TCH', 'UEFA'), ('Soviet Union', 'URS', 'UEFA'),
+  ('Germany DR', 'GDR', 'UEFA'), ('Zaire', 'ZAI', 'CAF'), ('Dutch East Indies', 'INA', 'AFC')
+),
+dim_teams AS (
+  SELECT md5(n.team_name) AS team_id, n.team_name, coalesce(r.ranking_code, h.historical_code) AS team_code,
+    coalesce(CASE WHEN r.ranking_federation <> 'Unknown' THEN r.ranking_federation END, h.historical_federation, 'Unknown')
+      AS continental_federation
+  FROM team_names n LEFT JOIN ranked r USING (team_name) LEFT JOIN historical h USING (team_name)
+  WHERE n.team_name IS NOT NULL
+)"""
+
+DIM_TEAMS_SQL = f"WITH {DIM_TEAMS_CTE} SELECT * FROM dim_teams"
+
+DIM_STADIUMS_CTE = """dim_stadiums AS (
+  SELECT md5(stadium_name) AS stadium_id, stadium_name, max(city_name) AS city_name, max(country_name) AS country_name
+  FROM (
+    SELECT trim(split_part("Venue", ',', 1)) AS stadium_name,
+      CASE WHEN "Venue" LIKE '%,%' THEN trim(string_split("Venue", ',')[-1]) ELSE 'Unknown' END AS city_name,
+      trim("Host") AS country_name
+    FROM matches WHERE "Venue" IS NOT NULL AND trim("Venue") <> ''
+  ) GROUP BY stadium_name
+)"""
+
+DIM_STADIUMS_SQL = f"WITH {DIM_STADIUMS_CTE} SELECT * FROM dim_stadiums"
+
+FCT_MATCHES_SQL = f"WITH {FCT_MATCHES_CTE} SELECT * FROM fct_matches"
+
+MATCH_OUTCOMES_SQL = f"""WITH {OUTCOMES_CTE}
+SELECT match_id, world_cup_id, team_id, team_name, opponent_id, is_home, goals_for, goals_against,
+  penalty_for, penalty_against, match_result FROM outcomes"""
+
+TEAM_OVERALL_CTE = OUTCOMES_CTE + f""",
+team_overall AS (
+  SELECT team_id, team_name, count(DISTINCT world_cup_id) AS total_world_cups_played,
+    count(DISTINCT match_id) AS total_matches,
+    count(*) FILTER (WHERE match_result IN ('WIN', 'WIN_PENALTIES')) AS total_wins,
+    count(*) FILTER (WHERE match_result = 'DRAW') AS total_draws,
+    count(*) FILTER (WHERE match_result IN ('LOSS', 'LOSS_PENALTIES')) AS total_losses,
+    count(*) FILTER (WHERE match_result = 'WIN_PENALTIES') AS wins_by_penalties,
+    count(*) FILTER (WHERE match_result = 'LOSS_PENALTIES') AS losses_by_penalties,
+    CAST(sum(goals_for) AS BIGINT) AS total_goals_for, CAST(sum(goals_against) AS BIGINT) AS total_goals_against
+  FROM outcomes GROUP BY team_id, team_name
+),
+team_overall_performance AS (
+  SELECT *, total_goals_for - total_goals_against AS goal_difference,
+    {_ratio('total_goals_for', 'total_matches')} AS avg_goals_for_per_match,
+    {_ratio('total_goals_against', 'total_matches')} AS avg_goals_against_per_match,
+    {_ratio('total_wins', 'total_matches', precision=5, factor=100)} AS win_rate_pct
+  FROM team_overall
+)"""
+
+TEAM_OVERALL_PERFORMANCE_SQL = f"WITH {TEAM_OVERALL_CTE} SELECT * FROM team_overall_performance"
+
+TEAM_BY_WORLD_CUP_CTE = OUTCOMES_CTE + f""",
+by_cup AS (
+  SELECT team_id, team_name, world_cup_id, count(DISTINCT match_id) AS total_matches,
+    count(*) FILTER (WHERE match_result IN ('WIN', 'WIN_PENALTIES')) AS wins,
+    count(*) FILTER (WHERE match_result = 'DRAW') AS draws,
+    count(*) FILTER (WHERE match_result IN ('LOSS', 'LOSS_PENALTIES')) AS losses,
+    CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+  FROM outcomes GROUP BY team_id, team_name, world_cup_id
+),
+last_round AS (
+  SELECT team_id, world_cup_id, match_round AS last_round_reached FROM (
+    SELECT *, row_number() OVER (PARTITION BY team_id, world_cup_id
+                                 ORDER BY match_date DESC NULLS LAST, match_id DESC, match_round DESC NULLS LAST) AS rn
+    FROM outcomes
+  ) WHERE rn = 1
+),
+team_by_world_cup AS (
+  SELECT team_id, team_name, world_cup_id, total_matches, wins, draws, losses, goals_for, goals_against,
+    goals_for - goals_against AS goal_difference,
+    {_ratio('wins', 'total_matches', precision=5, factor=100)} AS win_rate_pct, last_round_reached
+  FROM by_cup LEFT JOIN last_round USING (team_id, world_cup_id)
+)"""
+
+TEAM_BY_WORLD_CUP_SQL = f"WITH {TEAM_BY_WORLD_CUP_CTE} SELECT * FROM team_by_world_cup"
+
+TEAM_EVOLUTION_CTE = TEAM_BY_WORLD_CUP_CTE + """,
+team_evolution_over_time AS (
+  SELECT team_id, team_name, world_cup_id,
+    lag(world_cup_id) OVER w AS previous_world_cup_id,
+    wins, lag(wins) OVER w AS previous_wins, wins - lag(wins) OVER w AS wins_delta,
+    goal_difference, lag(goal_difference) OVER w AS previous_goal_difference,
+    goal_difference - lag(goal_difference) OVER w AS goal_difference_delta,
+    win_rate_pct, lag(win_rate_pct) OVER w AS previous_win_rate_pct,
+    CAST(win_rate_pct - lag(win_rate_pct) OVER w AS DECIMAL(6,2)) AS win_rate_pct_delta,
+    last_round_reached,
+    CAST(row_number() OVER (PARTITION BY team_id ORDER BY wins DESC, goal_difference DESC NULLS LAST, world_cup_id)
+         AS INTEGER) AS performance_rank_in_career,
+    CASE WHEN lag(wins) OVER w IS NULL THEN 'PRIMEIRA_PARTICIPACAO'
+         WHEN wins > lag(wins) OVER w THEN 'MELHOROU'
+         WHEN wins < lag(wins) OVER w THEN 'PIOROU' ELSE 'ESTAVEL' END AS trend_label
+  FROM team_by_world_cup
+  WINDOW w AS (PARTITION BY team_id ORDER BY world_cup_id)
+)"""
+
+TEAM_EVOLUTION_OVER_TIME_SQL = f"WITH {TEAM_EVOLUTION_CTE} SELECT * FROM team_evolution_over_time"
+
+EVENT_ITEMS_SQL = f"""WITH {ITEMS_CTE}
+SELECT match_id, world_cup_id, team_side, list_name, item_position, item_text FROM items"""
+
+FCT_MATCH_GOALS_SQL = f"WITH {GOALS_CTE} SELECT * FROM fct_match_goals"
+
+RUNNING_SCORE_TIMELINE_SQL = f"""WITH {GOALS_CTE}
+SELECT match_id, CAST(goal_seq AS INTEGER) AS goal_seq, minute_numeric, goal_type,
+  CASE WHEN credited_home THEN 'HOME' ELSE 'AWAY' END AS credited_side,
+  CAST(home_goals AS BIGINT) AS home_goals, CAST(away_goals AS BIGINT) AS away_goals
+FROM goals"""
+
+FCT_MATCH_CARDS_SQL = f"WITH {CARDS_CTE} SELECT * FROM fct_match_cards"
+
+FCT_MATCH_PENALTY_SHOOTOUTS_SQL = f"""WITH {ITEMS_CTE}
+SELECT md5(match_id || team_side || CASE WHEN is_goal THEN '1' ELSE '0' END || item_text) AS shootout_id,
+  match_id, world_cup_id, team_id, team_name, team_side,
+  TRY_CAST(trim({_field('item_text', 1)}) AS BIGINT) AS shot_order,
+  trim(string_split(item_text, '|')[-1]) AS player_name, is_goal,
+  {_field('item_text', 2)} AS score_at_moment, item_text AS shootout_raw_text
+FROM (SELECT *, list_name = 'shootout_goals_timeline' AS is_goal FROM items
+      WHERE list_name IN ('shootout_goals_timeline', 'shootout_misses_timeline'))"""
+
+FCT_MATCH_SUBSTITUTIONS_SQL = f"""WITH {ITEMS_CTE}
+SELECT md5(match_id || team_side || item_text) AS substitution_id, match_id, world_cup_id, team_id, team_name, team_side,
+  CASE WHEN len(string_split(item_text, '|')) >= 3 THEN trim({_field('item_text', 3)}) END AS player_in_name,
+  CASE WHEN item_text LIKE '%|for %' THEN trim(replace(string_split(item_text, '|')[-1], 'for ', ''))
+       WHEN item_text LIKE '%|Out:|%' THEN trim(string_split(item_text, '|Out:|')[-1]) END AS player_out_name,
+  {_card_minute('item_text')} AS minute_text,
+  {_minute_number(_card_minute('item_text'))} AS minute_numeric,
+  coalesce({_card_minute('item_text')} LIKE '%+%', FALSE) AS is_stoppage_time,
+  item_text AS sub_raw_text
+FROM items WHERE list_name = 'substitutions'"""
+
+TEAM_DISCIPLINE_CTE = CARDS_CTE + f""",
+played AS (
+  SELECT team_id, count(DISTINCT match_id) AS total_matches_played FROM (
+    SELECT match_id, home_team_id AS team_id FROM fct_matches UNION ALL SELECT match_id, away_team_id FROM fct_matches
+  ) GROUP BY team_id
+),
+per_team AS (
+  SELECT team_id, team_name,
+    count(*) FILTER (WHERE card_type = 'AMARELO') AS yellow_cards,
+    count(*) FILTER (WHERE card_type = 'VERMELHO') AS red_cards_direct,
+    count(*) FILTER (WHERE card_type = 'SEGUNDO_AMARELO') AS second_yellow_cards,
+    count(*) AS total_cards
+  FROM fct_match_cards GROUP BY team_id, team_name
+),
+team_discipline AS (
+  SELECT team_id, team_name, total_matches_played, yellow_cards, red_cards_direct, second_yellow_cards,
+    red_cards_direct + second_yellow_cards AS total_expulsions, total_cards,
+    {_ratio('total_cards', 'total_matches_played')} AS avg_cards_per_match,
+    {_ratio('red_cards_direct + second_yellow_cards', 'total_matches_played', scale=3)} AS avg_expulsions_per_match
+  FROM per_team LEFT JOIN played USING (team_id)
+)"""
+
+TEAM_DISCIPLINE_SQL = f"WITH {TEAM_DISCIPLINE_CTE} SELECT * FROM team_discipline"
+
+TOP_SCORERS_CTE = GOALS_CTE + f""",
+top_scorers AS (
+  SELECT d.display_name AS scorer_name, team_name, count(*) AS total_goals,
+    count(*) FILTER (WHERE goal_type = 'PENALTI') AS penalty_goals,
+    count(*) FILTER (WHERE goal_type <> 'PENALTI') AS open_play_goals,
+    count(DISTINCT match_id) AS matches_scored_in,
+    {_ratio('count(*)', 'count(DISTINCT match_id)')} AS avg_goals_per_match,
+    count(DISTINCT world_cup_id) AS world_cups_scored_in,
+    min(world_cup_id) AS first_world_cup_scored, max(world_cup_id) AS last_world_cup_scored
+  FROM counted c JOIN scorer_display d USING (scorer_key)
+  GROUP BY c.scorer_key, d.display_name, c.team_id, c.team_name
+)"""
+
+TOP_SCORERS_SQL = f"WITH {TOP_SCORERS_CTE} SELECT * FROM top_scorers"
+
+SUMMARY_CTE = GOALS_CTE + f""",
+{DIM_WORLD_CUPS_CTE},
+totals AS (
+  SELECT world_cup_id, count(DISTINCT match_id) AS distinct_matches,
+    CAST(sum(CASE WHEN home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+             THEN home_team_score + away_team_score END) AS BIGINT) AS total_goals,
+    CAST(sum(match_attendance) AS BIGINT) AS attendance
+  FROM fct_matches GROUP BY world_cup_id
+),
+team_goals AS (
+  SELECT world_cup_id, team_name, sum(gf) AS gf, sum(ga) AS ga FROM (
+    SELECT world_cup_id, home_team_name AS team_name, home_team_score AS gf, away_team_score AS ga FROM fct_matches
+    UNION ALL SELECT world_cup_id, away_team_name, away_team_score, home_team_score FROM fct_matches
+  ) GROUP BY world_cup_id, team_name
+),
+attack AS (
+  SELECT world_cup_id, team_name AS best_attack_team, CAST(gf AS BIGINT) AS best_attack_goals FROM (
+    SELECT *, row_number() OVER (PARTITION BY world_cup_id ORDER BY gf DESC NULLS LAST, team_name) AS rn FROM team_goals
+  ) WHERE rn = 1
+),
+defence AS (
+  SELECT world_cup_id, team_name AS best_defense_team, CAST(ga AS BIGINT) AS best_defense_goals FROM (
+    SELECT *, row_number() OVER (PARTITION BY world_cup_id ORDER BY ga ASC NULLS FIRST, team_name) AS rn FROM team_goals
+  ) WHERE rn = 1
+),
+edition_scorers AS (
+  SELECT world_cup_id, top_scorer_name, top_scorer_goals FROM (
+    SELECT world_cup_id, d.display_name AS top_scorer_name, count(*) AS top_scorer_goals,
+      row_number() OVER (PARTITION BY world_cup_id ORDER BY count(*) DESC, d.display_name) AS rn
+    FROM counted c JOIN scorer_display d USING (scorer_key) GROUP BY world_cup_id, c.scorer_key, d.display_name
+  ) WHERE rn = 1
+),
+world_cup_summary AS (
+  SELECT c.world_cup_id, c.host_country, c.champion_country, c.champion_team_id, c.runner_up_country,
+    c.runner_up_team_id, c.total_teams_qualified,
+    coalesce(t.distinct_matches, c.total_matches_played) AS total_matches, t.total_goals,
+    {_ratio('t.total_goals', 't.distinct_matches')} AS avg_goals_per_match,
+    coalesce(t.attendance, c.total_attendance) AS total_attendance, c.avg_attendance,
+    a.best_attack_team, a.best_attack_goals, d.best_defense_team, d.best_defense_goals,
+    s.top_scorer_name, s.top_scorer_goals, c.top_scorer_details AS top_scorer_details_source
+  FROM dim_world_cups c LEFT JOIN totals t USING (world_cup_id) LEFT JOIN attack a USING (world_cup_id)
+    LEFT JOIN defence d USING (world_cup_id) LEFT JOIN edition_scorers s USING (world_cup_id)
+)"""
+
+WORLD_CUP_SUMMARY_SQL = f"WITH {SUMMARY_CTE} SELECT * FROM world_cup_summary"
+
+EDITION_TIMELINE_SQL = f"""WITH {SUMMARY_CTE}
+SELECT world_cup_id, total_matches, total_goals, avg_goals_per_match, total_attendance, avg_attendance
+FROM world_cup_summary"""
+
+BIGGEST_VICTORIES_SQL = f"""WITH {FCT_MATCHES_CTE}
+SELECT match_id, world_cup_id, match_date,
+  CASE WHEN home_team_score > away_team_score THEN home_team_name ELSE away_team_name END AS winning_team,
+  CASE WHEN home_team_score > away_team_score THEN away_team_name ELSE home_team_name END AS losing_team,
+  greatest(home_team_score, away_team_score) AS winning_score, least(home_team_score, away_team_score) AS losing_score,
+  abs(home_team_score - away_team_score) AS goal_difference
+FROM fct_matches
+WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL AND home_team_score <> away_team_score"""
+
+TITLES_RANKING_SQL = f"""WITH {DIM_WORLD_CUPS_CTE}
+SELECT champion_country, count(*) AS titles, min(world_cup_id) AS first_title_year, max(world_cup_id) AS last_title_year
+FROM dim_world_cups WHERE champion_country IS NOT NULL GROUP BY champion_country"""
+
+STOPPAGE_TIME_GOALS_SQL = f"""WITH {GOALS_CTE}
+SELECT world_cup_id, count(*) AS total_goals, count(*) FILTER (WHERE is_stoppage_time) AS stoppage_goals,
+  count(*) FILTER (WHERE minute_numeric IS NULL) AS unknown_minute_goals,
+  {_ratio('count(*) FILTER (WHERE is_stoppage_time)', 'count(*)', precision=5, factor=100)} AS stoppage_share_pct
+FROM fct_match_goals GROUP BY world_cup_id"""
+
+SCORE_EVENT_MISMATCHES_SQL = f"""WITH {GOALS_CTE},
+rec AS (SELECT match_id, max(home_team_score) AS recorded_home_score, max(away_team_score) AS recorded_away_score
+        FROM fct_matches GROUP BY match_id),
+par AS (SELECT match_id, count(*) FILTER (WHERE credited_home) AS ph, count(*) FILTER (WHERE NOT credited_home) AS pa
+        FROM goals GROUP BY match_id)
+SELECT match_id, recorded_home_score, recorded_away_score, coalesce(ph, 0) AS parsed_home_goals,
+  coalesce(pa, 0) AS parsed_away_goals
+FROM rec LEFT JOIN par USING (match_id)
+WHERE (recorded_home_score IS NOT NULL AND recorded_away_score IS NOT NULL
+       AND (recorded_home_score <> coalesce(ph, 0) OR recorded_away_score <> coalesce(pa, 0)))
+   OR ((recorded_home_score IS NULL OR recorded_away_score IS NULL) AND coalesce(ph, 0) + coalesce(pa, 0) > 0)"""
+
+HEAD_TO_HEAD_RECORDS_SQL = f"""WITH {OUTCOMES_CTE},
+pairs AS (SELECT *, least(team_name, opponent_name) AS team_a, greatest(team_name, opponent_name) AS team_b
+          FROM outcomes WHERE team_name IS NOT NULL AND opponent_name IS NOT NULL)
+SELECT team_a, team_b, count(DISTINCT match_id) AS matches,
+  count(*) FILTER (WHERE team_name = team_a AND match_result IN ('WIN', 'WIN_PENALTIES')) AS team_a_wins,
+  count(*) FILTER (WHERE team_name = team_b AND team_name <> team_a AND match_result IN ('WIN', 'WIN_PENALTIES')) AS team_b_wins,
+  count(*) FILTER (WHERE team_name = team_a AND match_result = 'DRAW') AS draws,
+  CAST(sum(goals_for) FILTER (WHERE team_name = team_a) AS BIGINT) AS team_a_goals,
+  CAST(sum(goals_for) FILTER (WHERE team_name = team_b AND team_name <> team_a) AS BIGINT) AS team_b_goals
+FROM pairs GROUP BY team_a, team_b"""
+
+UNMATCHED_TEAM_NAMES_SQL = f"""WITH stg_rank AS ({STG_RANKINGS_SQL}),
+used AS (
+  SELECT team_name, count(*) AS match_rows FROM (
+    SELECT DISTINCT rid, team_name FROM (
+      SELECT row_number() OVER () AS rid, trim(home_team) AS h, trim(away_team) AS a FROM matches
+    ), LATERAL (SELECT h AS team_name UNION ALL SELECT a)
+  ) WHERE team_name IS NOT NULL GROUP BY team_name
+)
+SELECT team_name, match_rows,
+  team_name IN ('Serbia and Montenegro', 'FR Yugoslavia', 'West Germany', 'Yugoslavia', 'Czechoslovakia',
+                'Soviet Union', 'Germany DR', 'Zaire', 'Dutch East Indies') AS in_historical_table
+FROM used WHERE team_name NOT IN (SELECT team_name FROM stg_rank WHERE team_name IS NOT NULL)"""
+
+STADIUM_VENUES_SQL = f"""WITH {DIM_STADIUMS_CTE}
+SELECT md5(trim("Venue")) AS stadium_id, min(trim("Venue")) AS venue_text, count(*) AS match_rows
+FROM matches WHERE "Venue" IS NOT NULL AND md5(trim("Venue")) NOT IN (SELECT stadium_id FROM dim_stadiums)
+GROUP BY md5(trim("Venue"))"""
+
+_MATCH_COLUMNS = ", ".join(f'"{f.name}"' for f in MATCHES.fields)
+
+DUPLICATE_MATCH_ROWS_SQL = f"""
+SELECT match_id, sum(n) AS row_count, count(*) AS distinct_versions, count(*) = 1 AS is_exact_copy FROM (
+  SELECT md5(coalesce("Date", '') || coalesce(home_team, '') || coalesce(away_team, '')) AS match_id, count(*) AS n
+  FROM matches GROUP BY {_MATCH_COLUMNS}
+) GROUP BY match_id HAVING sum(n) > 1"""
+
+HISTORY_CTE = FCT_MATCHES_CTE + f""",
+{DIM_WORLD_CUPS_CTE},
+scored AS (
+  SELECT f.*, c.host_country AS edition_host FROM fct_matches f LEFT JOIN dim_world_cups c USING (world_cup_id)
+  WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+),
+history AS (
+  SELECT match_id, world_cup_id, match_date, home_team_id AS team_id, home_team_name AS team_name,
+    away_team_id AS opponent_id, away_team_name AS opponent_name, home_team_score AS goals_for,
+    away_team_score AS goals_against, 1 AS is_home, edition_host AS host_country FROM scored
+  UNION ALL
+  SELECT match_id, world_cup_id, match_date, away_team_id, away_team_name, home_team_id, home_team_name,
+    away_team_score, home_team_score, 0, edition_host FROM scored
+),
+team_match_history AS (
+  SELECT match_id, world_cup_id, match_date, team_id, team_name, opponent_id, opponent_name, goals_for, goals_against,
+    CAST(is_home AS INTEGER) AS is_home, host_country,
+    CAST(CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS INTEGER) AS result_points,
+    CAST(goals_for > goals_against AS INTEGER) AS is_win
+  FROM history
+),
+pre AS (
+  SELECT *, count(*) OVER w AS n_before, sum(is_win) OVER w AS w_before, sum(goals_for) OVER w AS gf_before,
+    sum(goals_against) OVER w AS ga_before
+  FROM team_match_history
+  WINDOW w AS (PARTITION BY team_id ORDER BY match_date NULLS LAST, match_id, goals_for, goals_against
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+pre_match_stats AS (
+  SELECT match_id, world_cup_id, match_date, team_id, team_name, opponent_id, opponent_name, goals_for, goals_against,
+    is_home, host_country, result_points, is_win, CAST(n_before AS BIGINT) AS matches_played_before,
+    CASE WHEN n_before > 0 THEN w_before / n_before ELSE 0.33 END AS win_rate_before,
+    CASE WHEN n_before > 0 THEN gf_before / n_before ELSE 1.2 END AS avg_goals_for_before,
+    CASE WHEN n_before > 0 THEN ga_before / n_before ELSE 1.2 END AS avg_goals_against_before
+  FROM pre
+)"""
+
+TEAM_MATCH_HISTORY_SQL = f"WITH {HISTORY_CTE} SELECT * FROM team_match_history"
+
+PRE_MATCH_STATS_SQL = f"WITH {HISTORY_CTE} SELECT * FROM pre_match_stats"
+
+STRICT_PRE_MATCH_STATS_SQL = f"""WITH {HISTORY_CTE},
+strict AS (
+  SELECT h.match_id, h.team_id, h.match_date,
+    (SELECT count(*) FROM team_match_history e WHERE e.team_id = h.team_id AND e.match_date < h.match_date) AS n,
+    (SELECT sum(is_win) FROM team_match_history e WHERE e.team_id = h.team_id AND e.match_date < h.match_date) AS w,
+    (SELECT sum(goals_for) FROM team_match_history e WHERE e.team_id = h.team_id AND e.match_date < h.match_date) AS gf,
+    (SELECT sum(goals_against) FROM team_match_history e WHERE e.team_id = h.team_id AND e.match_date < h.match_date) AS ga
+  FROM team_match_history h
+)
+SELECT match_id, team_id, match_date, CAST(n AS BIGINT) AS matches_played_before,
+  CASE WHEN n > 0 THEN w / n ELSE 0.33 END AS win_rate_before,
+  CASE WHEN n > 0 THEN gf / n ELSE 1.2 END AS avg_goals_for_before,
+  CASE WHEN n > 0 THEN ga / n ELSE 1.2 END AS avg_goals_against_before
+FROM strict"""
+
+TRAINING_CTE = HISTORY_CTE + """,
+training_dataset AS (
+  SELECT f.match_id, f.world_cup_id, f.match_date, f.home_team_name, f.away_team_name, f.home_team_score,
+    f.away_team_score,
+    h.win_rate_before - a.win_rate_before AS diff_win_rate,
+    h.avg_goals_for_before - a.avg_goals_for_before AS diff_avg_goals_for,
+    h.avg_goals_against_before - a.avg_goals_against_before AS diff_avg_goals_against,
+    h.matches_played_before - a.matches_played_before AS diff_experience,
+    CAST(coalesce(CAST(h.team_name = h.host_country AS INTEGER), 0)
+         - coalesce(CAST(a.team_name = a.host_country AS INTEGER), 0) AS INTEGER) AS diff_is_host,
+    CASE WHEN f.home_team_score > f.away_team_score THEN 'HOME_WIN'
+         WHEN f.home_team_score < f.away_team_score THEN 'AWAY_WIN' ELSE 'DRAW' END AS result
+  FROM scored f
+  JOIN (SELECT * FROM pre_match_stats WHERE is_home = 1) h USING (match_id)
+  JOIN (SELECT * FROM pre_match_stats WHERE is_home = 0) a USING (match_id)
+),
+test_editions AS (SELECT DISTINCT world_cup_id FROM training_dataset WHERE world_cup_id IS NOT NULL
+                  ORDER BY world_cup_id DESC LIMIT 3),
+temporal_split AS (
+  SELECT *, CASE WHEN world_cup_id IN (SELECT world_cup_id FROM test_editions) THEN 'test' ELSE 'train' END AS split
+  FROM training_dataset
+),
+majority AS (
+  SELECT result AS majority_class FROM temporal_split WHERE split = 'train' GROUP BY result
+  ORDER BY count(*) DESC, result LIMIT 1
+)"""
+
+TRAINING_DATASET_SQL = f"WITH {TRAINING_CTE} SELECT * FROM training_dataset"
+
+TEMPORAL_SPLIT_SQL = f"WITH {TRAINING_CTE} SELECT match_id, world_cup_id, result, split FROM temporal_split"
+
+CLASS_DISTRIBUTION_SQL = f"""WITH {TRAINING_CTE}
+SELECT split, result, count(*) AS class_rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY split) AS share,
+  coalesce(split = 'train' AND result = (SELECT majority_class FROM majority), FALSE) AS is_majority
+FROM temporal_split GROUP BY split, result"""
+
+MAJORITY_BASELINE_SQL = f"""WITH {TRAINING_CTE}
+SELECT (SELECT majority_class FROM majority) AS majority_class,
+  count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows,
+  CASE WHEN count(*) FILTER (WHERE split = 'test') > 0 THEN
+    count(*) FILTER (WHERE split = 'test' AND result = (SELECT majority_class FROM majority))
+    / count(*) FILTER (WHERE split = 'test') END AS test_accuracy
+FROM temporal_split"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""WITH {TRAINING_CTE},
+c AS (SELECT result, count(*) AS class_rows FROM temporal_split WHERE split = 'train' GROUP BY result)
+SELECT result, class_rows, (SELECT sum(class_rows) FROM c) / ((SELECT count(*) FROM c) * class_rows) AS weight FROM c"""
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {TRAINING_CTE},
+t AS (SELECT * FROM temporal_split WHERE split = 'train'),
+s AS (
+  SELECT 1 AS feature_position, 'diff_win_rate' AS feature_name, avg(diff_win_rate) AS mean, stddev_pop(diff_win_rate) AS sd FROM t
+  UNION ALL SELECT 2, 'diff_avg_goals_for', avg(diff_avg_goals_for), stddev_pop(diff_avg_goals_for) FROM t
+  UNION ALL SELECT 3, 'diff_avg_goals_against', avg(diff_avg_goals_against), stddev_pop(diff_avg_goals_against) FROM t
+  UNION ALL SELECT 4, 'diff_experience', avg(diff_experience), stddev_pop(diff_experience) FROM t
+  UNION ALL SELECT 5, 'diff_is_host', avg(diff_is_host), stddev_pop(diff_is_host) FROM t
+)
+SELECT CAST(feature_position AS INTEGER) AS feature_position, feature_name, mean,
+  CASE WHEN sd = 0 THEN 1.0 ELSE sd END AS scale FROM s"""
+
+HOST_ADVANTAGE_SQL = f"""WITH {HISTORY_CTE}
+SELECT coalesce(team_name = host_country, FALSE) AS is_host, count(*) AS team_matches,
+  count(*) FILTER (WHERE goals_for > goals_against) AS wins, count(*) FILTER (WHERE goals_for = goals_against) AS draws,
+  count(*) FILTER (WHERE goals_for < goals_against) AS losses,
+  CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+  {_ratio("count(*) FILTER (WHERE goals_for > goals_against)", 'count(*)', precision=5, factor=100)} AS win_rate_pct,
+  {_ratio('sum(result_points)', 'count(*)')} AS points_per_match
+FROM team_match_history GROUP BY 1"""
+
+LATEST_STATS_CTE = FCT_MATCHES_CTE + """,
+sided AS (
+  SELECT home_team_name AS team_name, 'home' AS side, home_team_score AS gf, away_team_score AS ga FROM fct_matches
+  WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+  UNION ALL
+  SELECT away_team_name, 'away', away_team_score, home_team_score FROM fct_matches
+  WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+),
+per_side AS (
+  SELECT team_name, side, count(*) FILTER (WHERE gf > ga) AS wins, count(*) AS matches, avg(gf) AS gf, avg(ga) AS ga
+  FROM sided GROUP BY team_name, side
+),
+latest_team_stats AS (
+  SELECT team_name, sum(wins) / sum(matches) AS win_rate, avg(gf) AS avg_goals_for, avg(ga) AS avg_goals_against,
+    CAST(sum(matches) AS BIGINT) AS matches_played
+  FROM per_side GROUP BY team_name
+)"""
+
+LATEST_TEAM_STATS_SQL = f"WITH {LATEST_STATS_CTE} SELECT * FROM latest_team_stats"
+
+MATCHUP_FEATURES_SQL = f"""WITH {LATEST_STATS_CTE}
+SELECT f.fixture_id, f.team_a, f.team_b,
+  coalesce(a.win_rate, 0.33) - coalesce(b.win_rate, 0.33) AS diff_win_rate,
+  coalesce(a.avg_goals_for, 1.2) - coalesce(b.avg_goals_for, 1.2) AS diff_avg_goals_for,
+  coalesce(a.avg_goals_against, 1.2) - coalesce(b.avg_goals_against, 1.2) AS diff_avg_goals_against,
+  coalesce(a.matches_played, 0) - coalesce(b.matches_played, 0) AS diff_experience,
+  CAST(0 AS INTEGER) AS diff_is_host
+FROM fixtures f LEFT JOIN latest_team_stats a ON a.team_name = f.team_a LEFT JOIN latest_team_stats b ON b.team_name = f.team_b"""
+
+MOST_CARDED_PLAYERS_SQL = f"""WITH {CARDS_CTE},
+c AS (SELECT *, strip_accents(lower(player_name)) AS k FROM fct_match_cards
+      WHERE player_name IS NOT NULL AND trim(player_name) <> ''),
+d AS (SELECT k, min(player_name) AS display FROM c GROUP BY k)
+SELECT d.display AS player_name, team_name, count(*) AS total_cards,
+  count(*) FILTER (WHERE card_type = 'AMARELO') AS yellow_cards,
+  count(*) FILTER (WHERE card_type = 'VERMELHO') AS red_cards,
+  count(*) FILTER (WHERE card_type = 'SEGUNDO_AMARELO') AS second_yellow_cards
+FROM c JOIN d USING (k) GROUP BY c.k, d.display, team_name"""
+
+WIN_RATE_RANKING_SQL = f"""WITH {TEAM_OVERALL_CTE}
+SELECT CAST(row_number() OVER (ORDER BY win_rate_pct DESC, team_name) AS INTEGER) AS win_rate_rank, team_name,
+  total_matches, win_rate_pct, avg_goals_for_per_match, avg_goals_against_per_match
+FROM team_overall_performance WHERE total_matches >= 5"""
+
+TOP_N_SCORERS_SQL = f"""WITH {TOP_SCORERS_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_goals DESC, scorer_name, team_name) AS INTEGER) AS scorer_rank,
+    scorer_name, team_name, total_goals, penalty_goals FROM top_scorers
+) WHERE scorer_rank <= 10"""
+
+CARDS_BY_TYPE_SQL = f"""WITH {TEAM_DISCIPLINE_CTE},
+top AS (SELECT *, CAST(row_number() OVER (ORDER BY total_cards DESC, team_name) AS INTEGER) AS team_rank FROM team_discipline)
+SELECT team_rank, team_name, card_type, cards, total_cards FROM (
+  SELECT team_rank, team_name, 'yellow_cards' AS card_type, yellow_cards AS cards, total_cards FROM top
+  UNION ALL SELECT team_rank, team_name, 'red_cards_direct', red_cards_direct, total_cards FROM top
+  UNION ALL SELECT team_rank, team_name, 'second_yellow_cards', second_yellow_cards, total_cards FROM top
+) WHERE team_rank <= 10"""
+
+EXACT_EDITION_DISTINCT_COUNTS_SQL = f"""WITH {GOALS_CTE},
+m AS (SELECT world_cup_id, count(DISTINCT match_id) AS distinct_matches FROM fct_matches GROUP BY world_cup_id),
+t AS (SELECT world_cup_id, count(DISTINCT team_id) AS distinct_teams FROM (
+        SELECT world_cup_id, home_team_id AS team_id FROM fct_matches UNION ALL SELECT world_cup_id, away_team_id FROM fct_matches)
+      GROUP BY world_cup_id),
+s AS (SELECT world_cup_id, count(DISTINCT scorer_name) AS distinct_scorers FROM counted GROUP BY world_cup_id)
+SELECT world_cup_id, distinct_matches, distinct_teams, coalesce(distinct_scorers, 0) AS distinct_scorers
+FROM m LEFT JOIN t USING (world_cup_id) LEFT JOIN s USING (world_cup_id)"""
 
-SQL_DIR = Path(__file__).parent
+ORACLE_SQL = {
+    "stg_matches": STG_MATCHES_SQL,
+    "stg_rankings": STG_RANKINGS_SQL,
+    "stg_tournaments": STG_TOURNAMENTS_SQL,
+    "dim_teams": DIM_TEAMS_SQL,
+    "dim_stadiums": DIM_STADIUMS_SQL,
+    "dim_world_cups": DIM_WORLD_CUPS_SQL,
+    "fct_matches": FCT_MATCHES_SQL,
+    "match_outcomes": MATCH_OUTCOMES_SQL,
+    "event_items": EVENT_ITEMS_SQL,
+    "fct_match_goals": FCT_MATCH_GOALS_SQL,
+    "fct_match_cards": FCT_MATCH_CARDS_SQL,
+    "fct_match_penalty_shootouts": FCT_MATCH_PENALTY_SHOOTOUTS_SQL,
+    "fct_match_substitutions": FCT_MATCH_SUBSTITUTIONS_SQL,
+    "running_score_timeline": RUNNING_SCORE_TIMELINE_SQL,
+    "team_overall_performance": TEAM_OVERALL_PERFORMANCE_SQL,
+    "team_by_world_cup": TEAM_BY_WORLD_CUP_SQL,
+    "team_evolution_over_time": TEAM_EVOLUTION_OVER_TIME_SQL,
+    "team_discipline": TEAM_DISCIPLINE_SQL,
+    "top_scorers": TOP_SCORERS_SQL,
+    "world_cup_summary": WORLD_CUP_SUMMARY_SQL,
+    "edition_timeline": EDITION_TIMELINE_SQL,
+    "biggest_victories": BIGGEST_VICTORIES_SQL,
+    "titles_ranking": TITLES_RANKING_SQL,
+    "stoppage_time_goals": STOPPAGE_TIME_GOALS_SQL,
+    "score_event_mismatches": SCORE_EVENT_MISMATCHES_SQL,
+    "head_to_head_records": HEAD_TO_HEAD_RECORDS_SQL,
+    "unmatched_team_names": UNMATCHED_TEAM_NAMES_SQL,
+    "stadium_venues": STADIUM_VENUES_SQL,
+    "duplicate_match_rows": DUPLICATE_MATCH_ROWS_SQL,
+    "team_match_history": TEAM_MATCH_HISTORY_SQL,
+    "pre_match_stats": PRE_MATCH_STATS_SQL,
+    "strict_pre_match_stats": STRICT_PRE_MATCH_STATS_SQL,
+    "training_dataset": TRAINING_DATASET_SQL,
+    "temporal_split": TEMPORAL_SPLIT_SQL,
+    "class_distribution": CLASS_DISTRIBUTION_SQL,
+    "majority_baseline": MAJORITY_BASELINE_SQL,
+    "balanced_class_weights": BALANCED_CLASS_WEIGHTS_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
+    "host_advantage": HOST_ADVANTAGE_SQL,
+    "latest_team_stats": LATEST_TEAM_STATS_SQL,
+    "matchup_features": MATCHUP_FEATURES_SQL,
+    "most_carded_players": MOST_CARDED_PLAYERS_SQL,
+    "win_rate_ranking": WIN_RATE_RANKING_SQL,
+    "top_n_scorers": TOP_N_SCORERS_SQL,
+    "cards_by_type": CARDS_BY_TYPE_SQL,
+}
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, one ``<name>.sql`` file per query in this folder."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> DuckDB SQL text."""
+    return dict(ORACLE_SQL)
