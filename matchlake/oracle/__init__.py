@@ -560,7 +560,8 @@ pre AS (
   SELECT *, count(*) OVER w AS n_before, sum(is_win) OVER w AS w_before, sum(goals_for) OVER w AS gf_before,
     sum(goals_against) OVER w AS ga_before
   FROM team_match_history
-  WINDOW w AS (PARTITION BY team_id ORDER BY match_date NULLS LAST, match_id, goals_for, goals_against
+  WINDOW w AS (PARTITION BY team_id ORDER BY match_date NULLS LAST, match_id, goals_for, goals_against,
+                 world_cup_id NULLS FIRST, is_home, opponent_id NULLS FIRST, host_country NULLS FIRST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 pre_match_stats AS (

@@ -59,6 +59,9 @@ def team_match_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
 
 _SUM_KEYS = ["_n", "_w", "_gf", "_ga"]
 
+# Final ordering keys for rows tied on date, match id and goals (nulls first).
+TIEBREAK = ["world_cup_id", "is_home", "opponent_id", "host_country"]
+
 
 def _sums() -> dict[str, Column]:
     return {"_n": F.lit(1), "_w": F.col("is_win"), "_gf": F.col("goals_for"), "_ga": F.col("goals_against")}
@@ -86,10 +89,12 @@ def _day_priors(history: DataFrame) -> DataFrame:
 
 def pre_match_stats(history: DataFrame) -> DataFrame:
     """Each history row with the team's record over all its earlier rows, ordered by
-    date (nulls last), match id, goals for and goals against; cold-start defaults."""
+    date (nulls last), match id, goals for and goals against; cold-start defaults.
+    Rows tied on all of these are ordered by edition, side, opponent and host so
+    that repeated runs give the same values."""
     in_day = (
         Window.partitionBy("team_id", "match_date")
-        .orderBy("match_id", "goals_for", "goals_against")
+        .orderBy("match_id", "goals_for", "goals_against", *TIEBREAK)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = history.select("*", *[F.coalesce(F.sum(v).over(in_day), F.lit(0)).alias(f"{k}_in") for k, v in _sums().items()])
