@@ -364,7 +364,7 @@ def formatted_kpis(kpis: DataFrame) -> DataFrame:
         thousands_dots(F.col("total_world_cups")).alias("world_cups_text"),
         thousands_dots(F.col("total_matches")).alias("matches_text"),
         thousands_dots(F.col("total_goals")).alias("goals_text"),
-        F.format_string("%.2f", F.col("avg_goals_per_match")).alias("avg_goals_text"),
+        F.col("avg_goals_per_match").cast("decimal(20,2)").cast("string").alias("avg_goals_text"),
         thousands_dots(F.col("total_attendance")).alias("attendance_text"),
         thousands_dots(F.col("avg_attendance_per_match")).alias("avg_attendance_text"),
         thousands_dots(F.col("total_teams")).alias("teams_text"),

@@ -1,0 +1,26 @@
+"""Every query with reference SQL must equal it, on a regular table set and on the
+set with nulls, repeated rows and repeated keys."""
+
+import os
+
+import pytest
+
+from matchlake import jobs
+from matchlake.oracle import oracle_queries
+from oracle_compare import compare, duck
+
+NAMES = sorted(oracle_queries())
+
+
+@pytest.fixture(scope="module")
+def connections(data_root):
+    return {d: duck(os.path.join(data_root, d)) for d in ("sf0.001", "odd")}
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql(spark, data_root, connections, name, table_set):
+    base = os.path.join(data_root, table_set)
+    df = getattr(jobs, name)(spark, base)
+    ok, msg = compare(df, connections[table_set], oracle_queries()[name])
+    assert ok, f"{name} on {table_set}: {msg}"
