@@ -121,11 +121,11 @@ def team_discipline(spark, base_dir):
 
 
 def top_scorers(spark, base_dir):
-    return _publish(A.top_scorers(_wh(spark, base_dir).fct_match_goals), "analytics_top_scorers")
+    return _publish(A.top_scorers(_wh(spark, base_dir).goal_events), "analytics_top_scorers")
 
 
 def _summary(w: Warehouse) -> DataFrame:
-    return A.world_cup_summary(w.dim_world_cups, w.fct_matches, w.fct_match_goals)
+    return A.world_cup_summary(w.dim_world_cups, w.fct_matches, w.goal_events)
 
 
 def world_cup_summary(spark, base_dir):
@@ -139,7 +139,7 @@ def world_cup_champions_history(spark, base_dir):
 
 
 def _kpis(w: Warehouse) -> DataFrame:
-    return A.dashboard_main_kpis(w.dim_world_cups, w.dim_teams, w.fct_matches, w.fct_match_goals)
+    return A.dashboard_main_kpis(w.dim_world_cups, w.dim_teams, w.fct_matches, w.goal_events)
 
 
 def dashboard_main_kpis(spark, base_dir):
@@ -171,7 +171,7 @@ def edition_timeline(spark, base_dir):
 
 
 def top_n_scorers(spark, base_dir, n: int = 10):
-    return A.top_n_scorers(A.top_scorers(_wh(spark, base_dir).fct_match_goals), n)
+    return A.top_n_scorers(A.top_scorers(_wh(spark, base_dir).goal_events), n)
 
 
 def cards_by_type(spark, base_dir, n: int = 10):
@@ -205,7 +205,7 @@ def stadium_venues(spark, base_dir):
 
 def score_event_mismatches(spark, base_dir):
     w = _wh(spark, base_dir)
-    return A.score_event_mismatches(w.fct_matches, w.fct_match_goals)
+    return A.score_event_mismatches(w.fct_matches, w.goal_events)
 
 
 def running_score_timeline(spark, base_dir):
@@ -213,7 +213,7 @@ def running_score_timeline(spark, base_dir):
 
 
 def stoppage_time_goals(spark, base_dir):
-    return A.stoppage_time_goals(_wh(spark, base_dir).fct_match_goals)
+    return A.stoppage_time_goals(_wh(spark, base_dir).goal_events)
 
 
 def duplicate_match_rows(spark, base_dir):
@@ -491,8 +491,8 @@ def stream_team_standings(spark, base_dir):
 
 def approx_edition_distinct_counts(spark, base_dir):
     w = _wh(spark, base_dir)
-    return X.approx_edition_distinct_counts(w.fct_matches, w.fct_match_goals)
+    return X.approx_edition_distinct_counts(w.fct_matches, w.goal_events)
 
 
 def approx_top_scorers(spark, base_dir, k: int = 10):
-    return X.approx_top_scorers(_wh(spark, base_dir).fct_match_goals, k)
+    return X.approx_top_scorers(_wh(spark, base_dir).goal_events, k)

@@ -90,7 +90,8 @@ class Relations:
         if name == "team_evolution_over_time":
             return A.team_evolution_over_time(self["team_by_world_cup"])
         if name == "world_cup_summary":
-            return A.world_cup_summary(wh.dim_world_cups, wh.fct_matches, wh.fct_match_goals)
+            goals = wh.goal_events if hasattr(wh, "goal_events") else wh.fct_match_goals
+            return A.world_cup_summary(wh.dim_world_cups, wh.fct_matches, goals)
         raise KeyError(name)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.text import match_key, scrub_text
 
 # Raw per-side suffix -> staged suffix, in staged column order.
 SIDE_RENAMES = [
@@ -48,29 +47,35 @@ MATCH_RENAMES = [
 RANKING_ALIASES = {"USA": "United States", "Czechia": "Czech Republic"}
 
 
-def _side_columns(side: str):
+SCRUB_SQL = "replace(replace(replace({c}, '&rsquor', ''), '\\'', ''), '\"', '')"
+
+
+def _side_sql(side: str) -> list[str]:
     out = []
     for raw, staged in SIDE_RENAMES:
-        c = F.col(f"{side}_{raw}")
+        c = f"`{side}_{raw}`"
         if raw == "xg":
-            c = c.try_cast(DecimalType(4, 2))
+            c = f"try_cast({c} AS DECIMAL(4,2))"
         elif raw == "penalty":
-            c = F.round(c).try_cast("bigint")
+            c = f"try_cast(round({c}) AS BIGINT)"
         elif staged in EVENT_SUFFIXES:
-            c = scrub_text(c)
-        out.append(c.alias(f"{side}_team_{staged}"))
+            c = SCRUB_SQL.format(c=c)
+        out.append(f"{c} AS `{side}_team_{staged}`")
     return out
 
 
+def stg_matches_sql() -> list[str]:
+    """The staging projection as SQL expressions (parsed once on the JVM side)."""
+    cols = ["md5(concat(coalesce(`Date`, ''), coalesce(home_team, ''), coalesce(away_team, ''))) AS match_id"]
+    for raw, staged in MATCH_RENAMES:
+        c = f"try_to_date(`{raw}`, 'yyyy-MM-dd')" if raw == "Date" else f"`{raw}`"
+        cols.append(f"{c} AS {staged}")
+    return cols + _side_sql("home") + _side_sql("away")
+
+
 def stg_matches(raw_matches: DataFrame) -> DataFrame:
     """One row per raw match row: match key, 44 renamed and typed columns, scrubbed event text."""
-    cols = [match_key(F.col("Date"), F.col("home_team"), F.col("away_team")).alias("match_id")]
-    for raw, staged in MATCH_RENAMES:
-        c = F.col(raw)
-        if raw == "Date":
-            c = F.try_to_date(c, "yyyy-MM-dd")
-        cols.append(c.alias(staged))
-    return raw_matches.select(cols + _side_columns("home") + _side_columns("away"))
+    return raw_matches.selectExpr(*stg_matches_sql())
 
 
 def canonical_team(c):

@@ -64,6 +64,12 @@ class Warehouse:
     def fct_match_goals(self) -> DataFrame:
         return facts.fct_match_goals(self.stg_matches, self.max_items)
 
+    @cached_property
+    def goal_events(self) -> DataFrame:
+        """The goal fact's rows without the running score, for analytics that do not
+        read it (skips the per-match ordering shuffle)."""
+        return facts.parsed_goals(self.stg_matches, self.max_items)
+
     @cached_property
     def fct_match_cards(self) -> DataFrame:
         return facts.fct_match_cards(self.stg_matches, self.max_items)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ def bind_schema(df: DataFrame, schema) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read one raw source with an explicit schema.
 
-    Parquet and ORC bind by column name; CSV reads a header and binds by header name.
-    """
+    Parquet and ORC bind columns by name to the given schema (no footer inference,
+    and scans read only the columns a query uses); CSV reads a header and binds by
+    header name."""
     if fmt == "csv":
         return read_csv(spark, path, schema)
-    return bind_schema(spark.read.format(fmt).load(path), schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
@@ -65,15 +67,35 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def load_raw(spark: SparkSession, base_dir: str) -> RawTables:
-    """Load tournaments, rankings, matches and fixtures from ``base_dir/<name>.parquet``."""
-    fixtures_path = table_path(base_dir, "fixtures")
-    return RawTables(
-        tournaments=read_table(spark, table_path(base_dir, "tournaments"), schemas.TOURNAMENTS),
-        rankings=read_table(spark, table_path(base_dir, "rankings"), schemas.RANKINGS),
-        matches=read_table(spark, table_path(base_dir, "matches"), schemas.MATCHES),
-        fixtures=read_table(spark, fixtures_path, schemas.FIXTURES),
-    )
+class LazyRawTables:
+    """Raw tables of one folder, each read on first use, so a job touches only the
+    sources it needs."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self._spark = spark
+        self._base = base_dir
+
+    @cached_property
+    def tournaments(self) -> DataFrame:
+        return read_table(self._spark, table_path(self._base, "tournaments"), schemas.TOURNAMENTS)
+
+    @cached_property
+    def rankings(self) -> DataFrame:
+        return read_table(self._spark, table_path(self._base, "rankings"), schemas.RANKINGS)
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        return read_table(self._spark, table_path(self._base, "matches"), schemas.MATCHES)
+
+    @cached_property
+    def fixtures(self) -> DataFrame:
+        return read_table(self._spark, table_path(self._base, "fixtures"), schemas.FIXTURES)
+
+
+def load_raw(spark: SparkSession, base_dir: str) -> LazyRawTables:
+    """The raw tables under ``base_dir/<name>.parquet`` (tournaments, rankings,
+    matches, fixtures), each read when first used."""
+    return LazyRawTables(spark, base_dir)
 
 
 def read_matches(spark: SparkSession, base_dir: str) -> DataFrame:
