@@ -15,20 +15,17 @@ EXPAND_CHUNK = 1_000_000
 def expand_copies(df: DataFrame, copies: str, position: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Replace each row by ``copies`` rows numbered 1..copies in column ``position``.
 
-    Rows with more than ``chunk`` copies are first split into chunk descriptors and
-    spread over the cluster, so no single task generates an unbounded run."""
-    light = df.where(F.col(copies) <= chunk).withColumn(position, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    heavy = (
-        df.where(F.col(copies) > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.call_function("div", F.col(copies) - 1, F.lit(chunk)))))
-        .repartition("_chunk")
-        .withColumn(
-            position,
-            F.explode(F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col(copies), (F.col("_chunk") + 1) * chunk))),
-        )
-        .drop("_chunk")
+    The numbers are generated in chunks of at most ``chunk`` (one chunk descriptor
+    per ``chunk`` copies, then the numbers of each chunk), so no generated array is
+    larger than ``chunk`` elements however many copies a row has.  The input is
+    used once, so the plan above it runs once."""
+    chunks = F.sequence(F.lit(0), F.call_function("div", F.col(copies) - 1, F.lit(chunk)))
+    numbers = F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col(copies), (F.col("_chunk") + 1) * chunk))
+    return (
+        df.withColumn("_chunk", F.explode(chunks))
+        .withColumn(position, F.explode(numbers))
+        .drop("_chunk", copies)
     )
-    return light.unionByName(heavy).drop(copies)
 
 
 def count_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
