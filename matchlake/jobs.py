@@ -284,8 +284,8 @@ def matchup_features(spark, base_dir):
 
 
 def _result_models(w: Warehouse) -> M.ResultModels:
-    split = _split(w).checkpoint()
-    return M.ResultModels(split)
+    _work_dir(w.spark, "scratch")
+    return M.ResultModels(session.materialize(_split(w), "training-split"))
 
 
 def train_result_logistic(spark, base_dir):
@@ -330,8 +330,9 @@ def goals_design_matrix(spark, base_dir):
 
 
 def _fit_goals(w: Warehouse):
+    _work_dir(w.spark, "scratch")
     design, vocab = _goals(w)
-    design = design.checkpoint()
+    design = session.materialize(design, "goals-design")
     model = M.fit_goals_model(design, len(vocab.labelsArray[0]))
     return model, vocab
 

@@ -197,6 +197,7 @@ class ResultModels:
         self.test = test_frame(split, self.scaling)
         self._logistic = None
         self._forest = None
+        self._metrics = None
 
     @property
     def logistic(self) -> LogisticRegressionModel:
@@ -211,6 +212,16 @@ class ResultModels:
         return self._forest
 
     def metrics(self) -> DataFrame:
+        """Test accuracy and log loss of both models, the lower log loss selected
+        (logistic regression on a tie).  Computed once; two rows."""
+        if self._metrics is None:
+            rows = [tuple(r) for r in self._metric_frame().collect()]
+            self._metrics = self.spark.createDataFrame(
+                rows, "model_name string, test_accuracy double, test_log_loss double, is_selected boolean"
+            )
+        return self._metrics
+
+    def _metric_frame(self) -> DataFrame:
         lr = evaluate(self.logistic, self.test).withColumn("model_name", F.lit("logistic_regression")).withColumn("_prio", F.lit(0))
         rf = evaluate(self.forest, self.test).withColumn("model_name", F.lit("random_forest")).withColumn("_prio", F.lit(1))
         both = lr.unionByName(rf)

@@ -32,3 +32,12 @@ def ensure_shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run under the shared folder."""
     return os.path.join(ensure_shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet in a fresh folder under the shared folder and read
+    it back, cutting its lineage.  Unlike an unpersisted ``checkpoint()``, the plan
+    runs once, and the files survive the loss of any executor."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

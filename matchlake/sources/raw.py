@@ -41,6 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema, multi_line: bool = False) -
         .option("mode", "FAILFAST")
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     na_tokens = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A"]
