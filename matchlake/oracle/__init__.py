@@ -7,6 +7,10 @@ analytics rules independently of the Spark code.  The tests run both and compare
 
 from __future__ import annotations
 
+from ..plans.quality import ACCEPTED as QUALITY_ACCEPTED
+from ..plans.quality import NOT_NULL as QUALITY_NOT_NULL
+from ..plans.quality import RELATIONSHIPS as QUALITY_RELATIONSHIPS
+from ..plans.quality import UNIQUE as QUALITY_UNIQUE
 from ..sources.schemas import MATCHES
 
 # ------------------------------------------------------------------ fragments
@@ -190,8 +194,7 @@ scorer_display AS (
   SELECT scorer_key, min(scorer_name) AS display_name FROM counted GROUP BY scorer_key
 )"""
 
-CARDS_CTE = ITEMS_CTE + f""",
-fct_match_cards AS (
+CARDS_PART = f"""fct_match_cards AS (
   SELECT md5(match_id || team_side || card_type || item_text) AS card_id, match_id, world_cup_id, team_id, team_name,
     team_side, card_type,
     CASE WHEN item_text LIKE '%|%' THEN trim(string_split(item_text, '|')[-1])
@@ -207,6 +210,8 @@ fct_match_cards AS (
   )
 )"""
 
+CARDS_CTE = ITEMS_CTE + ",\n" + CARDS_PART
+
 # ------------------------------------------------------------------ queries
 
 STG_MATCHES_SQL = f"WITH {STG_MATCHES_CTE} SELECT * FROM stg_matches"
@@ -358,16 +363,19 @@ FROM goals"""
 
 FCT_MATCH_CARDS_SQL = f"WITH {CARDS_CTE} SELECT * FROM fct_match_cards"
 
-FCT_MATCH_PENALTY_SHOOTOUTS_SQL = f"""WITH {ITEMS_CTE}
+SHOOTOUTS_PART = f"""fct_match_penalty_shootouts AS (
 SELECT md5(match_id || team_side || CASE WHEN is_goal THEN '1' ELSE '0' END || item_text) AS shootout_id,
   match_id, world_cup_id, team_id, team_name, team_side,
   TRY_CAST(trim({_field('item_text', 1)}) AS BIGINT) AS shot_order,
   trim(string_split(item_text, '|')[-1]) AS player_name, is_goal,
   {_field('item_text', 2)} AS score_at_moment, item_text AS shootout_raw_text
 FROM (SELECT *, list_name = 'shootout_goals_timeline' AS is_goal FROM items
-      WHERE list_name IN ('shootout_goals_timeline', 'shootout_misses_timeline'))"""
+      WHERE list_name IN ('shootout_goals_timeline', 'shootout_misses_timeline'))
+)"""
+
+FCT_MATCH_PENALTY_SHOOTOUTS_SQL = f"WITH {ITEMS_CTE},\n{SHOOTOUTS_PART} SELECT * FROM fct_match_penalty_shootouts"
 
-FCT_MATCH_SUBSTITUTIONS_SQL = f"""WITH {ITEMS_CTE}
+SUBSTITUTIONS_PART = f"""fct_match_substitutions AS (
 SELECT md5(match_id || team_side || item_text) AS substitution_id, match_id, world_cup_id, team_id, team_name, team_side,
   CASE WHEN len(string_split(item_text, '|')) >= 3 THEN trim({_field('item_text', 3)}) END AS player_in_name,
   CASE WHEN item_text LIKE '%|for %' THEN trim(replace(string_split(item_text, '|')[-1], 'for ', ''))
@@ -376,7 +384,10 @@ SELECT md5(match_id || team_side || item_text) AS substitution_id, match_id, wor
   {_minute_number(_card_minute('item_text'))} AS minute_numeric,
   coalesce({_card_minute('item_text')} LIKE '%+%', FALSE) AS is_stoppage_time,
   item_text AS sub_raw_text
-FROM items WHERE list_name = 'substitutions'"""
+FROM items WHERE list_name = 'substitutions'
+)"""
+
+FCT_MATCH_SUBSTITUTIONS_SQL = f"WITH {ITEMS_CTE},\n{SUBSTITUTIONS_PART} SELECT * FROM fct_match_substitutions"
 
 TEAM_DISCIPLINE_CTE = CARDS_CTE + f""",
 played AS (
@@ -729,6 +740,192 @@ s AS (SELECT world_cup_id, count(DISTINCT scorer_name) AS distinct_scorers FROM
 SELECT world_cup_id, distinct_matches, distinct_teams, coalesce(distinct_scorers, 0) AS distinct_scorers
 FROM m LEFT JOIN t USING (world_cup_id) LEFT JOIN s USING (world_cup_id)"""
 
+def _after(full: str, prefix: str) -> str:
+    """The CTE text that ``full`` adds after ``prefix`` (which it starts with)."""
+    assert full.startswith(prefix)
+    return full[len(prefix):].lstrip(",\n")
+
+
+OUTCOMES_PART = _after(OUTCOMES_CTE, FCT_MATCHES_CTE)
+TEAM_OVERALL_PART = _after(TEAM_OVERALL_CTE, OUTCOMES_CTE)
+TEAM_EVOLUTION_PART = _after(TEAM_EVOLUTION_CTE, OUTCOMES_CTE)
+
+# Every relation of the warehouse and the team analytics, over one scan chain.
+WAREHOUSE_CTE = ",\n".join([
+    SUMMARY_CTE, CARDS_PART, SHOOTOUTS_PART, SUBSTITUTIONS_PART, DIM_TEAMS_CTE, DIM_STADIUMS_CTE,
+    OUTCOMES_PART, TEAM_OVERALL_PART, TEAM_EVOLUTION_PART,
+])
+
+WORLD_CUP_CHAMPIONS_HISTORY_SQL = f"""WITH {WAREHOUSE_CTE},
+carded AS (
+  SELECT world_cup_id, team_name, n FROM (
+    SELECT world_cup_id, team_name, count(*) AS n,
+      row_number() OVER (PARTITION BY world_cup_id ORDER BY count(*) DESC, team_name) AS rn
+    FROM fct_match_cards GROUP BY world_cup_id, team_name) WHERE rn = 1
+),
+kicks AS (
+  SELECT world_cup_id, team_name, n FROM (
+    SELECT world_cup_id, team_name, count(*) AS n,
+      row_number() OVER (PARTITION BY world_cup_id ORDER BY count(*) DESC, team_name) AS rn
+    FROM fct_match_penalty_shootouts WHERE is_goal GROUP BY world_cup_id, team_name) WHERE rn = 1
+)
+SELECT s.world_cup_id, s.host_country, s.champion_country, s.runner_up_country, s.top_scorer_name, s.top_scorer_goals,
+  c.team_name AS most_carded_team, c.n AS most_carded_team_cards,
+  k.team_name AS most_penalties_converted_team, k.n AS most_penalties_converted_count
+FROM world_cup_summary s LEFT JOIN carded c USING (world_cup_id) LEFT JOIN kicks k USING (world_cup_id)"""
+
+KPIS_CTE = WAREHOUSE_CTE + f""",
+kpi_m AS (
+  SELECT count(DISTINCT match_id) AS total_matches,
+    CAST(sum(CASE WHEN home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+             THEN home_team_score + away_team_score END) AS BIGINT) AS total_goals,
+    CAST(sum(match_attendance) AS BIGINT) AS total_attendance
+  FROM fct_matches
+),
+kpi_app AS (
+  SELECT team_name, count(DISTINCT world_cup_id) AS n FROM (
+    SELECT world_cup_id, home_team_name AS team_name FROM fct_matches
+    UNION ALL SELECT world_cup_id, away_team_name FROM fct_matches
+  ) GROUP BY team_name ORDER BY n DESC, team_name LIMIT 1
+),
+kpi_tit AS (
+  SELECT champion_country, count(*) AS n FROM dim_world_cups WHERE champion_country IS NOT NULL
+  GROUP BY champion_country ORDER BY n DESC, champion_country LIMIT 1
+),
+kpi_top AS (
+  SELECT d.display_name, count(*) AS n FROM counted c JOIN scorer_display d USING (scorer_key)
+  GROUP BY c.scorer_key, d.display_name ORDER BY n DESC, d.display_name LIMIT 1
+),
+dashboard_main_kpis AS (
+  SELECT w.total_world_cups, m.total_matches, m.total_goals,
+    {_ratio('m.total_goals', 'm.total_matches')} AS avg_goals_per_match,
+    m.total_attendance,
+    CAST({_ratio('m.total_attendance', 'm.total_matches', scale=0, precision=20)} AS BIGINT) AS avg_attendance_per_match,
+    (SELECT count(*) FROM dim_teams) AS total_teams,
+    a.team_name AS team_most_appearances, a.n AS most_appearances_count,
+    t.champion_country AS team_most_titles, t.n AS most_titles_count,
+    p.display_name AS top_scorer_name, p.n AS top_scorer_goals
+  FROM (SELECT count(DISTINCT world_cup_id) AS total_world_cups FROM dim_world_cups) w, kpi_m m, kpi_app a, kpi_tit t, kpi_top p
+  WHERE w.total_world_cups > 0 AND m.total_matches > 0
+)"""
+
+DASHBOARD_MAIN_KPIS_SQL = f"WITH {KPIS_CTE} SELECT * FROM dashboard_main_kpis"
+
+
+def _dots(c: str) -> str:
+    return f"replace(format('{{:,}}', CAST({c} AS BIGINT)), ',', '.')"
+
+
+FORMATTED_KPIS_SQL = f"""WITH {KPIS_CTE}
+SELECT {_dots('total_world_cups')} AS world_cups_text, {_dots('total_matches')} AS matches_text,
+  {_dots('total_goals')} AS goals_text, CAST(avg_goals_per_match AS VARCHAR) AS avg_goals_text,
+  {_dots('total_attendance')} AS attendance_text, {_dots('avg_attendance_per_match')} AS avg_attendance_text,
+  {_dots('total_teams')} AS teams_text, team_most_appearances,
+  CAST(most_appearances_count AS VARCHAR) || ' copas' AS appearances_text, team_most_titles,
+  CAST(most_titles_count AS VARCHAR) || ' títulos' AS titles_text, top_scorer_name,
+  CAST(top_scorer_goals AS VARCHAR) || ' gols' AS scorer_goals_text
+FROM dashboard_main_kpis"""
+
+COMPARE_TEAMS_SQL = f"""WITH {TEAM_EVOLUTION_CTE},
+chosen AS (SELECT team_name FROM team_evolution_over_time GROUP BY team_name ORDER BY count(*) DESC, team_name LIMIT 3)
+SELECT team_name, world_cup_id, wins, win_rate_pct, goal_difference, win_rate_pct_delta, trend_label
+FROM team_evolution_over_time WHERE team_name IN (SELECT team_name FROM chosen)"""
+
+APPROX_TOP_SCORERS_SQL = f"""WITH {GOALS_CTE}
+SELECT d.display_name AS scorer_name, count(*) AS estimated_goals
+FROM counted c JOIN scorer_display d USING (scorer_key)
+GROUP BY c.scorer_key, d.display_name ORDER BY estimated_goals DESC, scorer_name LIMIT 10"""
+
+GOALS_DESIGN_MATRIX_SQL = f"""WITH {FCT_MATCHES_CTE},
+rows AS (
+  SELECT home_team_name AS team_name, away_team_name AS opponent_name, 1 AS is_home, home_team_score AS goals_for
+  FROM fct_matches WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+  UNION ALL
+  SELECT away_team_name, home_team_name, 0, away_team_score
+  FROM fct_matches WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+),
+vocab AS (SELECT team_name, CAST(row_number() OVER (ORDER BY team_name) - 1 AS INTEGER) AS slot
+          FROM (SELECT DISTINCT team_name FROM rows WHERE team_name IS NOT NULL))
+SELECT r.team_name, r.opponent_name, CAST(r.is_home AS INTEGER) AS is_home, r.goals_for,
+  coalesce(t.slot, (SELECT count(*) FROM vocab)) AS team_slot, coalesce(o.slot, (SELECT count(*) FROM vocab)) AS opponent_slot
+FROM rows r LEFT JOIN vocab t ON t.team_name = r.team_name LEFT JOIN vocab o ON o.team_name = r.opponent_name"""
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for rel, cols in QUALITY_NOT_NULL.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{rel}' AS relation, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {rel}"
+            )
+    return "\n  UNION ALL ".join(parts)
+
+
+CHECK_NOT_NULL_SQL = f"""WITH {WAREHOUSE_CTE},
+counts AS (
+  {_not_null_sql()}
+)
+SELECT relation, column_name, null_rows, null_rows = 0 AS passed FROM counts"""
+
+CHECK_UNIQUE_IDS_SQL = f"""WITH {WAREHOUSE_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, CAST({col} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for rel, col in QUALITY_UNIQUE.items()
+)
+
+CHECK_RELATIONSHIPS_SQL = f"""WITH {WAREHOUSE_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{child}' AS relation, '{col}' AS column_name, CAST({col} AS VARCHAR) AS key_value, count(*) AS orphan_rows "
+    f"FROM {child} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) "
+    f"GROUP BY {col}"
+    for child, col, parent, pcol in QUALITY_RELATIONSHIPS
+)
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {WAREHOUSE_CTE}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{rel}' AS relation, '{col}' AS column_name, {col} AS bad_value, count(*) AS bad_rows FROM {rel} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY {col}"
+    for rel, col, allowed in QUALITY_ACCEPTED
+)
+
+CHECK_BETWEEN_SQL = f"""WITH {WAREHOUSE_CTE}
+SELECT 'team_overall_performance' AS relation, team_id, CAST(NULL AS BIGINT) AS world_cup_id, win_rate_pct
+FROM team_overall_performance WHERE win_rate_pct NOT BETWEEN 0 AND 100
+UNION ALL SELECT 'team_by_world_cup', team_id, world_cup_id, win_rate_pct FROM team_by_world_cup
+WHERE win_rate_pct NOT BETWEEN 0 AND 100
+UNION ALL SELECT 'team_evolution_over_time', team_id, world_cup_id, win_rate_pct FROM team_evolution_over_time
+WHERE win_rate_pct NOT BETWEEN 0 AND 100"""
+
+CHECK_RECORD_CONSISTENCY_SQL = f"""WITH {TEAM_OVERALL_CTE}
+SELECT team_id, team_name, total_matches, total_wins + total_draws + total_losses AS sum_results,
+  total_wins + total_draws + total_losses - total_matches AS discrepancy
+FROM team_overall_performance WHERE total_wins + total_draws + total_losses <> total_matches"""
+
+CHECK_NO_NEGATIVE_GOALS_SQL = f"""WITH {WAREHOUSE_CTE}
+SELECT 'fct_matches - home_team_score' AS source, match_id AS entity_id, home_team_score AS negative_value
+FROM fct_matches WHERE home_team_score < 0
+UNION ALL SELECT 'fct_matches - away_team_score', match_id, away_team_score FROM fct_matches WHERE away_team_score < 0
+UNION ALL SELECT 'analytics_team_overall_performance - total_goals_for', team_id, total_goals_for
+FROM team_overall_performance WHERE total_goals_for < 0
+UNION ALL SELECT 'analytics_team_overall_performance - total_goals_against', team_id, total_goals_against
+FROM team_overall_performance WHERE total_goals_against < 0
+UNION ALL SELECT 'analytics_world_cup_summary - total_goals', CAST(world_cup_id AS VARCHAR), total_goals
+FROM world_cup_summary WHERE total_goals < 0"""
+
+CHECK_PERCENTAGES_SQL = f"""WITH {WAREHOUSE_CTE}
+SELECT 'analytics_team_overall_performance - win_rate_pct' AS source, team_id AS entity_id, team_name AS label,
+  CAST(win_rate_pct AS DECIMAL(10,2)) AS invalid_value
+FROM team_overall_performance WHERE win_rate_pct < 0 OR win_rate_pct > 100
+UNION ALL SELECT 'analytics_team_by_world_cup - win_rate_pct', team_id, team_name, CAST(win_rate_pct AS DECIMAL(10,2))
+FROM team_by_world_cup WHERE win_rate_pct < 0 OR win_rate_pct > 100
+UNION ALL SELECT 'analytics_team_evolution_over_time - win_rate_pct', team_id, team_name, CAST(win_rate_pct AS DECIMAL(10,2))
+FROM team_evolution_over_time WHERE win_rate_pct < 0 OR win_rate_pct > 100
+UNION ALL SELECT 'analytics_world_cup_summary - avg_goals_per_match', CAST(world_cup_id AS VARCHAR), host_country,
+  CAST(avg_goals_per_match AS DECIMAL(10,2))
+FROM world_cup_summary WHERE avg_goals_per_match < 0"""
+
+
 ORACLE_SQL = {
     "stg_matches": STG_MATCHES_SQL,
     "stg_rankings": STG_RANKINGS_SQL,
@@ -775,6 +972,20 @@ ORACLE_SQL = {
     "win_rate_ranking": WIN_RATE_RANKING_SQL,
     "top_n_scorers": TOP_N_SCORERS_SQL,
     "cards_by_type": CARDS_BY_TYPE_SQL,
+    "world_cup_champions_history": WORLD_CUP_CHAMPIONS_HISTORY_SQL,
+    "dashboard_main_kpis": DASHBOARD_MAIN_KPIS_SQL,
+    "formatted_kpis": FORMATTED_KPIS_SQL,
+    "compare_teams": COMPARE_TEAMS_SQL,
+    "approx_top_scorers": APPROX_TOP_SCORERS_SQL,
+    "goals_design_matrix": GOALS_DESIGN_MATRIX_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique_ids": CHECK_UNIQUE_IDS_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_between": CHECK_BETWEEN_SQL,
+    "check_record_consistency": CHECK_RECORD_CONSISTENCY_SQL,
+    "check_no_negative_goals": CHECK_NO_NEGATIVE_GOALS_SQL,
+    "check_percentages": CHECK_PERCENTAGES_SQL,
 }
 
 
