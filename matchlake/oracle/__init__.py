@@ -926,6 +926,56 @@ UNION ALL SELECT 'analytics_world_cup_summary - avg_goals_per_match', CAST(world
 FROM world_cup_summary WHERE avg_goals_per_match < 0"""
 
 
+TEAM_DISCIPLINE_PART = _after(TEAM_DISCIPLINE_CTE, CARDS_CTE)
+TOP_SCORERS_PART = _after(TOP_SCORERS_CTE, GOALS_CTE)
+_BUILD_RELATIONS = [
+    ("staging", "stg_matches", "stg_matches"), ("staging", "stg_rankings", "rankings"),
+    ("staging", "stg_tournaments", "tournaments"),
+    ("core", "dim_teams", "dim_teams"), ("core", "dim_stadiums", "dim_stadiums"), ("core", "dim_world_cups", "dim_world_cups"),
+    ("core", "fct_matches", "fct_matches"), ("core", "fct_match_goals", "fct_match_goals"),
+    ("core", "fct_match_cards", "fct_match_cards"), ("core", "fct_match_penalty_shootouts", "fct_match_penalty_shootouts"),
+    ("core", "fct_match_substitutions", "fct_match_substitutions"),
+    ("analytics", "team_overall_performance", "team_overall_performance"),
+    ("analytics", "team_by_world_cup", "team_by_world_cup"),
+    ("analytics", "team_evolution_over_time", "team_evolution_over_time"),
+    ("analytics", "team_discipline", "team_discipline"), ("analytics", "top_scorers", "top_scorers"),
+    ("analytics", "world_cup_summary", "world_cup_summary"),
+    ("analytics", "world_cup_champions_history", "world_cup_summary"),
+    ("analytics", "dashboard_main_kpis", "dashboard_main_kpis"),
+]
+
+BUILD_WAREHOUSE_SQL = f"""WITH {KPIS_CTE},
+{TEAM_DISCIPLINE_PART},
+{TOP_SCORERS_PART}
+""" + "\nUNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS relation, count(*) AS row_count FROM {source}"
+    for layer, name, source in _BUILD_RELATIONS
+)
+
+INGEST_RAW_FILES_SQL = """
+SELECT 'world_cup' AS table_name, count(*) > 0 AS loaded, count(*) AS row_count, 9 AS column_count FROM tournaments
+UNION ALL SELECT 'fifa_ranking', count(*) > 0, count(*), 7 FROM rankings
+UNION ALL SELECT 'matches', count(*) > 0, count(*), 44 FROM matches"""
+
+
+def _profile_sql() -> str:
+    from ..sources.schemas import RANKINGS, TOURNAMENTS
+
+    parts = []
+    for view, table, schema in (("tournaments", "world_cup", TOURNAMENTS), ("rankings", "fifa_ranking", RANKINGS),
+                                ("matches", "matches", MATCHES)):
+        n = len(schema.fields)
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+                f"CAST({n} AS BIGINT) AS column_count, count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS null_count FROM {view}"
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+INGEST_PROFILE_SQL = _profile_sql()
+
+
 ORACLE_SQL = {
     "stg_matches": STG_MATCHES_SQL,
     "stg_rankings": STG_RANKINGS_SQL,
@@ -986,6 +1036,12 @@ ORACLE_SQL = {
     "check_record_consistency": CHECK_RECORD_CONSISTENCY_SQL,
     "check_no_negative_goals": CHECK_NO_NEGATIVE_GOALS_SQL,
     "check_percentages": CHECK_PERCENTAGES_SQL,
+    "stream_goal_facts": FCT_MATCH_GOALS_SQL,
+    "stream_team_standings": TEAM_OVERALL_PERFORMANCE_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "incremental_warehouse_refresh": BUILD_WAREHOUSE_SQL,
+    "ingest_raw_files": INGEST_RAW_FILES_SQL,
+    "ingest_profile": INGEST_PROFILE_SQL,
 }
 
 
