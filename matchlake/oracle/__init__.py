@@ -976,6 +976,43 @@ def _profile_sql() -> str:
 INGEST_PROFILE_SQL = _profile_sql()
 
 
+def _quality_report_sql() -> str:
+    def body(sql: str) -> str:
+        return sql.split(WAREHOUSE_CTE + "\n", 1)[1] if (WAREHOUSE_CTE + "\n") in sql else sql
+
+    parts = []
+    for rel, cols in QUALITY_NOT_NULL.items():
+        for c in cols:
+            parts.append(f"SELECT 'not_null' AS rule_type, '{rel}' AS relation, '{c}' AS column_name, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {rel}")
+    for rel, col in QUALITY_UNIQUE.items():
+        parts.append(f"SELECT 'unique', '{rel}', '{col}', count(*) FROM "
+                     f"(SELECT {col} FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)")
+    for child, col in sorted({(c, col) for c, col, _, _ in QUALITY_RELATIONSHIPS}):
+        parent, pcol = [(p, pc) for c, cc, p, pc in QUALITY_RELATIONSHIPS if (c, cc) == (child, col)][0]
+        parts.append(f"SELECT 'relationships', '{child}', '{col}', count(*) FROM {child} WHERE {col} IS NOT NULL "
+                     f"AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)")
+    for rel, col, allowed in QUALITY_ACCEPTED:
+        parts.append(f"SELECT 'accepted_values', '{rel}', '{col}', count(*) FROM {rel} WHERE {col} IS NOT NULL "
+                     f"AND {col} NOT IN ({', '.join(repr(v) for v in allowed)})")
+    for view in ("team_overall_performance", "team_by_world_cup", "team_evolution_over_time"):
+        parts.append(f"SELECT 'between', '{view}', 'win_rate_pct', count(*) FROM {view} "
+                     f"WHERE win_rate_pct NOT BETWEEN 0 AND 100")
+    for name, sql in (("check_record_consistency", CHECK_RECORD_CONSISTENCY_SQL.split(TEAM_OVERALL_CTE + "\n", 1)[1]),
+                      ("check_no_negative_goals", body(CHECK_NO_NEGATIVE_GOALS_SQL)),
+                      ("check_percentages", body(CHECK_PERCENTAGES_SQL))):
+        parts.append(f"SELECT 'singular', '{name}', CAST(NULL AS VARCHAR), count(*) FROM ({sql})")
+    union = "\nUNION ALL ".join(parts)
+    return f"""WITH {WAREHOUSE_CTE},
+rules AS (
+{union}
+)
+SELECT rule_type, relation, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM rules"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+
 ORACLE_SQL = {
     "stg_matches": STG_MATCHES_SQL,
     "stg_rankings": STG_RANKINGS_SQL,
@@ -1042,6 +1079,7 @@ ORACLE_SQL = {
     "incremental_warehouse_refresh": BUILD_WAREHOUSE_SQL,
     "ingest_raw_files": INGEST_RAW_FILES_SQL,
     "ingest_profile": INGEST_PROFILE_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
 }
 
 

@@ -89,9 +89,9 @@ def write_core(df: DataFrame, root: str, name: str, editions_only: bool = False)
     only the edition partitions present in ``df`` are replaced."""
     writer = df.write.mode("overwrite")
     if name in FACTS:
-        writer = writer.partitionBy("world_cup_id")
-        if editions_only:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy("world_cup_id").option(
+            "partitionOverwriteMode", "dynamic" if editions_only else "static"
+        )
     writer.parquet(core_path(root, name))
 
 

@@ -41,3 +41,20 @@ def materialize(df, purpose: str):
     path = run_dir(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``: enough shuffle
+    partitions that each holds about ``target_partition_bytes`` (the event facts
+    expand the match rows several-fold, hence the factor 4), adaptive execution with
+    partition coalescing and skew-join splitting, and scan splits of the same size.
+    Apply with ``SparkSession.builder.config(map=...)``."""
+    partitions = max(8, -(-4 * input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
