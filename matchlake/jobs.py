@@ -303,6 +303,7 @@ def train_result_model(spark, base_dir):
     the scaling, feature order and majority baseline."""
     _work_dir(spark, "scratch")
     rm = _result_models(_wh(spark, base_dir))
+    rm.fit()
     return M.save_result_model(rm, _work_dir(spark, "result-model"))
 
 
@@ -313,6 +314,7 @@ def classification_report(spark, base_dir):
 
 def feature_importance(spark, base_dir):
     rm = _result_models(_wh(spark, base_dir))
+    rm.fit()
     _, model = rm.selected()
     return M.importance_table(spark, M.model_importances(model))
 
@@ -369,8 +371,9 @@ def predict_matchups(spark, base_dir):
     _work_dir(spark, "scratch")
     w = _wh(spark, base_dir)
     store = _work_dir(spark, "models")
-    M.save_result_model(_result_models(w), store)
-    g_model, vocab = _fit_goals(w)
+    rm = _result_models(w)
+    [(g_model, vocab)] = rm.fit(also=[lambda: _fit_goals(w)])
+    M.save_result_model(rm, store)
     M.save_goals_model(g_model, vocab, store)
     classifier, scaling = M.load_result_model(spark, store)
     g_model, vocab = M.load_goals_model(store)

@@ -199,6 +199,20 @@ class ResultModels:
         self._forest = None
         self._metrics = None
 
+    def fit(self, also=()) -> list:
+        """Fit both classifiers, and any extra fitting callables in ``also``, as
+        concurrent Spark jobs (as MLlib's tuning estimators do with ``parallelism``):
+        the fits are independent, so their many small jobs overlap on the cluster.
+        Returns the results of ``also``."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        work = [lambda: fit_logistic(self.train), lambda: fit_forest(self.train), *also]
+        with ThreadPoolExecutor(max_workers=len(work)) as pool:
+            futures = [pool.submit(fn) for fn in work]
+            results = [f.result() for f in futures]
+        self._logistic, self._forest = results[0], results[1]
+        return results[2:]
+
     @property
     def logistic(self) -> LogisticRegressionModel:
         if self._logistic is None:
