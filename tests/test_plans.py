@@ -34,8 +34,8 @@ def test_every_window_is_partitioned(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
     for line in plan.splitlines():
         if "Window [" in line:
-            # a window node ends with its partition keys, then its ordering
-            m = re.search(r"\], \[([^\[\]]*)\], \[([^\[\]]*)\]\s*$", line)
+            # a window node ends with its partition keys, then its ordering if it has one
+            m = re.search(r"\], \[([^\[\]]*)\](?:, \[([^\[\]]*)\])?\s*$", line)
             assert m and m.group(1).strip(), f"{name}: unpartitioned window: {line}"
 
 
