@@ -52,8 +52,7 @@ def ingest_raw_files(spark: SparkSession, sources: dict[str, str], raw_dir: str,
         table, schema = schemas.RAW_SOURCES[source]
         try:
             df = read_table(spark, path, schema, fmt)
-            rows = df.count()
-            if rows == 0:
+            if df.isEmpty():
                 raise ValueError(f"source {source} is empty")
             target = os.path.join(raw_dir, table)
             df.write.mode("overwrite").parquet(target)
