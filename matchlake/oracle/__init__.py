@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what many queries return, over views named
+"""Expected-result SQL (DuckDB dialect) stating what many queries return, over views named
 after the raw tables: tournaments, rankings, matches and fixtures.
 
 Each query's SQL is a top-level constant named for what it computes, composed from

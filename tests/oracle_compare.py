@@ -1,4 +1,4 @@
-"""Run a query on Spark and its reference SQL on DuckDB over the same tables, and
+"""Run a query on Spark and its expected-result SQL on DuckDB over the same tables, and
 compare the results as multisets of normalised rows."""
 
 from __future__ import annotations

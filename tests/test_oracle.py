@@ -1,4 +1,4 @@
-"""Every query with reference SQL must equal it, on a regular table set and on the
+"""Every query with expected-result SQL must equal it, on a regular table set and on the
 set with nulls, repeated rows and repeated keys."""
 
 import os
