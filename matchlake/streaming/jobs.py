@@ -7,7 +7,8 @@ micro-batch in ``foreachBatch``:
   (overwritten on replay, so a batch re-run after a failure neither loses nor
   repeats rows);
 * then the published table is recomputed from the store for the part the batch
-  can change.
+  can change: the goal table's touched editions, the standings' touched team
+  buckets (partition pruning on read, dynamic partition overwrite on write).
 
 The stream's checkpoint records progress, so a restart resumes after the last
 committed batch."""
@@ -133,14 +134,34 @@ def standings_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+TEAM_BUCKETS = 64
+
+
+def team_bucket(team_id):
+    """Hash bucket of a team; the partials store and the standings table are
+    partitioned by it, so a batch reads and rewrites only the buckets it touches."""
+    return F.pmod(F.xxhash64(team_id), F.lit(TEAM_BUCKETS)).cast("int")
+
+
 def standings_batch_handler(store: str, table: str):
+    """foreachBatch handler: store the batch's team-match partials by bucket, then
+    recompute the standings of the touched buckets from all their partials and
+    replace only those bucket partitions of the table."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fm = facts.fct_matches(stg_matches(bind_schema(batch, schemas.MATCHES)))
-        parts = team_match_partials(fm)
-        parts.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        partials = spark.read.schema(parts.schema).parquet(store).select(parts.columns)
-        standings_from_partials(partials).write.mode("overwrite").parquet(table)
+        parts = team_match_partials(fm).withColumn("bucket", team_bucket(F.col("team_id")))
+        parts.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        # at most TEAM_BUCKETS small integers
+        touched = [r.bucket for r in parts.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        partials = spark.read.schema(parts.schema).parquet(store).where(F.col("bucket").isin(touched))
+        (standings_from_partials(partials.drop("bucket"))
+         .withColumn("bucket", team_bucket(F.col("team_id")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
     return handle
 
@@ -150,5 +171,5 @@ def stream_team_standings(spark: SparkSession, source: str, work_dir: str, files
     """Run the standings stream over everything available and return the table."""
     store, table, ckpt = (os.path.join(work_dir, d) for d in ("team_match_partials", "standings", "checkpoint"))
     _run(match_stream(spark, source, files_per_batch, file_pattern), standings_batch_handler(store, table), ckpt)
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop("bucket")
 

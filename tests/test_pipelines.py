@@ -49,11 +49,19 @@ def test_goal_stream_equals_batch_and_survives_restart(spark, sf, scratch_dir):
     _same(streamed, Warehouse.from_dir(spark, sf).fct_match_goals)
 
 
-def test_standings_stream_equals_batch(spark, sf, scratch_dir):
+def test_standings_stream_equals_batch_and_survives_restart(spark, sf, scratch_dir):
     src = os.path.join(scratch_dir, "all")
-    _split_into_files(spark, sf, src)
-    streamed = S.stream_team_standings(spark, src, os.path.join(scratch_dir, "work"), files_per_batch=1)
-    _same(streamed.select(*jobs.team_overall_performance(spark, sf).columns), jobs.team_overall_performance(spark, sf))
+    files = _split_into_files(spark, sf, src)
+    staged = os.path.join(scratch_dir, "arriving")
+    os.makedirs(staged)
+    work = os.path.join(scratch_dir, "work")
+    os.link(os.path.join(src, files[0]), os.path.join(staged, files[0]))
+    S.stream_team_standings(spark, staged, work, files_per_batch=1)
+    for f in files[1:]:
+        os.link(os.path.join(src, f), os.path.join(staged, f))
+    streamed = S.stream_team_standings(spark, staged, work, files_per_batch=1)
+    expected = jobs.team_overall_performance(spark, sf)
+    _same(streamed.select(*expected.columns), expected)
 
 
 def test_incremental_refresh_equals_full_build(spark, sf, scratch_dir):
