@@ -415,15 +415,28 @@ def most_carded_players(cards: DataFrame) -> DataFrame:
     )
 
 
-def ranked(df: DataFrame, rank_col: str, *order: Column) -> DataFrame:
-    """Number the rows of a small, already aggregated relation 1..n in ``order``."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def rank_by_value(df: DataFrame, rank_col: str, value: str, name: str) -> DataFrame:
+    """1-based position of each row ordered by ``value`` descending (nulls last), then
+    ``name`` ascending, without a window over the whole table: rows are counted per
+    distinct value (a decimal of bounded range, so few rows), those counts are
+    prefix-summed, and rows sharing a value are numbered by name in a window
+    partitioned by the value."""
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_value.select(
+        F.col(value).alias("_v"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    )
+    within = Window.partitionBy(value).orderBy(F.asc(name))
+    joined = df.join(F.broadcast(offsets), df[value].eqNullSafe(offsets["_v"]))
+    return joined.select(
+        *df.columns, (F.col("_before") + F.row_number().over(within)).cast("int").alias(rank_col)
+    )
 
 
 def win_rate_ranking(overall: DataFrame, min_matches: int = 5) -> DataFrame:
     """Teams with at least ``min_matches`` matches ranked by win rate, then name."""
     eligible = overall.where(F.col("total_matches") >= min_matches)
-    return ranked(eligible, "win_rate_rank", F.desc("win_rate_pct"), F.asc("team_name")).select(
+    return rank_by_value(eligible, "win_rate_rank", "win_rate_pct", "team_name").select(
         "win_rate_rank", "team_name", "total_matches", "win_rate_pct",
         "avg_goals_for_per_match", "avg_goals_against_per_match",
     )

@@ -8,6 +8,8 @@ import pytest
 
 from matchlake import jobs
 
+# ranks over the n rows of a top-n, or over a histogram of a bounded decimal, are
+# global windows by design; their inputs are bounded by n or by the value range
 RANKED_OUTPUTS = {"win_rate_ranking", "top_n_scorers", "cards_by_type", "class_distribution"}
 QUERIES = [
     "team_overall_performance", "team_by_world_cup", "team_evolution_over_time", "team_discipline", "top_scorers",
