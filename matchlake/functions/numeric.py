@@ -34,11 +34,6 @@ def to_decimal(scaled: Column, scale: int, precision: int) -> Column:
     return (scaled.cast(DecimalType(38, 0)) * step).cast(DecimalType(precision, scale))
 
 
-def round_half_up_double(c: Column, scale: int) -> Column:
-    """Round a double half away from zero, as a double (for probabilities and goals)."""
-    return F.round(c, scale)
-
-
 def thousands_dots(c: Column) -> Column:
     """Integer written in full with a dot between groups of three digits."""
     return F.replace(F.format_number(c.cast("bigint"), 0), F.lit(","), F.lit("."))

@@ -21,13 +21,6 @@ def match_key(date: Column, home: Column, away: Column) -> Column:
     return F.md5(F.concat(*[F.coalesce(c, F.lit("")) for c in (date, home, away)]))
 
 
-def scrub_text(c: Column) -> Column:
-    """Delete every '&rsquor', then every single quote, then every double quote.
-
-    Deleting the entity leaves its ';', which later marks the end of a minute."""
-    return F.replace(F.replace(F.replace(c, F.lit("&rsquor"), F.lit("")), F.lit("'"), F.lit("")), F.lit('"'), F.lit(""))
-
-
 def strip_brackets(c: Column) -> Column:
     """Delete leading and trailing '[' characters, then leading and trailing ']' characters."""
     return F.btrim(F.btrim(c, F.lit("[")), F.lit("]"))

@@ -202,11 +202,6 @@ def fold_display(df: DataFrame, key: str, name: str, out: str) -> DataFrame:
     return df.withColumn(out, F.min(name).over(Window.partitionBy(key)))
 
 
-def scorer_names(counted: DataFrame) -> DataFrame:
-    """Display name per folded scorer key: its smallest spelling over counted goals."""
-    return counted.groupBy("scorer_key").agg(F.min("scorer_name").alias("display_name"))
-
-
 def top_scorers(goals: DataFrame) -> DataFrame:
     """Goals per scorer and team over counted goals; names compare case- and
     accent-insensitively and show as their smallest spelling."""

@@ -436,4 +436,3 @@ def predict_matchups(fixtures: DataFrame, features: DataFrame, classifier, scali
         F.concat((-F.col("_b.na")).cast("string"), F.lit("x"), (-F.col("_b.nb")).cast("string")).alias("most_likely_score"),
         F.round(F.col("_b.p"), 3).alias("most_likely_score_probability"),
     )
-

@@ -102,15 +102,3 @@ def load_raw(spark: SparkSession, base_dir: str) -> LazyRawTables:
 
 def read_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, "matches"), schemas.MATCHES)
-
-
-def read_tournaments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, table_path(base_dir, "tournaments"), schemas.TOURNAMENTS)
-
-
-def read_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, table_path(base_dir, "rankings"), schemas.RANKINGS)
-
-
-def read_fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, table_path(base_dir, "fixtures"), schemas.FIXTURES)

@@ -172,4 +172,3 @@ def stream_team_standings(spark: SparkSession, source: str, work_dir: str, files
     store, table, ckpt = (os.path.join(work_dir, d) for d in ("team_match_partials", "standings", "checkpoint"))
     _run(match_stream(spark, source, files_per_batch, file_pattern), standings_batch_handler(store, table), ckpt)
     return spark.read.parquet(table).drop("bucket")
-
