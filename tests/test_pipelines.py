@@ -98,3 +98,11 @@ def test_approx_top_scorers_is_top_k(spark, sf):
     exact = sorted((r.goals for r in A.scorer_goal_counts(w.fct_match_goals, []).collect()), reverse=True)
     assert len(top) == 10
     assert [r.estimated_goals for r in top] == exact[:10]
+
+
+def test_published_views_answer_sql(spark, sf, scratch_dir):
+    P.build_warehouse(load_raw(spark, sf), scratch_dir)
+    n = spark.sql("SELECT count(*) AS n FROM analytics_team_overall_performance").first().n
+    assert n == jobs.team_overall_performance(spark, sf).count()
+    goals = spark.sql("SELECT count(*) AS n FROM fct_match_goals WHERE world_cup_id IS NOT NULL").first().n
+    assert goals == Warehouse.from_dir(spark, sf).fct_match_goals.where("world_cup_id IS NOT NULL").count()
