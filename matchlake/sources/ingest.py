@@ -30,6 +30,20 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     ).select("table_name", "column_name", "row_count", F.lit(len(cols)).cast("bigint").alias("column_count"), "null_count")
 
 
+REPLACEMENT_CHAR = "\ufffd"
+
+
+def undecodable_rows(df: DataFrame) -> DataFrame:
+    """Rows with a text value holding U+FFFD, which the CSV reader substitutes for
+    bytes that are not valid UTF-8 (it does not fail on them)."""
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    cond = None
+    for c in text:
+        hit = F.col(f"`{c}`").contains(REPLACEMENT_CHAR)
+        cond = hit if cond is None else cond | hit
+    return df.where(cond) if cond is not None else df.limit(0)
+
+
 def ingest_profile(spark: SparkSession, sources: dict[str, str], fmt: str = "parquet") -> DataFrame:
     """Profile every raw source: one row per source and column.  ``sources`` maps a
     source name (tournaments, rankings, matches) to its path."""
@@ -54,6 +68,8 @@ def ingest_raw_files(spark: SparkSession, sources: dict[str, str], raw_dir: str,
             df = read_table(spark, path, schema, fmt)
             if df.isEmpty():
                 raise ValueError(f"source {source} is empty")
+            if fmt == "csv" and not undecodable_rows(df).isEmpty():
+                raise ValueError(f"source {source} is not valid UTF-8")
             target = os.path.join(raw_dir, table)
             df.write.mode("overwrite").parquet(target)
             written = spark.read.parquet(target)

@@ -87,3 +87,20 @@ def test_cached_query_expires(spark):
     now[0] = 601
     cache.get()
     assert len(calls) == 2
+
+
+def test_invalid_utf8_csv_is_rejected(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "bad_csv")
+    os.makedirs(folder)
+    header = ",".join(f.name for f in schemas.TOURNAMENTS.fields)
+    with open(os.path.join(folder, "part.csv"), "wb") as fh:
+        # a made-up row whose host name carries a byte that is not valid UTF-8
+        fh.write((header + "\n").encode() + b"2001,Aval\xffon,3,Avalon,Borduria,Ana Lee - 2,3000,1500,2\n")
+    status = ingest.ingest_raw_files(spark, {"tournaments": folder}, os.path.join(scratch_dir, "raw"), fmt="csv").first()
+    assert status.loaded is False
+    good = os.path.join(scratch_dir, "good_csv")
+    os.makedirs(good)
+    with open(os.path.join(good, "part.csv"), "wb") as fh:
+        fh.write((header + "\n").encode() + "2001,Avalón,3,Avalon,Borduria,Ana Lee - 2,3000,1500,2\n".encode())
+    ok = ingest.ingest_raw_files(spark, {"tournaments": good}, os.path.join(scratch_dir, "raw2"), fmt="csv").first()
+    assert (ok.loaded, ok.row_count, ok.column_count) == (True, 1, 9)
