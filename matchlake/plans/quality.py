@@ -124,30 +124,36 @@ def check_unique_ids(rel: Relations) -> DataFrame:
 
 
 def check_relationships(rel: Relations) -> DataFrame:
-    """Orphan foreign keys.  Each child relation is scanned once: its key columns are
-    stacked into (column, value) rows, counted, and anti-joined with the stacked
-    parent keys of the same columns."""
-    children: dict[str, list[tuple[str, str, str]]] = {}
+    """Orphan foreign keys.  Every child relation is scanned once and every parent
+    key set is built once: child keys of all relationships are stacked into
+    (relation, column, parent key, value) rows and counted in one aggregate, parent
+    keys into (parent key, value) rows made distinct, and one anti-join on
+    (parent key, value) leaves the orphans."""
+    children: dict[str, list[tuple[str, str]]] = {}
     for child, col, parent, pcol in RELATIONSHIPS:
-        children.setdefault(child, []).append((col, parent, pcol))
-    parts = []
-    for child, specs in children.items():
-        stacked = rel[child].select(F.inline(F.array(*[
-            F.struct(F.lit(col).alias("column_name"), F.col(col).cast("string").alias("key_value")) for col, _, _ in specs
+        children.setdefault(child, []).append((col, f"{parent}.{pcol}"))
+    stacked = _union([
+        rel[child].select(F.lit(child).alias("relation"), F.inline(F.array(*[
+            F.struct(
+                F.lit(col).alias("column_name"), F.lit(tag).alias("parent_key"),
+                F.col(col).cast("string").alias("key_value"),
+            )
+            for col, tag in specs
         ])))
-        counts = (
-            stacked.where(F.col("key_value").isNotNull())
-            .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        )
-        parents = _union([
-            rel[parent].select(F.lit(col).alias("column_name"), F.col(pcol).cast("string").alias("key_value"))
-            for col, parent, pcol in specs
-        ]).where(F.col("key_value").isNotNull()).distinct()
-        parts.append(
-            counts.join(parents, ["column_name", "key_value"], "left_anti")
-            .select(F.lit(child).alias("relation"), "column_name", "key_value", "orphan_rows")
-        )
-    return _union(parts)
+        for child, specs in children.items()
+    ])
+    counts = (
+        stacked.where(F.col("key_value").isNotNull())
+        .groupBy("relation", "column_name", "parent_key", "key_value")
+        .agg(F.count(F.lit(1)).alias("orphan_rows"))
+    )
+    parent_keys = _union([
+        rel[parent].select(F.lit(f"{parent}.{pcol}").alias("parent_key"), F.col(pcol).cast("string").alias("key_value"))
+        for parent, pcol in sorted({(p, pc) for _, _, p, pc in RELATIONSHIPS})
+    ]).where(F.col("key_value").isNotNull()).distinct()
+    return counts.join(parent_keys, ["parent_key", "key_value"], "left_anti").select(
+        "relation", "column_name", "key_value", "orphan_rows"
+    )
 
 
 def check_accepted_values(rel: Relations) -> DataFrame:
