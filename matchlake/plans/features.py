@@ -136,27 +136,34 @@ def training_dataset(fct_matches: DataFrame, pre: DataFrame) -> DataFrame:
     """One row per scored match row with five home-minus-away features and the label.
 
     Every match row is joined with the home and the away pre-match rows of its match
-    id, so a match id with k scored rows gives k**3 rows."""
+    id, so a match id with k scored rows gives k**3 rows.  The home and away rows come
+    from one self-join of the pre-match rows whose side condition
+    (``home.is_home - away.is_home = 1``) refers to both inputs, so both inputs stay
+    the same plan and the prior statistics are computed and shuffled once."""
     stats = ["matches_played_before", "win_rate_before", "avg_goals_for_before", "avg_goals_against_before"]
-
-    def side(is_home: int, p: str) -> DataFrame:
-        return pre.where(F.col("is_home") == is_home).select(
-            "match_id",
-            *[F.col(s).alias(f"{p}_{s}") for s in stats],
-            (F.col("team_name") == F.col("host_country")).cast("int").alias(f"{p}_host"),
-        )
-
+    sides = pre.select(
+        "match_id", "is_home", *stats,
+        (F.col("team_name") == F.col("host_country")).cast("int").alias("is_host"),
+    )
+    h, a = sides.alias("h"), sides.alias("a")
+    pairs = h.join(
+        a, (F.col("h.match_id") == F.col("a.match_id")) & ((F.col("h.is_home") - F.col("a.is_home")) == 1)
+    ).select(
+        F.col("h.match_id").alias("match_id"),
+        *[F.col(f"h.{c}").alias(f"h_{c}") for c in stats + ["is_host"]],
+        *[F.col(f"a.{c}").alias(f"a_{c}") for c in stats + ["is_host"]],
+    )
     m = scored(fct_matches).select(
         "match_id", "world_cup_id", "match_date", "home_team_name", "away_team_name", "home_team_score", "away_team_score"
     )
-    df = m.join(side(1, "h"), "match_id").join(side(0, "a"), "match_id")
+    df = m.join(pairs, "match_id")
     return df.select(
         "match_id", "world_cup_id", "match_date", "home_team_name", "away_team_name", "home_team_score", "away_team_score",
         (F.col("h_win_rate_before") - F.col("a_win_rate_before")).alias("diff_win_rate"),
         (F.col("h_avg_goals_for_before") - F.col("a_avg_goals_for_before")).alias("diff_avg_goals_for"),
         (F.col("h_avg_goals_against_before") - F.col("a_avg_goals_against_before")).alias("diff_avg_goals_against"),
         (F.col("h_matches_played_before") - F.col("a_matches_played_before")).cast("bigint").alias("diff_experience"),
-        (F.coalesce(F.col("h_host"), F.lit(0)) - F.coalesce(F.col("a_host"), F.lit(0))).cast("int").alias("diff_is_host"),
+        (F.coalesce(F.col("h_is_host"), F.lit(0)) - F.coalesce(F.col("a_is_host"), F.lit(0))).cast("int").alias("diff_is_host"),
         result_label(F.col("home_team_score"), F.col("away_team_score")).alias("result"),
     )
 
