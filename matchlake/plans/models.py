@@ -29,6 +29,18 @@ LOG_LOSS_EPS = 1e-15
 MAX_GOALS = 6
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` over at least one partition per core of the cluster.
+
+    A forest fit makes one pass over the rows per group of tree nodes; a small
+    training table read from a single file would run every pass as one task.
+    Larger inputs keep their partitioning and are not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------- scaling
 
 
@@ -89,7 +101,7 @@ def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 5, min_r
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
         maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed,
     )
-    return rf.fit(train)
+    return rf.fit(spread_over_cores(train))
 
 
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
