@@ -104,3 +104,13 @@ def test_unknown_fixture_team_gets_defaults(spark, wh):
                                      "fixture_id long, team_a string, team_b string, neutral_ground boolean")
     f = FE.matchup_features(fixtures, FE.latest_team_stats(wh.fct_matches)).first()
     assert (f.diff_win_rate, f.diff_avg_goals_for, f.diff_experience, f.diff_is_host) == (0.0, 0.0, 0, 0)
+
+
+def test_spread_over_cores_keeps_rows_and_wide_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = M.spread_over_cores(narrow)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores + 3)
+    assert M.spread_over_cores(wide).rdd.getNumPartitions() == cores + 3
