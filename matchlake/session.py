@@ -15,18 +15,16 @@ def shared_dir(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared folder, setting it to ``fallback`` only when none is set."""
+def ensure_shared_dir(spark: SparkSession) -> str:
+    """The shared folder; a session that names none gets one beside its own tables, in
+    the warehouse, which every executor can reach."""
     current = shared_dir(spark)
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; pass a shared folder")
-    spark.conf.set(CHECKPOINT_CONF, fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not current:
+        current = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+        spark.conf.set(CHECKPOINT_CONF, current)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
@@ -37,9 +35,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 def materialize(df, purpose: str):
     """Write ``df`` once as Parquet in a fresh folder under the shared folder and read
     it back, cutting its lineage.  Unlike an unpersisted ``checkpoint()``, the plan
-    runs once, and the files survive the loss of any executor."""
+    runs once, and the files survive the loss of any executor.  The folder goes when
+    the application ends."""
     path = run_dir(df.sparkSession, purpose)
+    folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
     df.write.mode("errorifexists").parquet(path)
+    files.deleteOnExit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
