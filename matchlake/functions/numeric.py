@@ -29,9 +29,10 @@ def round_ratio(num: Column, den: Column, scale: int = 2, precision: int = 10, f
 
 
 def to_decimal(scaled: Column, scale: int, precision: int) -> Column:
-    """Turn an integer count of 10**-scale units into ``decimal(precision, scale)`` exactly."""
+    """Turn an integer count of 10**-scale units into ``decimal(precision, scale)`` exactly;
+    null if it does not fit."""
     step = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
-    return (scaled.cast(DecimalType(38, 0)) * step).cast(DecimalType(precision, scale))
+    return (scaled.cast(DecimalType(38, 0)) * step).try_cast(DecimalType(precision, scale))
 
 
 def thousands_dots(c: Column) -> Column:

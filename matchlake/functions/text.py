@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -84,7 +85,7 @@ def _accent_table() -> tuple[str, str]:
     that base, and every combining mark is deleted.  Built from the Unicode
     database by rule rather than listed by hand."""
     src, dst, marks = [], [], []
-    for cp in range(0x80, 0x3000):
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
         if unicodedata.combining(ch):
             marks.append(ch)

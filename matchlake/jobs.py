@@ -7,7 +7,6 @@ write them under a fresh folder inside the session's shared folder
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +31,7 @@ def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
 
 
 def _work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the shared folder.  A local-mode session
-    with no shared folder configured gets a local one, since it has no cluster."""
-    if not session.shared_dir(spark) and spark.sparkContext.master.startswith("local"):
-        session.ensure_shared_dir(spark, tempfile.mkdtemp(prefix="matchlake-"))
+    """A fresh folder for this run under the shared folder."""
     return session.run_dir(spark, purpose)
 
 
@@ -59,20 +55,27 @@ def stg_tournaments(spark, base_dir):
     return _publish(_wh(spark, base_dir).stg_tournaments, "stg_world_cup")
 
 
+def _stored(spark, base_dir, name: str) -> DataFrame:
+    """Store a core table and return it read back."""
+    root, built = _work_dir(spark, "warehouse"), getattr(_wh(spark, base_dir), name)
+    P.write_core(built, root, name)
+    return P.read_core(spark, root, name, built)
+
+
 def dim_teams(spark, base_dir):
-    return _wh(spark, base_dir).dim_teams
+    return _stored(spark, base_dir, "dim_teams")
 
 
 def dim_stadiums(spark, base_dir):
-    return _wh(spark, base_dir).dim_stadiums
+    return _stored(spark, base_dir, "dim_stadiums")
 
 
 def dim_world_cups(spark, base_dir):
-    return _wh(spark, base_dir).dim_world_cups
+    return _stored(spark, base_dir, "dim_world_cups")
 
 
 def fct_matches(spark, base_dir):
-    return _wh(spark, base_dir).fct_matches
+    return _stored(spark, base_dir, "fct_matches")
 
 
 def event_items(spark, base_dir):
@@ -80,19 +83,19 @@ def event_items(spark, base_dir):
 
 
 def fct_match_goals(spark, base_dir):
-    return _wh(spark, base_dir).fct_match_goals
+    return _stored(spark, base_dir, "fct_match_goals")
 
 
 def fct_match_cards(spark, base_dir):
-    return _wh(spark, base_dir).fct_match_cards
+    return _stored(spark, base_dir, "fct_match_cards")
 
 
 def fct_match_penalty_shootouts(spark, base_dir):
-    return _wh(spark, base_dir).fct_match_penalty_shootouts
+    return _stored(spark, base_dir, "fct_match_penalty_shootouts")
 
 
 def fct_match_substitutions(spark, base_dir):
-    return _wh(spark, base_dir).fct_match_substitutions
+    return _stored(spark, base_dir, "fct_match_substitutions")
 
 
 # ---------------------------------------------------------------- analytics
@@ -284,7 +287,6 @@ def matchup_features(spark, base_dir):
 
 
 def _result_models(w: Warehouse) -> M.ResultModels:
-    _work_dir(w.spark, "scratch")
     return M.ResultModels(session.materialize(_split(w), "training-split"))
 
 
@@ -301,7 +303,6 @@ def train_result_forest(spark, base_dir):
 def train_result_model(spark, base_dir):
     """Fit both classifiers, keep the better one on test log loss and save it with
     the scaling, feature order and majority baseline."""
-    _work_dir(spark, "scratch")
     rm = _result_models(_wh(spark, base_dir))
     rm.fit()
     return M.save_result_model(rm, _work_dir(spark, "result-model"))
@@ -332,23 +333,19 @@ def goals_design_matrix(spark, base_dir):
 
 
 def _fit_goals(w: Warehouse):
-    _work_dir(w.spark, "scratch")
     design, vocab = _goals(w)
-    design = session.materialize(design, "goals-design")
     model = M.fit_goals_model(design, len(vocab.labelsArray[0]))
     return model, vocab
 
 
 def train_goals_model(spark, base_dir):
     """Fit the goals model on all scored matches and save it with its vocabulary."""
-    _work_dir(spark, "scratch")
     model, vocab = _fit_goals(_wh(spark, base_dir))
-    M.save_goals_model(model, vocab, _work_dir(spark, "goals-model"))
+    M.save_goals_model(spark, model, vocab, _work_dir(spark, "goals-model"))
     return M.goals_coefficients(spark, model, vocab.labelsArray[0])
 
 
 def _rates(spark, base_dir):
-    _work_dir(spark, "scratch")
     w = _wh(spark, base_dir)
     model, vocab = _fit_goals(w)
     return M.expected_goals(w.raw.fixtures, model, vocab)
@@ -368,15 +365,14 @@ def most_likely_score(spark, base_dir):
 
 def predict_matchups(spark, base_dir):
     """Train and save both models, then load them back and score every fixture."""
-    _work_dir(spark, "scratch")
     w = _wh(spark, base_dir)
     store = _work_dir(spark, "models")
     rm = _result_models(w)
     [(g_model, vocab)] = rm.fit(also=[lambda: _fit_goals(w)])
     M.save_result_model(rm, store)
-    M.save_goals_model(g_model, vocab, store)
+    M.save_goals_model(spark, g_model, vocab, store)
     classifier, scaling = M.load_result_model(spark, store)
-    g_model, vocab = M.load_goals_model(store)
+    g_model, vocab = M.load_goals_model(spark, store)
     features = FE.matchup_features(w.raw.fixtures, FE.latest_team_stats(w.fct_matches))
     rates = M.expected_goals(w.raw.fixtures, g_model, vocab)
     return M.predict_matchups(w.raw.fixtures, features, classifier, scaling, rates)
@@ -464,9 +460,9 @@ def incremental_warehouse_refresh(spark, base_dir, batch_editions: int = 3):
     is_batch = F.coalesce(F.col("_batch"), F.lit(False))
     before = tagged.where(~is_batch).select(raw.matches.columns)
     batch = tagged.where(is_batch).select(raw.matches.columns)
-    before.write.mode("overwrite").parquet(os.path.join(raw_dir, "matches"))
+    P.write_raw_batch(before, raw_dir, "first")
     P.build_warehouse(_stored_raw(raw, raw_dir), root)
-    P.append_raw_matches(batch, raw_dir)
+    P.write_raw_batch(batch, raw_dir, "latest")
     return P.refresh_editions(_stored_raw(raw, raw_dir), batch, root)
 
 
@@ -482,12 +478,22 @@ def _stored_raw(raw: RawTables, raw_dir: str) -> RawTables:
 # ---------------------------------------------------------------- streaming
 
 
+def _match_files(spark: SparkSession, base_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of the match files: a table of many files is a folder of
+    its own, a single file lies among other tables."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, "matches"))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (str(table), "*.parquet") if files.getFileStatus(table).isDirectory() else (base_dir, table.getName())
+
+
 def stream_goal_facts(spark, base_dir):
-    return S.stream_goal_facts(spark, base_dir, _work_dir(spark, "goal-stream"), file_pattern="matches.parquet")
+    folder, pattern = _match_files(spark, base_dir)
+    return S.stream_goal_facts(spark, folder, _work_dir(spark, "goal-stream"), file_pattern=pattern)
 
 
 def stream_team_standings(spark, base_dir):
-    return S.stream_team_standings(spark, base_dir, _work_dir(spark, "standings-stream"), file_pattern="matches.parquet")
+    folder, pattern = _match_files(spark, base_dir)
+    return S.stream_team_standings(spark, folder, _work_dir(spark, "standings-stream"), file_pattern=pattern)
 
 
 # ---------------------------------------------------------------- approximate

@@ -9,36 +9,35 @@ whose size is bounded by the team vocabulary, never by the number of rows."""
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .features import FEATURES, LABELS, balanced_class_weights, majority_baseline
 from .analytics import team_sides
 
 LOG_LOSS_EPS = 1e-15
 MAX_GOALS = 6
+FOREST_PARTITIONS = 64
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` over at least one partition per core of the cluster.
+def in_fixed_partitions(df: DataFrame) -> DataFrame:
+    """``df`` dealt by content over ``FOREST_PARTITIONS`` partitions, sorted in each.
 
-    A forest fit makes one pass over the rows per group of tree nodes; a small
-    training table read from a single file would run every pass as one task.
-    Larger inputs keep their partitioning and are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    A forest draws its samples partition by partition, so that the seed fixes the model
+    only together with the partitions: these are the same on any cluster."""
+    return df.repartition(FOREST_PARTITIONS, *df.columns).sortWithinPartitions(*df.columns)
 
 
 # ---------------------------------------------------------------- scaling
@@ -101,7 +100,7 @@ def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 5, min_r
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
         maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed,
     )
-    return rf.fit(spread_over_cores(train))
+    return rf.fit(in_fixed_partitions(train))
 
 
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
@@ -320,73 +319,125 @@ def goals_design_matrix(rows: DataFrame, vocab: StringIndexerModel) -> DataFrame
     )
 
 
-def fit_goals_model(design: DataFrame, vocab_size: int, alpha: float = 1.0) -> GeneralizedLinearRegressionModel:
-    """Poisson regression with log link on one-hot team and opponent plus the home flag.
-
-    The penalised mean half-deviance with L2 weight ``alpha`` is MLlib's IRLS objective
-    with ``regParam = alpha / mean(goals)``, since IRLS normalises by the sum of the
-    working weights, which equals the sum of the fitted means (= sum of goals).
-    Indicators are sparse vectors built by MLlib's encoder on the executors.  Rows
-    with a negative goal count (invalid source scores, which the quality checks
-    report) cannot enter a Poisson likelihood and are left out of the fit."""
-    valid = design.where(F.col("goals_for") >= 0)
-    mean_y = valid.agg(F.avg("goals_for")).first()[0] or 1.0
-    data = goals_features(valid, vocab_size).select(F.col("goals_for").cast("double").alias("label"), "features")
-    glr = GeneralizedLinearRegression(
-        family="poisson", link="log", maxIter=500, tol=1e-10, regParam=alpha / mean_y, featuresCol="features", labelCol="label"
-    )
-    return glr.fit(data)
-
-
-def goals_features(design: DataFrame, vocab_size: int) -> DataFrame:
-    """Sparse features: team indicators, opponent indicators, then the home flag.
-    A slot at or past ``vocab_size`` (an unknown name) encodes as all zeros."""
-    encoder = OneHotEncoder(
-        inputCols=["team_slot", "opponent_slot"], outputCols=["_team_vec", "_opp_vec"], dropLast=True, handleInvalid="keep"
-    )
-    # Fit on the vocabulary itself so the encoder knows exactly vocab_size categories.
-    spark = design.sparkSession
-    slots = spark.range(vocab_size).select(F.col("id").cast("double").alias("team_slot"), F.col("id").cast("double").alias("opponent_slot"))
-    enc = encoder.fit(slots)
-    encoded = enc.transform(design.withColumn("team_slot", F.col("team_slot").cast("double")).withColumn("opponent_slot", F.col("opponent_slot").cast("double")))
-    return VectorAssembler(inputCols=["_team_vec", "_opp_vec", "is_home"], outputCol="features").transform(encoded)
-
-
-def goals_coefficients(spark: SparkSession, model: GeneralizedLinearRegressionModel, labels: list[str]) -> DataFrame:
-    coef = model.coefficients.toArray().tolist()
-    v = len(labels)
-    rows = [("intercept", float(model.intercept)), ("is_home", float(coef[2 * v]))]
-    rows += [(f"team={n}", float(coef[i])) for i, n in enumerate(labels)]
-    rows += [(f"opponent={n}", float(coef[v + i])) for i, n in enumerate(labels)]
+@dataclass(frozen=True)
+class GoalsModel:
+    """Coefficients in the order of the team vocabulary; unknown names add nothing."""
+
+    intercept: float
+    is_home: float
+    team: list[float]
+    opponent: list[float]
+
+
+def fit_goals_model(design: DataFrame, vocab_size: int, alpha: float = 1.0) -> GoalsModel:
+    """Poisson regression with log link on team and opponent indicators and the home flag.
+
+    Minimises the mean over all rows of ``rate - goals * ln(rate)`` plus ``alpha / 2``
+    times the squared coefficients without the intercept.  The loss is also defined for
+    negative goal counts, which some sources hold.
+
+    Rows are first grouped to one cell per team, opponent and home flag.  Each pass over
+    the cells returns one sum of rates per coefficient, from which the driver takes a
+    quasi-Newton step (L-BFGS); the passes grow with the pairings, not with the matches."""
+    keys = ["team_slot", "opponent_slot", "is_home"]
+    cells = materialize(design.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("goals_for").alias("goals")), "goal-cells")
+    home, intercept = 2 * vocab_size, 2 * vocab_size + 1
+    slots = [
+        F.when(F.col("team_slot") < vocab_size, F.col("team_slot")),
+        F.when(F.col("opponent_slot") < vocab_size, F.col("opponent_slot") + vocab_size),
+        F.when(F.col("is_home") == 1, F.lit(home)),
+        F.lit(intercept),
+    ]
+
+    def sums(value: Column) -> np.ndarray:
+        by_slot = cells.select(value.alias("value"), F.explode(F.array(*slots)).alias("slot")).where("slot is not null")
+        out = np.zeros(intercept + 1)
+        for slot, total in by_slot.groupBy("slot").agg(F.sum("value")).collect():
+            out[slot] = total
+        return out
+
+    rows, goals = sums(F.col("n"))[intercept], sums(F.col("goals"))
+    if not rows:
+        return GoalsModel(0.0, 0.0, [0.0] * vocab_size, [0.0] * vocab_size)
+    penalty = np.full(intercept + 1, alpha)
+    penalty[intercept] = 0.0
+
+    def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+        values = number_array(x)
+        parts = [F.coalesce(F.get(values, slot), F.lit(0.0)) for slot in slots]
+        rates = sums(F.col("n") * F.exp(parts[0] + parts[1] + parts[2] + parts[3]))
+        return (rates[intercept] - goals @ x) / rows + penalty @ x**2 / 2, (rates - goals) / rows + penalty * x
+
+    start = np.zeros(intercept + 1)
+    start[intercept] = np.log(max(goals[intercept] / rows, 1e-3))
+    x = minimise(loss, start)
+    return GoalsModel(float(x[intercept]), float(x[home]), x[:vocab_size].tolist(), x[vocab_size:home].tolist())
+
+
+def minimise(loss, x: np.ndarray, tolerance: float = 1e-10, memory: int = 10, passes: int = 200) -> np.ndarray:
+    """L-BFGS with step halving; ``loss`` returns the value and the gradient."""
+    value, slope = loss(x)
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(passes):
+        if np.abs(slope).max() < tolerance:
+            break
+        way, shares = -slope, []
+        for moved, turned in reversed(steps):
+            shares.append(moved @ way / (moved @ turned))
+            way = way - shares[-1] * turned
+        if steps:
+            way = way * (steps[-1][0] @ steps[-1][1]) / (steps[-1][1] @ steps[-1][1])
+        for (moved, turned), share in zip(steps, reversed(shares)):
+            way = way + (share - turned @ way / (moved @ turned)) * moved
+        size = 1.0
+        while size > 1e-8:
+            new_value, new_slope = loss(x + size * way)
+            if new_value <= value + 1e-4 * size * (slope @ way) + 1e-14 * abs(value):
+                break
+            size /= 2
+        else:
+            break
+        if (size * way) @ (new_slope - slope) > 0:
+            steps = [*steps, (size * way, new_slope - slope)][-memory:]
+        x, value, slope = x + size * way, new_value, new_slope
+    return x
+
+
+def number_array(values) -> Column:
+    """A constant array column, however long."""
+    return F.split(F.lit(",".join(map(repr, map(float, values)))), ",").cast("array<double>")
+
+
+def goals_coefficients(spark: SparkSession, model: GoalsModel, labels: list[str]) -> DataFrame:
+    rows = [("intercept", model.intercept), ("is_home", model.is_home)]
+    rows += [(f"team={n}", x) for n, x in zip(labels, model.team)]
+    rows += [(f"opponent={n}", x) for n, x in zip(labels, model.opponent)]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def save_goals_model(model: GeneralizedLinearRegressionModel, vocab: StringIndexerModel, path: str) -> None:
-    model.write().overwrite().save(os.path.join(path, "goals_model"))
+def save_goals_model(spark: SparkSession, model: GoalsModel, vocab: StringIndexerModel, path: str) -> None:
+    row = [(model.intercept, model.is_home, model.team, model.opponent)]
+    stored = spark.createDataFrame(row, "intercept double, is_home double, team array<double>, opponent array<double>")
+    stored.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "goals_model"))
     vocab.write().overwrite().save(os.path.join(path, "team_vocabulary"))
 
 
-def load_goals_model(path: str):
-    return (
-        GeneralizedLinearRegressionModel.load(os.path.join(path, "goals_model")),
-        StringIndexerModel.load(os.path.join(path, "team_vocabulary")),
-    )
+def load_goals_model(spark: SparkSession, path: str) -> tuple[GoalsModel, StringIndexerModel]:
+    row = spark.read.parquet(os.path.join(path, "goals_model")).first()
+    return GoalsModel(**row.asDict()), StringIndexerModel.load(os.path.join(path, "team_vocabulary"))
 
 
-def expected_goals(fixtures: DataFrame, model: GeneralizedLinearRegressionModel, vocab: StringIndexerModel) -> DataFrame:
+def expected_goals(fixtures: DataFrame, model: GoalsModel, vocab: StringIndexerModel) -> DataFrame:
     """Poisson rates of both sides of each fixture.  Team A has the home flag only
     when the ground is explicitly not neutral; unknown names add nothing."""
     labels = vocab.labelsArray[0]
-    v = len(labels)
-    coef = [float(x) for x in model.coefficients.toArray().tolist()]
-    attack = F.array(*[F.lit(x) for x in coef[:v]] + [F.lit(0.0)])
-    defence = F.array(*[F.lit(x) for x in coef[v:2 * v]] + [F.lit(0.0)])
+    attack, defence = number_array([*model.team, 0.0]), number_array([*model.opponent, 0.0])
     idx = StringIndexerModel.from_arrays_of_labels(
         [labels, labels], inputCols=["team_a", "team_b"], outputCols=["_ia", "_ib"], handleInvalid="keep"
     ).transform(fixtures)
     ia, ib = F.col("_ia").cast("int") + 1, F.col("_ib").cast("int") + 1
     home = F.when(F.col("neutral_ground") == F.lit(False), F.lit(1.0)).otherwise(F.lit(0.0))
-    b0, bh = float(model.intercept), coef[2 * v]
+    b0, bh = model.intercept, model.is_home
     return idx.select(
         "fixture_id", "team_a", "team_b",
         F.exp(F.lit(b0) + F.element_at(attack, ia) + F.element_at(defence, ib) + home * F.lit(bh)).alias("expected_goals_team_a"),

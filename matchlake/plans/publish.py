@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import schemas
 from ..sources.raw import RawTables, bind_schema
 from . import analytics as A
@@ -97,7 +98,7 @@ def write_core(df: DataFrame, root: str, name: str, editions_only: bool = False)
 
 def read_core(spark: SparkSession, root: str, name: str, like: DataFrame) -> DataFrame:
     """Read a stored core table with the schema and column order of ``like``."""
-    return bind_schema(spark.read.parquet(core_path(root, name)), like.schema)
+    return bind_schema(spark.read.schema(like.schema).parquet(core_path(root, name)), like.schema)
 
 
 def load_core(spark: SparkSession, root: str, templates: dict[str, DataFrame]) -> Core:
@@ -152,10 +153,9 @@ def refresh_editions(raw_all: RawTables, new_matches: DataFrame, root: str, max_
     """Refresh a built warehouse after ``new_matches`` rows were added to the raw
     matches (``raw_all`` already holds them).
 
-    Facts are rebuilt only for the editions the batch touches: the batch's editions
-    plus any edition holding an earlier row of a match id in the batch (a running
-    score spans all rows of a match).  Other edition partitions keep their stored
-    files.  Dimensions and analytics are rebuilt from all rows."""
+    Facts are replaced only for the editions the batch touches: the batch's editions
+    plus any edition holding an earlier row of a match id in the batch.  Other edition
+    partitions keep their stored files.  Dimensions and analytics are rebuilt from all rows."""
     spark = raw_all.matches.sparkSession
     batch_keys = staging.stg_matches(new_matches).select("match_id", F.col("edition_year").alias("world_cup_id"))
     all_keys = staging.stg_matches(raw_all.matches).select("match_id", F.col("edition_year").alias("world_cup_id"))
@@ -163,13 +163,12 @@ def refresh_editions(raw_all: RawTables, new_matches: DataFrame, root: str, max_
         all_keys.join(batch_keys.select("match_id").distinct(), "match_id", "left_semi")
         .select("world_cup_id").unionByName(batch_keys.select("world_cup_id")).distinct()
     )
-    rows = raw_all.matches.alias("m").join(
-        F.broadcast(touched).alias("t"), F.col("m.Year").eqNullSafe(F.col("t.world_cup_id")), "left_semi"
-    )
-    stg = staging.stg_matches(rows)
-    built_facts = build_facts(stg, max_items)
-    for name, df in built_facts.items():
-        write_core(df, root, name, editions_only=True)
+    touched = materialize(touched, "touched-editions")
+    # A running score spans all rows of a match, those in other editions included.
+    ids = all_keys.join(F.broadcast(touched), "world_cup_id", "left_semi").select("match_id").distinct()
+    stg = staging.stg_matches(raw_all.matches).join(ids, "match_id", "left_semi")
+    for name, df in build_facts(stg, max_items).items():
+        write_core(df.join(F.broadcast(touched), "world_cup_id", "left_semi").select(df.columns), root, name, editions_only=True)
     dims = build_dimensions(raw_all)
     for name, df in dims.items():
         write_core(df, root, name)
@@ -177,6 +176,8 @@ def refresh_editions(raw_all: RawTables, new_matches: DataFrame, root: str, max_
     return _row_counts(spark, _publish_views(spark, raw_all, core), core)
 
 
-def append_raw_matches(new_matches: DataFrame, raw_dir: str) -> None:
-    """Append a batch of raw match rows to the raw layer's matches table."""
-    bind_schema(new_matches, schemas.MATCHES).write.mode("append").parquet(os.path.join(raw_dir, "matches"))
+def write_raw_batch(matches: DataFrame, raw_dir: str, batch: str) -> None:
+    """Add a named batch of raw match rows to the raw layer; writing it again replaces it,
+    so an interrupted run can be repeated."""
+    path = os.path.join(raw_dir, "matches", f"batch={batch}")
+    bind_schema(matches, schemas.MATCHES).write.mode("overwrite").parquet(path)

@@ -24,6 +24,7 @@ from ..functions.numeric import round_ratio
 from ..plans import analytics as A
 from ..plans import facts
 from ..plans.staging import stg_matches
+from ..session import materialize
 from ..sources import schemas
 from ..sources.raw import bind_schema
 
@@ -66,28 +67,33 @@ def goal_batch_handler(store: str, table: str, max_items: int | None = 15):
             events.join(touched_ids, "match_id", "left_semi").select("world_cup_id")
             .unionByName(parsed.select("world_cup_id")).distinct()
         )
-        rebuild = events.alias("e").join(
-            F.broadcast(editions).alias("t"), F.col("e.world_cup_id").eqNullSafe(F.col("t.world_cup_id")), "left_semi"
-        )
-        goals = facts.with_running_score(rebuild).select(facts.GOAL_COLUMNS)
+        editions = F.broadcast(materialize(editions, "touched-editions"))
+        # A running score spans all rows of a match, those in other editions included.
+        ids = events.join(editions, "world_cup_id", "left_semi").select("match_id").distinct()
+        goals = facts.with_running_score(events.join(ids, "match_id", "left_semi")).select(facts.GOAL_COLUMNS)
+        goals = goals.join(editions, "world_cup_id", "left_semi").select(facts.GOAL_COLUMNS)
         (goals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("world_cup_id").parquet(table))
 
     return handle
 
 
+def _no_matches(spark: SparkSession) -> DataFrame:
+    return stg_matches(spark.createDataFrame([], schemas.MATCHES))
+
+
 def stream_goal_facts(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None,
                       max_items: int | None = 15, file_pattern: str | None = None) -> DataFrame:
     """Run the goal stream over everything available in ``source`` and return the
     published goal table (``work_dir`` holds the store, table and checkpoint)."""
     store, table, ckpt = (os.path.join(work_dir, d) for d in ("goal_events", "goals", "checkpoint"))
+    facts.fct_match_goals(_no_matches(spark)).write.mode("ignore").partitionBy("world_cup_id").parquet(table)
     _run(match_stream(spark, source, files_per_batch, file_pattern), goal_batch_handler(store, table, max_items), ckpt)
     return read_goal_table(spark, table)
 
 
 def read_goal_table(spark: SparkSession, table: str) -> DataFrame:
-    df = spark.read.parquet(table).withColumn("world_cup_id", F.col("world_cup_id").cast("bigint"))
-    return df.select(facts.GOAL_COLUMNS)
+    return spark.read.schema(facts.fct_match_goals(_no_matches(spark)).schema).parquet(table).select(facts.GOAL_COLUMNS)
 
 
 # ---------------------------------------------------------------- standings
@@ -170,5 +176,7 @@ def stream_team_standings(spark: SparkSession, source: str, work_dir: str, files
                           file_pattern: str | None = None) -> DataFrame:
     """Run the standings stream over everything available and return the table."""
     store, table, ckpt = (os.path.join(work_dir, d) for d in ("team_match_partials", "standings", "checkpoint"))
+    empty = standings_from_partials(team_match_partials(facts.fct_matches(_no_matches(spark))))
+    empty.withColumn("bucket", team_bucket(F.col("team_id"))).write.mode("ignore").partitionBy("bucket").parquet(table)
     _run(match_stream(spark, source, files_per_batch, file_pattern), standings_batch_handler(store, table), ckpt)
-    return spark.read.parquet(table).drop("bucket")
+    return spark.read.schema(empty.schema).parquet(table)

@@ -72,21 +72,39 @@ def test_classification_report_averages(result_models):
     assert rep["weighted avg"].support == sum(c.support for c in classes)
 
 
-def test_goals_model_solves_penalised_poisson(spark, wh):
+def goals_gradient(rows, labels, model):
+    """Gradient of the penalised mean loss over all rows, computed row by row."""
+    slot, v = {name: k for k, name in enumerate(labels)}, len(labels)
+    beta = np.array([*model.team, *model.opponent, model.is_home])
+    grad, free = beta.copy(), 0.0
+    for r in rows:
+        hot = [k for k in (slot.get(r.team_name), v + slot[r.opponent_name] if r.opponent_name in slot else None) if k is not None]
+        hot += [2 * v] * r.is_home
+        off = np.exp(model.intercept + beta[hot].sum()) - r.goals_for
+        grad[hot] += off / len(rows)
+        free += off / len(rows)
+    return max(np.abs(grad).max(), abs(free))
+
+
+def test_goals_model_minimises_the_loss_over_all_rows(spark, wh):
     rows = M.goals_rows(wh.fct_matches)
+    negative = rows.limit(1).withColumn("goals_for", F.lit(-1).cast("long"))
+    rows = rows.union(negative)
     vocab = M.team_vocabulary(rows)
-    v = len(vocab.labelsArray[0])
-    design = M.goals_design_matrix(rows, vocab)
-    model = M.fit_goals_model(design, v)
-    data = M.goals_features(design.where(F.col("goals_for") >= 0), v).select("features", "goals_for").collect()
-    x = np.array([r.features.toArray() for r in data])
-    y = np.array([r.goals_for for r in data], dtype=float)
-    beta = model.coefficients.toArray()
-    mu = np.exp(x @ beta + model.intercept)
-    n = len(y)
-    grad = x.T @ (mu - y) / n + beta
-    assert np.abs(grad).max() < 1e-4
-    assert abs((mu - y).sum() / n) < 1e-4
+    labels = vocab.labelsArray[0]
+    model = M.fit_goals_model(M.goals_design_matrix(rows, vocab), len(labels))
+    assert goals_gradient(rows.collect(), labels, model) < 1e-8
+
+
+def test_goals_model_takes_thousands_of_teams(spark):
+    rows = spark.range(6000).selectExpr(
+        "concat('T', id % 3000) as team_name", "concat('T', (id * 7 + 1) % 3000) as opponent_name",
+        "cast(id % 2 as int) as is_home", "id % 5 as goals_for",
+    )
+    vocab = M.team_vocabulary(rows)
+    labels = vocab.labelsArray[0]
+    model = M.fit_goals_model(M.goals_design_matrix(rows, vocab), len(labels))
+    assert len(labels) == 3000 and goals_gradient(rows.collect(), labels, model) < 1e-8
 
 
 def test_reloaded_models_predict_the_same(spark, wh, result_models, scratch_dir):
@@ -106,11 +124,7 @@ def test_unknown_fixture_team_gets_defaults(spark, wh):
     assert (f.diff_win_rate, f.diff_avg_goals_for, f.diff_experience, f.diff_is_host) == (0.0, 0.0, 0, 0)
 
 
-def test_spread_over_cores_keeps_rows_and_wide_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = M.spread_over_cores(narrow)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores + 3)
-    assert M.spread_over_cores(wide).rdd.getNumPartitions() == cores + 3
+def test_forest_rows_lie_alike_however_they_arrive(spark):
+    rows = spark.range(0, 1000, numPartitions=1).selectExpr("id", "id % 7 as x")
+    lie = lambda df: M.in_fixed_partitions(df).withColumn("part", F.spark_partition_id()).collect()
+    assert lie(rows) == lie(rows.repartition(5))
