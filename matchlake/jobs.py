@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from . import session
 from .plans import analytics as A
 from .plans import approx as X
+from .plans import facts
 from .plans import features as FE
 from .plans import models as M
 from .plans import publish as P
@@ -25,9 +26,12 @@ from .sources.raw import RawTables, load_raw, read_matches, read_table, table_pa
 from .sources.schemas import MATCHES
 from .streaming import jobs as S
 
+#: Items of an event list that the published facts hold; dropped_event_items counts the rest.
+MAX_ITEMS = 15
+
 
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
-    return Warehouse.from_dir(spark, base_dir)
+    return Warehouse.from_dir(spark, base_dir, max_items=MAX_ITEMS)
 
 
 def _work_dir(spark: SparkSession, purpose: str) -> str:
@@ -82,6 +86,15 @@ def event_items(spark, base_dir):
     return _wh(spark, base_dir).event_items
 
 
+def dropped_event_items(spark, base_dir):
+    return facts.dropped_event_items(_wh(spark, base_dir).stg_matches, MAX_ITEMS)
+
+
+def stadium_summary(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return A.stadium_summary(w.dim_stadiums, w.raw.matches, w.fct_matches)
+
+
 def fct_match_goals(spark, base_dir):
     return _stored(spark, base_dir, "fct_match_goals")
 
@@ -417,14 +430,22 @@ def check_percentages(spark, base_dir):
     return Q.check_percentages(_rel(spark, base_dir))
 
 
-def quality_report(spark, base_dir):
-    """Build the warehouse, then run the whole quality suite over the stored tables,
-    storing each rule's failing rows."""
+def quality_failures(spark, base_dir):
+    """Build the warehouse, run the whole quality suite over the stored tables, and store
+    every rule's failing rows as a table, which is returned."""
     root = _work_dir(spark, "warehouse")
     raw = load_raw(spark, base_dir)
-    P.build_warehouse(raw, root)
-    stored = P.load_core(spark, root, {**P.build_dimensions(raw), **P.build_facts(Warehouse(raw).stg_matches)})
-    return Q.quality_report(Q.Relations(stored), failures_dir=os.path.join(root, "quality_failures"))
+    P.build_warehouse(raw, root, MAX_ITEMS)
+    stored = P.load_core(spark, root, {**P.build_dimensions(raw), **P.build_facts(_wh(spark, base_dir).stg_matches)})
+    failures = Q.quality_failures(Q.Relations(stored))
+    path = os.path.join(root, "quality_failures")
+    failures.write.mode("overwrite").parquet(path)
+    return spark.read.schema(failures.schema).parquet(path)
+
+
+def quality_report(spark, base_dir):
+    """Failures per rule, counted from the stored failing rows."""
+    return Q.quality_report(spark, quality_failures(spark, base_dir))
 
 
 # ---------------------------------------------------------------- ingestion and publishing
@@ -443,7 +464,7 @@ def ingest_raw_files(spark, base_dir):
 
 
 def build_warehouse(spark, base_dir):
-    return P.build_warehouse(load_raw(spark, base_dir), _work_dir(spark, "warehouse"))
+    return P.build_warehouse(load_raw(spark, base_dir), _work_dir(spark, "warehouse"), MAX_ITEMS)
 
 
 def incremental_warehouse_refresh(spark, base_dir, batch_editions: int = 3):
@@ -461,9 +482,9 @@ def incremental_warehouse_refresh(spark, base_dir, batch_editions: int = 3):
     before = tagged.where(~is_batch).select(raw.matches.columns)
     batch = tagged.where(is_batch).select(raw.matches.columns)
     P.write_raw_batch(before, raw_dir, "first")
-    P.build_warehouse(_stored_raw(raw, raw_dir), root)
+    P.build_warehouse(_stored_raw(raw, raw_dir), root, MAX_ITEMS)
     P.write_raw_batch(batch, raw_dir, "latest")
-    return P.refresh_editions(_stored_raw(raw, raw_dir), batch, root)
+    return P.refresh_editions(_stored_raw(raw, raw_dir), batch, root, MAX_ITEMS)
 
 
 def _stored_raw(raw: RawTables, raw_dir: str) -> RawTables:
@@ -488,7 +509,7 @@ def _match_files(spark: SparkSession, base_dir: str) -> tuple[str, str]:
 
 def stream_goal_facts(spark, base_dir):
     folder, pattern = _match_files(spark, base_dir)
-    return S.stream_goal_facts(spark, folder, _work_dir(spark, "goal-stream"), file_pattern=pattern)
+    return S.stream_goal_facts(spark, folder, _work_dir(spark, "goal-stream"), max_items=MAX_ITEMS, file_pattern=pattern)
 
 
 def stream_team_standings(spark, base_dir):

@@ -16,19 +16,16 @@ COMMA = ", "
 PIPE = r"\|"
 
 
-def explode_lists(
-    df: DataFrame,
-    keys: list[str],
-    specs: Iterable[tuple[str, str, Column, str]],
-    max_items: int | None = 15,
-) -> DataFrame:
-    """Stack several delimited-list columns into one row per list item.
+Specs = Iterable[tuple[str, str, Column, str]]
+
+
+def split_lists(df: DataFrame, keys: list[str], specs: Specs) -> DataFrame:
+    """Stack several delimited-list columns into one row per list: ``keys`` + team_side,
+    list_name and the array ``items``.
 
     ``specs`` holds ``(team_side, list_name, text_column, separator_regex)``.  Each text
-    loses its leading/trailing brackets; null or empty text gives no rows; it is split
-    on the separator, cut to ``max_items`` items (``None`` keeps all) and each item is
-    trimmed (empty items stay).  Output: ``keys`` + team_side, list_name,
-    item_position (1-based), item_text."""
+    loses its leading/trailing brackets; null or empty text gives no row; empty items
+    stay."""
     lists = F.array(*[
         F.struct(
             F.lit(side).alias("team_side"),
@@ -38,14 +35,16 @@ def explode_lists(
         )
         for side, name, text, sep in specs
     ])
-    stacked = (
-        df.select(*keys, F.inline(lists))
-        .where(F.col("list_text").isNotNull() & (F.col("list_text") != ""))
-    )
-    items = F.split(F.col("list_text"), F.col("sep"), -1)
-    if max_items is not None:
-        items = F.slice(items, 1, max_items)
-    return stacked.select(
+    stacked = df.select(*keys, F.inline(lists)).where(F.col("list_text").isNotNull() & (F.col("list_text") != ""))
+    return stacked.select(*keys, "team_side", "list_name", F.split(F.col("list_text"), F.col("sep"), -1).alias("items"))
+
+
+def explode_lists(df: DataFrame, keys: list[str], specs: Specs, max_items: int | None = None) -> DataFrame:
+    """One row per item of the lists of :func:`split_lists`, cut to ``max_items`` items
+    (``None`` keeps all): ``keys`` + team_side, list_name, item_position (1-based) and the
+    trimmed item_text."""
+    items = F.col("items") if max_items is None else F.slice("items", 1, max_items)
+    return split_lists(df, keys, specs).select(
         *keys, "team_side", "list_name", F.posexplode(items).alias("pos", "raw_item")
     ).select(
         *keys,

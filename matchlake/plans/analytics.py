@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio, thousands_dots
-from ..functions.text import fold_name, is_blank
+from ..functions.text import fold_name, is_blank, md5_key, stadium_of
 from ..operators.reshape import two_sides
 from .dimensions import HISTORICAL_TEAMS
 
@@ -589,3 +589,44 @@ def duplicate_match_rows(raw_matches: DataFrame) -> DataFrame:
         .where(F.col("row_count") > 1)
         .withColumn("is_exact_copy", F.col("distinct_versions") == 1)
     )
+
+
+def stadium_summary(dim_stadiums: DataFrame, raw_matches: DataFrame, fct_matches: DataFrame) -> DataFrame:
+    """Matches, goals and attendance per stadium.
+
+    The match fact's stadium key covers the whole venue text and finds no stadium when that
+    names a city too, so the link goes through the name before the comma: the few distinct
+    venues give each key its stadium.  Repeated rows count again in the sums."""
+    venues = raw_matches.where(~is_blank(F.col("Venue"))).select(
+        md5_key(F.trim("Venue")).alias("venue_id"), md5_key(stadium_of(F.col("Venue"))).alias("stadium_id")
+    )
+    played = fct_matches.select(
+        F.col("stadium_id").alias("venue_id"),
+        "world_cup_id",
+        "match_id",
+        (F.col("home_team_score") + F.col("away_team_score")).alias("goals"),
+        "match_attendance",
+    )
+    # One row per stadium, edition and match first, so that no large set is gathered.
+    matches = played.join(venues.distinct(), "venue_id").groupBy("stadium_id", "world_cup_id", "match_id").agg(
+        F.sum("goals").alias("goals"), F.sum("match_attendance").alias("attendance")
+    )
+    totals = matches.groupBy("stadium_id").agg(
+        F.count_distinct("world_cup_id").alias("editions"),
+        F.count_distinct("match_id").alias("total_matches"),
+        F.sum("goals").alias("total_goals"),
+        F.sum("attendance").alias("total_attendance"),
+        F.min("world_cup_id").alias("first_edition"),
+        F.max("world_cup_id").alias("last_edition"),
+    )
+    return dim_stadiums.join(totals, "stadium_id", "left").select(
+        *dim_stadiums.columns,
+        F.coalesce("editions", F.lit(0)).alias("editions"),
+        F.coalesce("total_matches", F.lit(0)).alias("total_matches"),
+        "total_goals",
+        round_ratio(F.col("total_goals"), F.col("total_matches")).alias("avg_goals_per_match"),
+        "total_attendance",
+        round_ratio(F.col("total_attendance"), F.col("total_matches"), scale=0, precision=20).cast("long").alias("avg_attendance_per_match"),
+        "first_edition",
+        "last_edition",
+    )

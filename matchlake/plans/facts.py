@@ -22,7 +22,7 @@ from ..functions.text import (
     pipe_fields,
 )
 from ..operators.ordered import count_copies, expand_copies
-from ..operators.reshape import COMMA, PIPE, explode_lists
+from ..operators.reshape import COMMA, PIPE, explode_lists, split_lists
 
 # Staged list suffix -> separator regex.
 EVENT_LISTS = {
@@ -85,7 +85,7 @@ def _list_specs(lists):
             yield side, name, F.col(f"{prefix}_team_{name}"), EVENT_LISTS[name]
 
 
-def event_rows(stg: DataFrame, lists, max_items: int | None = 15) -> DataFrame:
+def event_rows(stg: DataFrame, lists, max_items: int | None = None) -> DataFrame:
     """Items of the chosen lists with match keys and the item side's team."""
     keys = ["match_id", "world_cup_id", "home_name", "away_name"]
     base = stg.select(
@@ -100,13 +100,30 @@ def event_rows(stg: DataFrame, lists, max_items: int | None = 15) -> DataFrame:
     return items.withColumn("team_name", team_name).withColumn("team_id", md5_key(F.col("team_name")))
 
 
-def event_items(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def event_items(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Every parsed event list of every match, one tagged, trimmed row per item."""
     return event_rows(stg, list(EVENT_LISTS), max_items).select(
         "match_id", "world_cup_id", "team_side", "list_name", "item_position", "item_text"
     )
 
 
+def dropped_event_items(stg: DataFrame, max_items: int) -> DataFrame:
+    """What a limit of ``max_items`` per list leaves out: per edition, side and list with a
+    longer one, the lists cut, their items past the limit, and the items of all lists."""
+    rows = stg.select(F.col("edition_year").alias("world_cup_id"), *[c for _, _, c, _ in _list_specs(EVENT_LISTS)])
+    size = F.size("items").cast("long")
+    return (
+        split_lists(rows, ["world_cup_id"], _list_specs(EVENT_LISTS))
+        .groupBy("world_cup_id", "team_side", "list_name")
+        .agg(
+            F.count_if(size > max_items).alias("lists_cut"),
+            F.sum(F.greatest(size - max_items, F.lit(0))).alias("items_dropped"),
+            F.sum(size).alias("items_total"),
+        )
+        .where("lists_cut > 0")
+    )
+
+
 def _typed(lists: dict, col: str = "list_name") -> Column:
     expr = None
     for name, value in lists.items():
@@ -121,7 +138,7 @@ def _card_minute(item: Column) -> Column:
     )
 
 
-def parsed_goals(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def parsed_goals(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Goal rows before the running score: type, minute, scorer and assist per item."""
     item = F.col("item_text")
     normal = F.col("goal_type") == "GOL_NORMAL"
@@ -202,19 +219,19 @@ def with_running_score(goals: DataFrame) -> DataFrame:
     )
 
 
-def fct_match_goals(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def fct_match_goals(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Goal fact: normal, penalty and own goals with minute, scorer, assist and running score."""
     return with_running_score(parsed_goals(stg, max_items)).select(GOAL_COLUMNS)
 
 
-def running_score_timeline(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def running_score_timeline(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Ordered goal timeline per match with the running score after each goal."""
     return with_running_score(parsed_goals(stg, max_items)).select(
         "match_id", "goal_seq", "minute_numeric", "goal_type", "credited_side", "home_goals", "away_goals"
     )
 
 
-def fct_match_cards(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def fct_match_cards(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Card fact: yellow, red and second-yellow cards with player and minute."""
     item = F.col("item_text")
     rows = event_rows(stg, list(CARD_TYPES), max_items).withColumn("card_type", _typed(CARD_TYPES))
@@ -240,7 +257,7 @@ def fct_match_cards(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
     )
 
 
-def fct_match_penalty_shootouts(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def fct_match_penalty_shootouts(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Shootout fact: one row per kick with order, taker, result and shootout score."""
     item = F.col("item_text")
     rows = event_rows(stg, list(SHOOTOUT_LISTS), max_items).withColumn("is_goal", _typed(SHOOTOUT_LISTS))
@@ -261,7 +278,7 @@ def fct_match_penalty_shootouts(stg: DataFrame, max_items: int | None = 15) -> D
     )
 
 
-def fct_match_substitutions(stg: DataFrame, max_items: int | None = 15) -> DataFrame:
+def fct_match_substitutions(stg: DataFrame, max_items: int | None = None) -> DataFrame:
     """Substitution fact: player in, player out and minute."""
     item = F.col("item_text")
     rows = event_rows(stg, ["substitutions"], max_items)

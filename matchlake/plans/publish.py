@@ -28,7 +28,7 @@ ANALYTICS = [
 ]
 
 
-def build_facts(stg: DataFrame, max_items: int | None = 15) -> dict[str, DataFrame]:
+def build_facts(stg: DataFrame, max_items: int | None = None) -> dict[str, DataFrame]:
     return {
         "fct_matches": facts.fct_matches(stg),
         "fct_match_goals": facts.fct_match_goals(stg, max_items),
@@ -134,7 +134,7 @@ def _row_counts(spark: SparkSession, views: dict[str, DataFrame], core: Core) ->
     return spark.createDataFrame(rows, "layer string, relation string, row_count bigint")
 
 
-def build_warehouse(raw: RawTables, root: str, max_items: int | None = 15) -> DataFrame:
+def build_warehouse(raw: RawTables, root: str, max_items: int | None = None) -> DataFrame:
     """Rebuild everything from the raw tables: staging views, stored dimensions and
     facts (each fully replaced), analytics views.  Returns row counts per relation.
 
@@ -149,7 +149,7 @@ def build_warehouse(raw: RawTables, root: str, max_items: int | None = 15) -> Da
     return _row_counts(spark, _publish_views(spark, raw, core), core)
 
 
-def refresh_editions(raw_all: RawTables, new_matches: DataFrame, root: str, max_items: int | None = 15) -> DataFrame:
+def refresh_editions(raw_all: RawTables, new_matches: DataFrame, root: str, max_items: int | None = None) -> DataFrame:
     """Refresh a built warehouse after ``new_matches`` rows were added to the raw
     matches (``raw_all`` already holds them).
 

@@ -6,7 +6,7 @@ not-null counts come from one aggregate."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import analytics as A
@@ -229,58 +229,71 @@ def check_percentages(rel: Relations) -> DataFrame:
     return _union(parts)
 
 
-def quality_report(rel: Relations, failures_dir: str | None = None) -> DataFrame:
-    """Failure count per rule over the whole suite.  With ``failures_dir``, the
-    failing rows of each check family are also written there as Parquet."""
-    nn = check_not_null(rel).select(
-        F.lit("not_null").alias("rule_type"), "relation", "column_name", F.col("null_rows").alias("failures")
+def _failing(df: DataFrame, rule: str, relation: str, column: str | None, value: str) -> DataFrame:
+    return df.select(
+        F.lit(rule).alias("rule_type"),
+        F.lit(relation).alias("relation"),
+        F.lit(column).cast("string").alias("column_name"),
+        F.col(df.columns[0]).cast("string").alias("row_key"),
+        F.col(value).cast("string").alias("failing_value"),
     )
-    uq_counts = check_unique_ids(rel).groupBy("relation", "column_name").agg(F.count(F.lit(1)).alias("n"))
-    uq_rules = rel.wh.spark.createDataFrame(list(UNIQUE.items()), "relation string, column_name string")
-    uq = uq_rules.join(uq_counts, ["relation", "column_name"], "left").select(
-        F.lit("unique").alias("rule_type"), "relation", "column_name", F.coalesce("n", F.lit(0)).alias("failures")
-    )
-    rel_counts = check_relationships(rel).groupBy("relation", "column_name").agg(F.sum("orphan_rows").alias("n"))
-    rel_rules = rel.wh.spark.createDataFrame(
-        sorted({(c, col) for c, col, _, _ in RELATIONSHIPS}), "relation string, column_name string"
-    )
-    rl = rel_rules.join(rel_counts, ["relation", "column_name"], "left").select(
-        F.lit("relationships").alias("rule_type"), "relation", "column_name", F.coalesce("n", F.lit(0)).alias("failures")
-    )
-    acc_counts = check_accepted_values(rel).groupBy("relation", "column_name").agg(F.sum("bad_rows").alias("n"))
-    acc_rules = rel.wh.spark.createDataFrame([(r, c) for r, c, _ in ACCEPTED], "relation string, column_name string")
-    acc = acc_rules.join(acc_counts, ["relation", "column_name"], "left").select(
-        F.lit("accepted_values").alias("rule_type"), "relation", "column_name", F.coalesce("n", F.lit(0)).alias("failures")
-    )
-    btw_counts = check_between(rel).groupBy("relation").agg(F.count(F.lit(1)).alias("n"))
-    btw_rules = rel.wh.spark.createDataFrame([(v,) for v in RATE_VIEWS], "relation string")
-    btw = btw_rules.join(btw_counts, "relation", "left").select(
-        F.lit("between").alias("rule_type"), "relation", F.lit("win_rate_pct").alias("column_name"),
-        F.coalesce("n", F.lit(0)).alias("failures"),
-    )
-    singular = []
-    for name, fn in [
-        ("check_record_consistency", check_record_consistency),
-        ("check_no_negative_goals", check_no_negative_goals),
-        ("check_percentages", check_percentages),
-    ]:
-        singular.append(fn(rel).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("singular").alias("rule_type"), F.lit(name).alias("relation"),
-            F.lit(None).cast("string").alias("column_name"), "failures",
+
+
+def quality_failures(rel: Relations) -> DataFrame:
+    """The failing rows of every rule: rule_type, relation, column_name, the row's first
+    column as row_key, and the failing value."""
+    parts = []
+    for name, cols in NOT_NULL.items():
+        null = [F.when(F.col(c).isNull(), F.lit(c)) for c in cols]
+        rows = rel[name].select(F.col(rel[name].columns[0]).alias("row_key"), F.explode(F.array_compact(F.array(*null))).alias("column_name"))
+        parts.append(rows.select(
+            F.lit("not_null").alias("rule_type"), F.lit(name).alias("relation"), "column_name",
+            F.col("row_key").cast("string").alias("row_key"), F.lit(None).cast("string").alias("failing_value"),
         ))
-    if failures_dir:
-        import os
-
-        for name, fn in [
-            ("not_null", lambda r: check_not_null(r).where(~F.col("passed"))),
-            ("unique", check_unique_ids), ("relationships", check_relationships),
-            ("accepted_values", check_accepted_values), ("between", check_between),
-            ("record_consistency", check_record_consistency), ("no_negative_goals", check_no_negative_goals),
-            ("percentages", check_percentages),
-        ]:
-            fn(rel).write.mode("overwrite").parquet(os.path.join(failures_dir, name))
-    out = _union([nn, uq, rl, acc, btw] + singular)
-    return out.withColumn("failures", F.col("failures").cast("bigint")).withColumn("passed", F.col("failures") == 0)
+    for name, col in UNIQUE.items():
+        repeated = rel[name].where(F.col(col).isNotNull()).groupBy(col).count().where("count > 1").select(col)
+        rows = rel[name].select(F.col(rel[name].columns[0]).alias("row_key"), F.col(col).alias("value"))
+        parts.append(_failing(rows.join(repeated, rows["value"] == repeated[col], "left_semi"), "unique", name, col, "value"))
+    for child, col, parent, pcol in RELATIONSHIPS:
+        rows = rel[child].where(F.col(col).isNotNull()).select(F.col(rel[child].columns[0]).alias("row_key"), F.col(col).alias("value"))
+        keys = rel[parent].select(F.col(pcol).alias("key")).distinct()
+        parts.append(_failing(rows.join(keys, F.col("value") == F.col("key"), "left_anti"), "relationships", child, col, "value"))
+    for name, col, allowed in ACCEPTED:
+        parts.append(_failing(rel[name].where(~F.col(col).isin(allowed)), "accepted_values", name, col, col))
+    for view, df in _rate_rows(rel):
+        parts.append(_failing(df.where(~F.col("win_rate_pct").between(0, 100)), "between", view, "win_rate_pct", "win_rate_pct"))
+    for check, value in SINGULAR.items():
+        rows = check(rel)
+        key = "team_id" if "team_id" in rows.columns else "entity_id"
+        parts.append(_failing(rows.select(key, value), "singular", check.__name__, None, value))
+    return _union(parts)
+
+
+SINGULAR = {
+    check_record_consistency: "discrepancy",
+    check_no_negative_goals: "negative_value",
+    check_percentages: "invalid_value",
+}
+
+
+def quality_report(spark: SparkSession, failures: DataFrame) -> DataFrame:
+    """Failure count per rule over the whole suite, from the stored rows of
+    :func:`quality_failures`.  Repeated keys count once each, other failures by row."""
+    rules = [("not_null", name, col) for name, cols in NOT_NULL.items() for col in cols]
+    rules += [("unique", *rule) for rule in UNIQUE.items()]
+    rules += [("relationships", *rule) for rule in sorted({(c, col) for c, col, _, _ in RELATIONSHIPS})]
+    rules += [("accepted_values", name, col) for name, col, _ in ACCEPTED]
+    rules += [("between", view, "win_rate_pct") for view in RATE_VIEWS]
+    rules += [("singular", check.__name__, None) for check in SINGULAR]
+    rules = spark.createDataFrame(rules, "rule_type string, relation string, column_name string")
+    keys = ["rule_type", "relation", F.coalesce("column_name", F.lit("")).alias("_column")]
+    by_value = failures.groupBy(*keys, "failing_value").agg(F.count("*").alias("n"))
+    counts = by_value.groupBy("rule_type", "relation", "_column").agg(
+        F.sum(F.when(F.col("rule_type") == "unique", 1).otherwise(F.col("n"))).alias("n")
+    )
+    joined = rules.withColumn("_column", keys[2]).join(F.broadcast(counts), ["rule_type", "relation", "_column"], "left")
+    failed = F.coalesce("n", F.lit(0))
+    return joined.select("rule_type", "relation", "column_name", failed.alias("failures"), (failed == 0).alias("passed"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from . import dimensions, facts, staging
 class Warehouse:
     """Staging, dimensions and facts over one set of raw tables."""
 
-    def __init__(self, raw: RawTables, max_items: int | None = 15):
+    def __init__(self, raw: RawTables, max_items: int | None = None):
         self.raw = raw
         self.max_items = max_items
 

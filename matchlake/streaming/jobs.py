@@ -53,7 +53,7 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 # ---------------------------------------------------------------- goals
 
 
-def goal_batch_handler(store: str, table: str, max_items: int | None = 15):
+def goal_batch_handler(store: str, table: str, max_items: int | None = None):
     """foreachBatch handler: store the batch's parsed goals, then rebuild the goal
     table's edition partitions that hold a match id seen in the batch."""
 
@@ -83,7 +83,7 @@ def _no_matches(spark: SparkSession) -> DataFrame:
 
 
 def stream_goal_facts(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None,
-                      max_items: int | None = 15, file_pattern: str | None = None) -> DataFrame:
+                      max_items: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Run the goal stream over everything available in ``source`` and return the
     published goal table (``work_dir`` holds the store, table and checkpoint)."""
     store, table, ckpt = (os.path.join(work_dir, d) for d in ("goal_events", "goals", "checkpoint"))

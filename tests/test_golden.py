@@ -8,6 +8,7 @@ from golden import MATCHES, raw_tables
 from matchlake.plans import analytics as A
 from matchlake.plans import features as FE
 from matchlake.plans import models as M
+from matchlake.plans import facts
 from matchlake.plans.warehouse import Warehouse
 
 
@@ -152,7 +153,7 @@ def test_parsing_edge_cases(spark):
         _one_match(Date="2001-07-06", home_substitute_in_long="['60&rsquor;|0:0|In:|A|Out:|B']",
                    away_substitute_in_long="['60&rsquor;|0:0|A|for Okafor Junior']"),
     ]
-    wh = Warehouse(raw_tables(spark, matches=matches))
+    wh = Warehouse(raw_tables(spark, matches=matches), max_items=15)
     goals = wh.fct_match_goals.collect()
     assert len([g for g in goals if g.goal_raw_text.endswith(tuple(f"|P{i}" for i in range(1, 17)))]) == 15
     assert not any(g.goal_raw_text.endswith("|P16") for g in goals)
@@ -174,3 +175,26 @@ def test_unplayed_match_is_a_draw_but_not_training_row(spark):
     assert (av.total_matches, av.total_draws) == (4, 1)
     pre = FE.pre_match_stats(FE.team_match_history(wh.fct_matches, wh.dim_world_cups))
     assert FE.training_dataset(wh.fct_matches, pre).count() == 4
+
+
+def test_items_past_the_limit_are_counted(spark):
+    lists = ["[" + ", ".join(f"'{i}&rsquor;|0:0|P{i}'" for i in range(n)) + "]" for n in (17, 20, 3)]
+    matches = [_one_match(Date=f"2001-08-0{k + 1}", home_goal_long=text) for k, text in enumerate(lists)]
+    found = facts.dropped_event_items(Warehouse(raw_tables(spark, matches=matches)).stg_matches, 15).collect()
+    assert [tuple(r) for r in found] == [(2001, "HOME", "goals_timeline", 2, 7, 40)]
+
+
+def test_stadiums_gather_all_their_venues(spark):
+    matches = [
+        _one_match(Venue="North Park, Alba", Attendance=10), _one_match(Date="2001-08-02", Venue=" North Park", Attendance=15),
+        _one_match(Date="2001-08-03", Year=2005, Venue="North Park , Other", Attendance=None), _one_match(Date="2001-08-04", Venue=" "),
+    ]
+    w = Warehouse(raw_tables(spark, matches=matches))
+    [r] = A.stadium_summary(w.dim_stadiums, w.raw.matches, w.fct_matches).collect()
+    assert (r.stadium_name, r.editions, r.total_matches, r.total_attendance, r.avg_attendance_per_match) == ("North Park", 2, 3, 25, 8)
+    assert (r.first_edition, r.last_edition) == (2001, 2005)
+
+
+def test_a_match_copied_many_times_does_not_stop_the_records(spark):
+    rows = A.team_overall_performance(Warehouse(raw_tables(spark, matches=[_one_match(home_score=2, away_score=0)] * 11)).fct_matches).collect()
+    assert sorted((r.total_matches, r.total_wins) for r in rows) == [(1, 0), (1, 11)]

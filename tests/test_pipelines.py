@@ -1,6 +1,7 @@
 """Streaming, incremental refresh and approximate counts agree with the batch jobs."""
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from matchlake.plans import approx as X
 from matchlake.plans import facts
 from matchlake.plans import publish as P
 from matchlake.plans.warehouse import Warehouse
-from matchlake.sources.raw import load_raw, read_matches
+from matchlake.plans.staging import stg_matches
+from matchlake.sources import schemas
+from matchlake.sources.raw import load_raw, read_matches, read_table
 from matchlake.streaming import jobs as S
+from golden import MATCHES, raw_tables
 from oracle_compare import normalised
 
 
@@ -64,17 +68,61 @@ def test_standings_stream_equals_batch_and_survives_restart(spark, sf, scratch_d
     _same(streamed.select(*expected.columns), expected)
 
 
-def test_incremental_refresh_equals_full_build(spark, sf, scratch_dir):
+def _spanning(spark):
+    """A match whose copy carries another year, and an untouched one."""
+    rows = MATCHES[:2] + [{**MATCHES[0], "Year": 2005}]
+    return raw_tables(spark, matches=rows).matches
+
+
+def test_refresh_equals_full_build_row_by_row(spark, scratch_dir):
+    matches, raw = _spanning(spark), raw_tables(spark)
+    batch = matches.where("Year = 2005")
+    stored = os.path.join(scratch_dir, "raw")
+    with_matches = lambda: replace(raw, matches=read_table(spark, os.path.join(stored, "matches"), schemas.MATCHES))
+    P.write_raw_batch(matches.where("Year < 2005"), stored, "first")
+    P.build_warehouse(with_matches(), os.path.join(scratch_dir, "a"))
+    for _ in range(2):  # a repeated run adds nothing twice
+        P.write_raw_batch(batch, stored, "second")
+        P.refresh_editions(with_matches(), batch, os.path.join(scratch_dir, "a"))
+    full = replace(raw, matches=matches)
+    P.build_warehouse(full, os.path.join(scratch_dir, "b"))
+    built = {**P.build_dimensions(full), **P.build_facts(Warehouse(full).stg_matches)}
+    for name, like in built.items():
+        _same(*(P.read_core(spark, os.path.join(scratch_dir, k), name, like) for k in "ab"))
+    assert P.read_core(spark, os.path.join(scratch_dir, "a"), "fct_match_penalty_shootouts", built["fct_match_penalty_shootouts"]).count() == 0
+
+
+def test_streamed_scores_span_editions(spark, scratch_dir):
+    matches, source = _spanning(spark), os.path.join(scratch_dir, "in")
+    for year in (2001, 2005):
+        matches.where(f"Year = {year}").coalesce(1).write.mode("append").parquet(source)
+        streamed = S.stream_goal_facts(spark, source, os.path.join(scratch_dir, "work"), files_per_batch=1)
+    _same(streamed, facts.fct_match_goals(stg_matches(matches)))
+
+
+def test_streams_of_nothing_give_empty_tables(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in")
+    _spanning(spark).where("false").write.parquet(source)
+    assert S.stream_goal_facts(spark, source, os.path.join(scratch_dir, "goals")).count() == 0
+    assert S.stream_team_standings(spark, source, os.path.join(scratch_dir, "standings")).count() == 0
+
+
+def test_streams_read_tables_of_many_files(spark, sf, scratch_dir):
+    read_matches(spark, sf).repartition(3).write.parquet(os.path.join(scratch_dir, "matches.parquet"))
+    _same(jobs.stream_goal_facts(spark, scratch_dir), jobs.fct_match_goals(spark, sf))
+
+
+def test_incremental_refresh_counts_equal_full_build(spark, sf, scratch_dir):
     incremental = jobs.incremental_warehouse_refresh(spark, sf)
-    full = P.build_warehouse(load_raw(spark, sf), os.path.join(scratch_dir, "full"))
+    full = P.build_warehouse(load_raw(spark, sf), os.path.join(scratch_dir, "full"), jobs.MAX_ITEMS)
     _same(incremental, full)
 
 
 def test_build_warehouse_counts_match_queries(spark, sf, scratch_dir):
-    counts = {r.relation: r.row_count for r in P.build_warehouse(load_raw(spark, sf), scratch_dir).collect()}
+    counts = {r.relation: r.row_count for r in P.build_warehouse(load_raw(spark, sf), scratch_dir, jobs.MAX_ITEMS).collect()}
     for name in ("fct_match_goals", "dim_teams", "team_overall_performance", "world_cup_summary"):
         assert counts[name] == getattr(jobs, name)(spark, sf).count()
-    again = {r.relation: r.row_count for r in P.build_warehouse(load_raw(spark, sf), scratch_dir).collect()}
+    again = {r.relation: r.row_count for r in P.build_warehouse(load_raw(spark, sf), scratch_dir, jobs.MAX_ITEMS).collect()}
     assert again == counts
 
 

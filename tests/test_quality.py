@@ -71,8 +71,13 @@ def test_planted_rate_above_hundred(faulty, spark):
     assert Q.check_percentages(planted).where(F.col("source").contains("overall")).count() == 1
 
 
-def test_report_counts_failures(faulty):
-    report = {(r.rule_type, r.relation, r.column_name): r for r in Q.quality_report(faulty).collect()}
+def test_report_counts_failures(faulty, spark):
+    failures = Q.quality_failures(faulty)
+    report = {(r.rule_type, r.relation, r.column_name): r for r in Q.quality_report(spark, failures).collect()}
+    doubled = failures.where("rule_type = 'unique' and relation = 'fct_matches'").collect()
+    assert len(doubled) == 2 and len({(r.row_key, r.failing_value) for r in doubled}) == 1
+    nulls = Q.check_not_null(faulty).where("not passed").collect()
+    assert nulls and all(report[("not_null", r.relation, r.column_name)].failures == r.null_rows for r in nulls)
     assert report[("unique", "fct_matches", "match_id")].failures == 1
     assert report[("accepted_values", "dim_teams", "continental_federation")].failures == 1
     assert report[("singular", "check_no_negative_goals", None)].failures >= 1
