@@ -179,4 +179,4 @@ def stream_team_standings(spark: SparkSession, source: str, work_dir: str, files
     empty = standings_from_partials(team_match_partials(facts.fct_matches(_no_matches(spark))))
     empty.withColumn("bucket", team_bucket(F.col("team_id"))).write.mode("ignore").partitionBy("bucket").parquet(table)
     _run(match_stream(spark, source, files_per_batch, file_pattern), standings_batch_handler(store, table), ckpt)
-    return spark.read.schema(empty.schema).parquet(table)
+    return spark.read.schema(empty.schema).parquet(table).select(empty.columns)

@@ -110,6 +110,7 @@ def test_streams_of_nothing_give_empty_tables(spark, scratch_dir):
 def test_streams_read_tables_of_many_files(spark, sf, scratch_dir):
     read_matches(spark, sf).repartition(3).write.parquet(os.path.join(scratch_dir, "matches.parquet"))
     _same(jobs.stream_goal_facts(spark, scratch_dir), jobs.fct_match_goals(spark, sf))
+    _same(jobs.stream_team_standings(spark, scratch_dir), jobs.team_overall_performance(spark, sf))
 
 
 def test_incremental_refresh_counts_equal_full_build(spark, sf, scratch_dir):
