@@ -260,7 +260,7 @@ def _training(w: Warehouse) -> DataFrame:
 
 
 def _split(w: Warehouse) -> DataFrame:
-    return FE.temporal_split(_training(w))
+    return FE.temporal_split(_training(w), fct_matches=w.fct_matches)
 
 
 def training_dataset(spark, base_dir):
@@ -268,7 +268,8 @@ def training_dataset(spark, base_dir):
 
 
 def temporal_split(spark, base_dir, n: int = 3):
-    return FE.temporal_split(_training(_wh(spark, base_dir)), n).select("match_id", "world_cup_id", "result", "split")
+    w = _wh(spark, base_dir)
+    return FE.temporal_split(_training(w), n, w.fct_matches).select("match_id", "world_cup_id", "result", "split")
 
 
 def standardize_features(spark, base_dir):

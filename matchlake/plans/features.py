@@ -168,10 +168,13 @@ def training_dataset(fct_matches: DataFrame, pre: DataFrame) -> DataFrame:
     )
 
 
-def temporal_split(training: DataFrame, n: int = 3) -> DataFrame:
-    """Rows of the ``n`` latest editions are the test split; the rest train."""
+def temporal_split(training: DataFrame, n: int = 3, fct_matches: DataFrame | None = None) -> DataFrame:
+    """Rows of the ``n`` latest editions are the test split; the rest train.  The scored
+    rows of ``fct_matches`` have the same editions as the training rows made from them,
+    and spare computing those twice."""
+    editions = training if fct_matches is None else scored(fct_matches)
     test_editions = (
-        training.select("world_cup_id").where(F.col("world_cup_id").isNotNull()).distinct()
+        editions.select("world_cup_id").where(F.col("world_cup_id").isNotNull()).distinct()
         .orderBy(F.desc("world_cup_id")).limit(n).withColumn("_test", F.lit(True))
     )
     return training.join(F.broadcast(test_editions), "world_cup_id", "left").withColumn(
@@ -198,40 +201,32 @@ def standardize_features(split: DataFrame) -> DataFrame:
     return row.select(F.inline(per))
 
 
-def majority_class(split: DataFrame) -> DataFrame:
-    """One row: the commonest train label (ties to the alphabetically first)."""
-    return (
-        split.where(F.col("split") == "train").groupBy("result").agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("result").alias("r"))).alias("m"))
-        .select(F.col("m.r").alias("majority_class"))
-    )
-
-
 def class_distribution(split: DataFrame) -> DataFrame:
+    """Rows and share of each result class per split, from one pass; the commonest train
+    class (ties to the alphabetically first) is marked."""
     counts = split.groupBy("split", "result").agg(F.count(F.lit(1)).alias("class_rows"))
-    totals = split.groupBy("split").agg(F.count(F.lit(1)).alias("_total"))
-    maj = majority_class(split)
-    return (
-        counts.join(totals, "split")
-        .crossJoin(maj)
-        .select(
-            "split", "result", "class_rows",
-            (F.col("class_rows") / F.col("_total")).alias("share"),
-            ((F.col("split") == "train") & (F.col("result") == F.col("majority_class"))).alias("is_majority"),
-        )
+    own = Window.partitionBy("split")
+    place = F.row_number().over(own.orderBy(F.desc("class_rows"), "result"))
+    return counts.select(
+        "split", "result", "class_rows",
+        (F.col("class_rows") / F.sum("class_rows").over(own)).alias("share"),
+        ((F.col("split") == "train") & (place == 1)).alias("is_majority"),
     )
 
 
 def majority_baseline(split: DataFrame) -> DataFrame:
-    maj = majority_class(split)
-    stats = split.crossJoin(maj).agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-        F.count_if((F.col("split") == "test") & (F.col("result") == F.col("majority_class"))).alias("_hits"),
+    """Accuracy on the test rows of always predicting the commonest train class."""
+    counts = class_distribution(split)
+    test = F.col("split") == "test"
+    totals = counts.agg(
+        F.max(F.when(F.col("is_majority"), F.col("result"))).alias("majority_class"),
+        F.coalesce(F.sum(F.when(~test, F.col("class_rows"))), F.lit(0)).alias("train_rows"),
+        F.coalesce(F.sum(F.when(test, F.col("class_rows"))), F.lit(0)).alias("test_rows"),
+        F.map_from_entries(F.collect_list(F.when(test, F.struct("result", "class_rows")))).alias("_tests"),
     )
-    return maj.crossJoin(stats).select(
-        "majority_class", "train_rows", "test_rows",
-        F.when(F.col("test_rows") > 0, F.col("_hits") / F.col("test_rows")).alias("test_accuracy"),
+    hits = F.coalesce(F.col("_tests")[F.col("majority_class")], F.lit(0))
+    return totals.select(
+        "majority_class", "train_rows", "test_rows", F.when(F.col("test_rows") > 0, hits / F.col("test_rows")).alias("test_accuracy")
     )
 
 
