@@ -52,7 +52,7 @@ def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """A quality score for every document, learnt from four fifths of the labels."""
     docs, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
-    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
     ranking = quality.train(docs, labels.where(~held_out(F.col("doc_id"))))
     accepted = (F.col("score") >= quality.THRESHOLD).cast("int")
     return quality.score(docs, ranking).select(

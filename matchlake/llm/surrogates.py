@@ -149,7 +149,7 @@ def _parts(entity: Column) -> Column:
     lead = _lead(kind, entity)
     value = F.substring(entity, F.length(lead) + 1, F.length(entity))
     stays = F.lit(None).cast("string")
-    part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
+    part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
     words = F.split(value, " ")
     full_name = F.array(part(stays, lead), part(kind, F.get(words, F.lit(0))), part(stays, F.lit(" ")), part(F.lit("surname"), F.get(words, F.lit(1))))
     surname = F.array(part(stays, lead), part(F.lit("surname"), value))

@@ -130,7 +130,7 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     found = {r["vec_id"]: r for r in vector_dedup.near_vectors(table).collect()}
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
     label = {i: k for i, _, k in rows}
-    linked = lambda a, b: a != b and label[a] == label[b] and float(unit[a] @ unit[b]) >= 0.93
+    linked = lambda a, b: a != b and label[a] == label[b] and float(unit[a] @ unit[b]) >= 0.93
     expected = groups_of(list(unit), linked)
     assert {i: found[i]["component_id"] for i in unit} == expected
     assert {i: found[i]["n_links"] for i in unit} == {a: sum(linked(a, b) for b in unit) for a in unit}
