@@ -126,5 +126,5 @@ def test_unknown_fixture_team_gets_defaults(spark, wh):
 
 def test_forest_rows_lie_alike_however_they_arrive(spark):
     rows = spark.range(0, 1000, numPartitions=1).selectExpr("id", "id % 7 as x")
-    lie = lambda df: M.in_fixed_partitions(df).withColumn("part", F.spark_partition_id()).collect()
+    lie = lambda df: M.in_fixed_partitions(df).withColumn("part", F.spark_partition_id()).collect()
     assert lie(rows) == lie(rows.repartition(5))

@@ -78,7 +78,7 @@ def test_refresh_equals_full_build_row_by_row(spark, scratch_dir):
     matches, raw = _spanning(spark), raw_tables(spark)
     batch = matches.where("Year = 2005")
     stored = os.path.join(scratch_dir, "raw")
-    with_matches = lambda: replace(raw, matches=read_table(spark, os.path.join(stored, "matches"), schemas.MATCHES))
+    with_matches = lambda: replace(raw, matches=read_table(spark, os.path.join(stored, "matches"), schemas.MATCHES))
     P.write_raw_batch(matches.where("Year < 2005"), stored, "first")
     P.build_warehouse(with_matches(), os.path.join(scratch_dir, "a"))
     for _ in range(2):  # a repeated run adds nothing twice
