@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from . import session
 from .plans import analytics as A
 from .plans import approx as X
+from .plans import backtest as B
 from .plans import facts
 from .plans import features as FE
 from .plans import models as M
+from .plans import players
 from .plans import publish as P
 from .plans import quality as Q
+from .plans import staging
 from .plans.facts import running_score_timeline as _timeline
 from .plans.warehouse import Warehouse
-from .sources import ingest
+from .sources import csv_files, ingest
 from .sources.raw import RawTables, load_raw, read_matches, read_table, table_path
-from .sources.schemas import MATCHES
+from .sources.schemas import MATCHES, RAW_SOURCES
 from .streaming import jobs as S
 
 #: Items of an event list that the published facts hold; dropped_event_items counts the rest.
@@ -219,6 +222,13 @@ def stadium_venues(spark, base_dir):
     return A.stadium_venues(w.stg_matches, w.dim_stadiums)
 
 
+def player_profiles(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return players.player_profiles(
+        w.goal_events, w.fct_match_cards, w.fct_match_penalty_shootouts, w.fct_match_substitutions
+    )
+
+
 def score_event_mismatches(spark, base_dir):
     w = _wh(spark, base_dir)
     return A.score_event_mismatches(w.fct_matches, w.goal_events)
@@ -297,6 +307,11 @@ def matchup_features(spark, base_dir):
     return FE.matchup_features(w.raw.fixtures, FE.latest_team_stats(w.fct_matches))
 
 
+def form_features(spark, base_dir, n: int = 5):
+    w = _wh(spark, base_dir)
+    return FE.form_features(w.fct_matches, _history(w), n)
+
+
 # ---------------------------------------------------------------- models
 
 
@@ -387,9 +402,30 @@ def predict_matchups(spark, base_dir):
     M.save_goals_model(spark, g_model, vocab, store)
     classifier, scaling = M.load_result_model(spark, store)
     g_model, vocab = M.load_goals_model(spark, store)
-    features = FE.matchup_features(w.raw.fixtures, FE.latest_team_stats(w.fct_matches))
-    rates = M.expected_goals(w.raw.fixtures, g_model, vocab)
-    return M.predict_matchups(w.raw.fixtures, features, classifier, scaling, rates)
+    stats = FE.latest_team_stats(w.fct_matches)
+    return M.predict_matchups(M.score_fixtures(w.raw.fixtures, stats, classifier, scaling, g_model, vocab))
+
+
+def fixture_prediction_accuracy(spark, base_dir):
+    """Predict the latest scored edition from all earlier ones."""
+    w = _wh(spark, base_dir)
+    latest = B.latest_editions(w.fct_matches, 1)
+    edition = latest[0] if latest else None
+    past = Warehouse(
+        RawTables(w.raw.tournaments, w.raw.rankings, w.raw.matches.where(F.col("Year") < F.lit(edition).cast("long"))), MAX_ITEMS
+    )
+    played = w.fct_matches.where(F.col("world_cup_id") == F.lit(edition).cast("long"))
+    return B.prediction_accuracy(played, FE.latest_team_stats(past.fct_matches), _training(past), past.fct_matches)
+
+
+def rolling_edition_backtest(spark, base_dir, n: int = 3):
+    w = _wh(spark, base_dir)
+    return B.rolling_edition_backtest(_training(w), w.fct_matches, n)
+
+
+def compare_feature_sets(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return B.compare_feature_sets(_training(w), FE.form_features(w.fct_matches, _history(w)), w.fct_matches)
 
 
 # ---------------------------------------------------------------- quality
@@ -431,19 +467,24 @@ def check_percentages(spark, base_dir):
     return Q.check_percentages(_rel(spark, base_dir))
 
 
-def quality_failures(spark, base_dir):
-    """Build the warehouse, run the whole quality suite over the stored tables, and store
-    every rule's failing rows as a table, which is returned."""
-    root = _work_dir(spark, "warehouse")
-    raw = load_raw(spark, base_dir)
-    P.build_warehouse(raw, root, MAX_ITEMS)
-    stored = P.load_core(spark, root, {**P.build_dimensions(raw), **P.build_facts(_wh(spark, base_dir).stg_matches)})
+def _failing_rows(raw, root: str) -> DataFrame:
+    """Run the quality suite over the warehouse stored under ``root``, store every rule's
+    failing rows there as a table, and return it."""
+    spark, stg = raw.matches.sparkSession, staging.stg_matches(raw.matches)
+    stored = P.load_core(spark, root, {**P.build_dimensions(raw), **P.build_facts(stg)})
     failures = Q.quality_failures(Q.Relations(stored))
     path = os.path.join(root, "quality_failures")
     failures.write.mode("overwrite").parquet(path)
     return spark.read.schema(failures.schema).parquet(path)
 
 
+def quality_failures(spark, base_dir):
+    """Build the warehouse and keep the failing rows of the whole quality suite."""
+    root, raw = _work_dir(spark, "warehouse"), load_raw(spark, base_dir)
+    P.build_warehouse(raw, root, MAX_ITEMS)
+    return _failing_rows(raw, root)
+
+
 def quality_report(spark, base_dir):
     """Failures per rule, counted from the stored failing rows."""
     return Q.quality_report(spark, quality_failures(spark, base_dir))
@@ -464,6 +505,34 @@ def ingest_raw_files(spark, base_dir):
     return ingest.ingest_raw_files(spark, _sources(base_dir), os.path.join(_work_dir(spark, "raw"), "raw"))
 
 
+def _csv_files(spark, base_dir) -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, "csv_files"))
+
+
+def csv_ingest_round_trip(spark, base_dir):
+    return csv_files.ingest_csv_files(_csv_files(spark, base_dir), os.path.join(_work_dir(spark, "raw"), "raw"))
+
+
+def refresh_from_csv(spark, base_dir):
+    """Load the CSV files, build the warehouse from them and check it: one row per raw
+    table, relation and rule.  A failing rule doesn't stop the run; a raw table that can't
+    be loaded leaves nothing to build, and only the load is reported."""
+    root = _work_dir(spark, "refresh")
+    raw_dir = os.path.join(root, "raw")
+    report = csv_files.ingest_csv_files(_csv_files(spark, base_dir), raw_dir)
+    load = report.groupBy("table_name").agg(F.max("row_count").alias("row_count"), F.max("loaded").alias("passed"))
+    load = session.materialize(load.select(F.lit("load").alias("stage"), F.col("table_name").alias("item"), "row_count", "passed"), "load-report")
+    if load.where("passed").count() < len(RAW_SOURCES):
+        return load
+    raw = RawTables(*[read_table(spark, os.path.join(raw_dir, table), schema) for table, schema in RAW_SOURCES.values()])
+    built = P.build_warehouse(raw, root, MAX_ITEMS)
+    checked = Q.quality_report(spark, _failing_rows(raw, root))
+    rule = F.concat_ws(" ", "rule_type", "relation", "column_name")
+    return load.union(built.select(F.lit("build"), "relation", "row_count", F.lit(True))).union(
+        checked.select(F.lit("check"), rule, "failures", "passed")
+    )
+
+
 def build_warehouse(spark, base_dir):
     return P.build_warehouse(load_raw(spark, base_dir), _work_dir(spark, "warehouse"), MAX_ITEMS)
 

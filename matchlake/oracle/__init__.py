@@ -572,7 +572,7 @@ pre AS (
     sum(goals_against) OVER w AS ga_before
   FROM team_match_history
   WINDOW w AS (PARTITION BY team_id ORDER BY match_date NULLS LAST, match_id, goals_for, goals_against,
-                 world_cup_id NULLS FIRST, is_home, opponent_id NULLS FIRST, host_country NULLS FIRST
+                 world_cup_id NULLS FIRST, is_home, opponent_name NULLS FIRST, host_country NULLS LAST
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 pre_match_stats AS (

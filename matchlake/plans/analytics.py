@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio, thousands_dots
-from ..functions.text import fold_name, is_blank, md5_key, stadium_of
+from ..functions.text import fold_name, is_blank, match_key, md5_key, stadium_of
 from ..operators.reshape import two_sides
 from .dimensions import HISTORICAL_TEAMS
 
@@ -577,12 +577,11 @@ def stoppage_time_goals(goals: DataFrame) -> DataFrame:
 def duplicate_match_rows(raw_matches: DataFrame) -> DataFrame:
     """Match keys carried by several raw rows, telling exact copies from revisions.
 
-    Rows are first counted per (key, full row), a partial aggregate that collapses
-    copies map-side, then the versions are counted per key."""
-    from ..functions.text import match_key
-
-    keyed = raw_matches.withColumn("match_id", match_key(F.col("Date"), F.col("home_team"), F.col("away_team")))
-    versions = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n"))
+    A digest stands for the row, so that no event text is shuffled; its JSON form leaves
+    out nulls by name and so tells them from empty text."""
+    version = F.sha2(F.to_json(F.struct(*raw_matches.columns)), 256).alias("version")
+    keyed = raw_matches.select(match_key(F.col("Date"), F.col("home_team"), F.col("away_team")).alias("match_id"), version)
+    versions = keyed.groupBy("match_id", "version").agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("match_id")
         .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))

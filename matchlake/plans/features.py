@@ -59,8 +59,12 @@ def team_match_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
 
 _SUM_KEYS = ["_n", "_w", "_gf", "_ga"]
 
-# Final ordering keys for rows tied on date, match id and goals (nulls first).
-TIEBREAK = ["world_cup_id", "is_home", "opponent_id", "host_country"]
+
+
+def in_day_order() -> list[Column]:
+    """The order of a team's rows within a day; rows that tie are identical."""
+    names = ["match_id", "goals_for", "goals_against", "world_cup_id", "is_home", "opponent_name"]
+    return [*map(F.asc, names), F.asc_nulls_last("host_country")]
 
 
 def _sums() -> dict[str, Column]:
@@ -88,13 +92,11 @@ def _day_priors(history: DataFrame) -> DataFrame:
 
 
 def pre_match_stats(history: DataFrame) -> DataFrame:
-    """Each history row with the team's record over all its earlier rows, ordered by
-    date (nulls last), match id, goals for and goals against; cold-start defaults.
-    Rows tied on all of these are ordered by edition, side, opponent and host so
-    that repeated runs give the same values."""
+    """Each history row with the team's record over all its earlier rows, ordered by date
+    (nulls last) and :func:`in_day_order`; cold-start defaults."""
     in_day = (
         Window.partitionBy("team_id", "match_date")
-        .orderBy("match_id", "goals_for", "goals_against", *TIEBREAK)
+        .orderBy(*in_day_order())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     rows = history.select("*", *[F.coalesce(F.sum(v).over(in_day), F.lit(0)).alias(f"{k}_in") for k, v in _sums().items()])
@@ -266,7 +268,12 @@ def latest_team_stats(fct_matches: DataFrame) -> DataFrame:
 
 
 def matchup_features(fixtures: DataFrame, stats: DataFrame) -> DataFrame:
-    """The five result features per fixture, team_a minus team_b, with cold-start
+    """The five result features per fixture."""
+    return with_matchup_features(fixtures, stats).select("fixture_id", "team_a", "team_b", *FEATURES)
+
+
+def with_matchup_features(fixtures: DataFrame, stats: DataFrame) -> DataFrame:
+    """``fixtures`` with the five result features, team_a minus team_b, with cold-start
     values for unknown names; the host feature is always 0."""
     def looked_up(col: str, p: str) -> DataFrame:
         return stats.select(
@@ -283,7 +290,7 @@ def matchup_features(fixtures: DataFrame, stats: DataFrame) -> DataFrame:
         return F.coalesce(F.col(f"{p}_{k}"), F.lit(default))
 
     return df.select(
-        "fixture_id", "team_a", "team_b",
+        *fixtures.columns,
         (v("a", "wr", DEFAULT_WIN_RATE) - v("b", "wr", DEFAULT_WIN_RATE)).cast("double").alias("diff_win_rate"),
         (v("a", "gf", DEFAULT_GOALS) - v("b", "gf", DEFAULT_GOALS)).cast("double").alias("diff_avg_goals_for"),
         (v("a", "ga", DEFAULT_GOALS) - v("b", "ga", DEFAULT_GOALS)).cast("double").alias("diff_avg_goals_against"),
@@ -310,3 +317,74 @@ def host_advantage(history: DataFrame) -> DataFrame:
         round_ratio(F.col("wins"), F.col("team_matches"), precision=5, factor=100).alias("win_rate_pct"),
         round_ratio(F.col("_points"), F.col("team_matches")).alias("points_per_match"),
     )
+
+
+def _recent_form(history: DataFrame, n: int) -> DataFrame:
+    """Per team and day: means over the team's last ``n`` rows of earlier days.
+
+    Every day with matches has at least one row, so the last ``n`` rows lie within the
+    ``n`` days before, and of each day the last ``n`` rows are enough."""
+    latest_first = [F.desc(c) for c in ("match_id", "goals_for", "goals_against", "world_cup_id", "is_home", "opponent_name")]
+    in_day = Window.partitionBy("team_name", "match_date").orderBy(*latest_first, F.desc_nulls_first("host_country"))
+    last = history.withColumn("_place", F.row_number().over(in_day)).where(F.col("_place") <= n)
+    row = F.struct((-F.col("_place")).alias("at"), "is_win", "goals_for", "goals_against")
+    days = last.groupBy("team_name", "match_date").agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    before = Window.partitionBy("team_name").orderBy("match_date").rowsBetween(-n, -1)
+    earlier = days.select("team_name", "match_date", F.flatten(F.collect_list("_rows").over(before)).alias("_rows"))
+    recent = F.slice("_rows", F.greatest(F.size("_rows") - n + 1, F.lit(1)), F.lit(n))
+    mean = lambda value: F.aggregate(value, F.lit(0).cast("long"), lambda a, x: a + x) / F.size(value)
+    return earlier.where(F.size("_rows") > 0).select("team_name", "match_date", recent.alias("_rows")).select(
+        "team_name",
+        "match_date",
+        mean(F.col("_rows.is_win")).alias("win_rate"),
+        mean(F.col("_rows.goals_for")).alias("goals_for"),
+        mean(F.col("_rows.goals_against")).alias("goals_against"),
+    )
+
+
+def _earlier_meetings(history: DataFrame) -> DataFrame:
+    """Per team, opponent and day: their meetings on earlier days, and wins less losses."""
+    won = F.signum(F.col("goals_for") - F.col("goals_against")).cast("long")
+    days = history.groupBy("team_name", "opponent_name", "match_date").agg(F.count("*").alias("_n"), F.sum(won).alias("_won"))
+    before = Window.partitionBy("team_name", "opponent_name").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(
+        "team_name", "opponent_name", "match_date", F.sum("_n").over(before).alias("meetings"), F.sum("_won").over(before).alias("won")
+    )
+
+
+FORM_FEATURES = ["diff_recent_win_rate", "diff_recent_goals_for", "diff_recent_goals_against", "h2h_matches_before", "h2h_balance"]
+
+
+def form_features(fct_matches: DataFrame, history: DataFrame, n: int = 5) -> DataFrame:
+    """Per scored match row: home minus away means over each team's last ``n`` matches, and
+    the earlier meetings of the two from the home team's side.
+
+    Only matches of strictly earlier days count, so those of the same day tell nothing; a
+    match without a date has no earlier ones.  Without any, the cold-start values serve."""
+    dated = history.where(F.col("match_date").isNotNull())
+    form, meetings = _recent_form(dated, n), _earlier_meetings(dated)
+
+    def of(side: str) -> DataFrame:
+        values = [F.col(c).alias(f"_{side}_{c}") for c in ("win_rate", "goals_for", "goals_against")]
+        return form.select(F.col("team_name").alias(f"{side}_team_name"), "match_date", *values)
+
+    met = meetings.select(F.col("team_name").alias("home_team_name"), F.col("opponent_name").alias("away_team_name"), "match_date", "meetings", "won")
+    keys = ["match_id", "world_cup_id", "match_date", "home_team_name", "away_team_name"]
+    joined = (
+        scored(fct_matches).select(*keys)
+        .join(of("home"), ["home_team_name", "match_date"], "left")
+        .join(of("away"), ["away_team_name", "match_date"], "left")
+        .join(met, ["home_team_name", "away_team_name", "match_date"], "left")
+    )
+
+    def difference(name: str, default: float) -> Column:
+        return F.coalesce(f"_home_{name}", F.lit(default)) - F.coalesce(f"_away_{name}", F.lit(default))
+
+    return joined.select(
+        *keys,
+        difference("win_rate", DEFAULT_WIN_RATE).alias("diff_recent_win_rate"),
+        difference("goals_for", DEFAULT_GOALS).alias("diff_recent_goals_for"),
+        difference("goals_against", DEFAULT_GOALS).alias("diff_recent_goals_against"),
+        F.coalesce("meetings", F.lit(0)).cast("long").alias("h2h_matches_before"),
+        F.coalesce(F.col("won") / F.col("meetings"), F.lit(0.0)).alias("h2h_balance"),
+    )

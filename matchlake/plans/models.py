@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .features import FEATURES, LABELS, balanced_class_weights, majority_baseline
+from .features import FEATURES, LABELS, balanced_class_weights, majority_baseline, with_matchup_features
 from .analytics import team_sides
 
 LOG_LOSS_EPS = 1e-15
@@ -43,23 +43,23 @@ def in_fixed_partitions(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scaling
 
 
-def scaling_row(split: DataFrame) -> DataFrame:
+def scaling_row(split: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row with ``<feature>__mean`` and ``<feature>__scale`` fitted on train rows."""
     train = split.where(F.col("split") == "train")
     aggs = []
-    for f in FEATURES:
+    for f in features:
         aggs.append(F.avg(F.col(f).cast("double")).alias(f"{f}__mean"))
         sd = F.stddev_pop(F.col(f).cast("double"))
         aggs.append(F.when(sd == 0, F.lit(1.0)).otherwise(sd).alias(f"{f}__scale"))
     return train.agg(*aggs)
 
 
-def apply_scaling(df: DataFrame, scaling: DataFrame) -> DataFrame:
+def apply_scaling(df: DataFrame, scaling: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Add the assembled ``features`` vector of z-scores, using a one-row scaling frame."""
     joined = df.crossJoin(F.broadcast(scaling))
-    scaled = [((F.col(f).cast("double") - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).alias(f"z_{f}") for f in FEATURES]
+    scaled = [((F.col(f).cast("double") - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).alias(f"z_{f}") for f in features]
     out = joined.select(*df.columns, *scaled)
-    return VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features").transform(out)
+    return VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="features").transform(out)
 
 
 def label_index(c: Column) -> Column:
@@ -67,16 +67,16 @@ def label_index(c: Column) -> Column:
     return F.when(c == LABELS[0], 0.0).when(c == LABELS[1], 1.0).when(c == LABELS[2], 2.0)
 
 
-def training_frame(split: DataFrame, scaling: DataFrame) -> DataFrame:
+def training_frame(split: DataFrame, scaling: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Scaled train rows with label index and balanced class weight."""
     weights = balanced_class_weights(split).select("result", "weight")
     train = split.where(F.col("split") == "train").join(F.broadcast(weights), "result")
-    return apply_scaling(train, scaling).withColumn("label", label_index(F.col("result")))
+    return apply_scaling(train, scaling, features).withColumn("label", label_index(F.col("result")))
 
 
-def test_frame(split: DataFrame, scaling: DataFrame) -> DataFrame:
+def test_frame(split: DataFrame, scaling: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     test = split.where(F.col("split") == "test")
-    return apply_scaling(test, scaling).withColumn("label", label_index(F.col("result")))
+    return apply_scaling(test, scaling, features).withColumn("label", label_index(F.col("result")))
 
 
 # ---------------------------------------------------------------- classifiers
@@ -200,12 +200,12 @@ def model_importances(model) -> list[float]:
 class ResultModels:
     """Fits both classifiers on one split and keeps the one with the lower test log loss."""
 
-    def __init__(self, split: DataFrame):
+    def __init__(self, split: DataFrame, features: list[str] = FEATURES):
         self.split = split
         self.spark = split.sparkSession
-        self.scaling = scaling_row(split)
-        self.train = training_frame(split, self.scaling)
-        self.test = test_frame(split, self.scaling)
+        self.scaling = scaling_row(split, features)
+        self.train = training_frame(split, self.scaling, features)
+        self.test = test_frame(split, self.scaling, features)
         self._logistic = None
         self._forest = None
         self._metrics = None
@@ -428,7 +428,13 @@ def load_goals_model(spark: SparkSession, path: str) -> tuple[GoalsModel, String
 
 
 def expected_goals(fixtures: DataFrame, model: GoalsModel, vocab: StringIndexerModel) -> DataFrame:
-    """Poisson rates of both sides of each fixture.  Team A has the home flag only
+    """Poisson rates of both sides of each fixture."""
+    rated = with_expected_goals(fixtures, model, vocab)
+    return rated.select("fixture_id", "team_a", "team_b", "expected_goals_team_a", "expected_goals_team_b")
+
+
+def with_expected_goals(fixtures: DataFrame, model: GoalsModel, vocab: StringIndexerModel) -> DataFrame:
+    """``fixtures`` with the Poisson rates of both sides.  Team A has the home flag only
     when the ground is explicitly not neutral; unknown names add nothing."""
     labels = vocab.labelsArray[0]
     attack, defence = number_array([*model.team, 0.0]), number_array([*model.opponent, 0.0])
@@ -439,7 +445,7 @@ def expected_goals(fixtures: DataFrame, model: GoalsModel, vocab: StringIndexerM
     home = F.when(F.col("neutral_ground") == F.lit(False), F.lit(1.0)).otherwise(F.lit(0.0))
     b0, bh = model.intercept, model.is_home
     return idx.select(
-        "fixture_id", "team_a", "team_b",
+        *fixtures.columns,
         F.exp(F.lit(b0) + F.element_at(attack, ia) + F.element_at(defence, ib) + home * F.lit(bh)).alias("expected_goals_team_a"),
         F.exp(F.lit(b0) + F.element_at(attack, ib) + F.element_at(defence, ia)).alias("expected_goals_team_b"),
     )
@@ -481,15 +487,21 @@ def most_likely_score(rates: DataFrame) -> DataFrame:
     )
 
 
-def predict_matchups(fixtures: DataFrame, features: DataFrame, classifier, scaling: DataFrame, rates: DataFrame) -> DataFrame:
-    """Win, draw and loss chances of team A (the model's home side), expected goals
-    and the likeliest score for every fixture."""
-    scaled = apply_scaling(features, scaling)
-    probs = class_probabilities(classifier, scaled).select("fixture_id", "probs")
+def score_fixtures(
+    fixtures: DataFrame, stats: DataFrame, classifier, scaling: DataFrame, goals_model: GoalsModel, vocab: StringIndexerModel
+) -> DataFrame:
+    """``fixtures`` with ``probs`` (AWAY_WIN, DRAW, HOME_WIN, where team A is at home) and the
+    expected goals of both sides.  Only the statistics of the teams are joined."""
+    rated = with_expected_goals(with_matchup_features(fixtures, stats), goals_model, vocab)
+    scored = class_probabilities(classifier, apply_scaling(rated, scaling))
+    return scored.select(*fixtures.columns, "probs", "expected_goals_team_a", "expected_goals_team_b")
+
+
+def predict_matchups(scored: DataFrame) -> DataFrame:
+    """Win, draw and loss chances of team A, expected goals and the likeliest score of
+    every fixture, rounded for display, from :func:`score_fixtures`."""
     best = likeliest_cell(F.col("expected_goals_team_a"), F.col("expected_goals_team_b"))
-    r = rates.select("fixture_id", "expected_goals_team_a", "expected_goals_team_b", best.alias("_b"))
-    df = fixtures.select("fixture_id", "team_a", "team_b").join(probs, "fixture_id", "left").join(r, "fixture_id", "left")
-    return df.select(
+    return scored.withColumn("_b", best).select(
         "fixture_id", "team_a", "team_b",
         F.round(F.element_at("probs", 3), 3).alias("prob_team_a_win"),
         F.round(F.element_at("probs", 2), 3).alias("prob_draw"),
