@@ -588,6 +588,37 @@ TEAM_MATCH_HISTORY_SQL = f"WITH {HISTORY_CTE} SELECT * FROM team_match_history"
 
 PRE_MATCH_STATS_SQL = f"WITH {HISTORY_CTE} SELECT * FROM pre_match_stats"
 
+FORM_FEATURES_SQL = f"""WITH {HISTORY_CTE},
+numbered AS (SELECT *, row_number() OVER () AS row_id FROM scored),
+sides AS (
+  SELECT row_id, match_date, TRUE AS at_home, home_team_name AS team_name FROM numbered
+  UNION ALL SELECT row_id, match_date, FALSE, away_team_name FROM numbered
+),
+placed AS (
+  SELECT s.row_id, s.at_home, h.is_win, h.goals_for, h.goals_against, row_number() OVER (
+      PARTITION BY s.row_id, s.at_home
+      ORDER BY h.match_date DESC, h.match_id DESC, h.goals_for DESC, h.goals_against DESC, h.world_cup_id DESC,
+        h.is_home DESC, h.opponent_name DESC, h.host_country DESC NULLS FIRST) AS place
+  FROM sides s JOIN team_match_history h ON h.team_name = s.team_name AND h.match_date < s.match_date
+),
+form AS (
+  SELECT row_id, at_home, avg(is_win) AS wins, avg(goals_for) AS gf, avg(goals_against) AS ga
+  FROM placed WHERE place <= 5 GROUP BY row_id, at_home
+),
+met AS (
+  SELECT n.row_id, count(*) AS meetings, avg(sign(h.goals_for - h.goals_against)) AS balance
+  FROM numbered n JOIN team_match_history h
+    ON h.team_name = n.home_team_name AND h.opponent_name = n.away_team_name AND h.match_date < n.match_date
+  GROUP BY n.row_id
+)
+SELECT match_id, world_cup_id, match_date, home_team_name, away_team_name,
+  coalesce(h.wins, 0.33) - coalesce(a.wins, 0.33) AS diff_recent_win_rate,
+  coalesce(h.gf, 1.2) - coalesce(a.gf, 1.2) AS diff_recent_goals_for,
+  coalesce(h.ga, 1.2) - coalesce(a.ga, 1.2) AS diff_recent_goals_against,
+  coalesce(meetings, 0) AS h2h_matches_before, coalesce(balance, 0) AS h2h_balance
+FROM numbered n LEFT JOIN form h ON h.row_id = n.row_id AND h.at_home
+LEFT JOIN form a ON a.row_id = n.row_id AND NOT a.at_home LEFT JOIN met m ON m.row_id = n.row_id"""
+
 STRICT_PRE_MATCH_STATS_SQL = f"""WITH {HISTORY_CTE},
 strict AS (
   SELECT h.match_id, h.team_id, h.match_date,
@@ -774,6 +805,25 @@ SELECT s.world_cup_id, s.host_country, s.champion_country, s.runner_up_country,
   k.team_name AS most_penalties_converted_team, k.n AS most_penalties_converted_count
 FROM world_cup_summary s LEFT JOIN carded c USING (world_cup_id) LEFT JOIN kicks k USING (world_cup_id)"""
 
+PLAYER_PROFILES_SQL = f"""WITH {WAREHOUSE_CTE},
+named AS (
+  SELECT team_name, world_cup_id, trim(scorer_name) AS name, CASE WHEN goal_type = 'GOL_CONTRA' THEN 'own' ELSE 'goal' END AS kind
+  FROM fct_match_goals
+  UNION ALL SELECT team_name, world_cup_id, trim(assist_player_name), 'assist' FROM fct_match_goals
+  UNION ALL SELECT team_name, world_cup_id, trim(player_name), card_type FROM fct_match_cards
+  UNION ALL SELECT team_name, world_cup_id, trim(player_name), CASE WHEN is_goal THEN 'hit' ELSE 'miss' END FROM fct_match_penalty_shootouts
+  UNION ALL SELECT team_name, world_cup_id, trim(player_in_name), 'in' FROM fct_match_substitutions
+  UNION ALL SELECT team_name, world_cup_id, trim(player_out_name), 'out' FROM fct_match_substitutions
+),
+players AS (SELECT *, min(name) OVER (PARTITION BY strip_accents(lower(name))) AS player_name FROM named WHERE name <> '')
+SELECT player_name, team_name,
+  {", ".join(f"count(*) FILTER (WHERE kind = '{kind}') AS {column}" for column, kind in (
+    ("goals", "goal"), ("own_goals", "own"), ("assists", "assist"), ("yellow_cards", "AMARELO"), ("red_cards", "VERMELHO"),
+    ("second_yellow_cards", "SEGUNDO_AMARELO"), ("substituted_in", "in"), ("substituted_out", "out"),
+    ("shootout_scored", "hit"), ("shootout_missed", "miss")))},
+  count(DISTINCT world_cup_id) AS editions
+FROM players GROUP BY player_name, team_name"""
+
 KPIS_CTE = WAREHOUSE_CTE + f""",
 kpi_m AS (
   SELECT count(DISTINCT match_id) AS total_matches,
@@ -1046,6 +1096,8 @@ ORACLE_SQL = {
     "team_match_history": TEAM_MATCH_HISTORY_SQL,
     "pre_match_stats": PRE_MATCH_STATS_SQL,
     "strict_pre_match_stats": STRICT_PRE_MATCH_STATS_SQL,
+    "form_features": FORM_FEATURES_SQL,
+    "player_profiles": PLAYER_PROFILES_SQL,
     "training_dataset": TRAINING_DATASET_SQL,
     "temporal_split": TEMPORAL_SPLIT_SQL,
     "class_distribution": CLASS_DISTRIBUTION_SQL,
