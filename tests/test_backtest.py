@@ -30,7 +30,7 @@ def training(wh):
 
 def test_predictions_ignore_the_results_they_are_compared_with(wh, training):
     edition = B.latest_editions(wh.fct_matches, 1)[0]
-    past, stats = wh.fct_matches.where(F.col("world_cup_id") < edition), None
+    past = wh.fct_matches.where(F.col("world_cup_id") < edition)
     stats = FE.latest_team_stats(past)
     played = wh.fct_matches.where(F.col("world_cup_id") == edition)
     earlier = training.where(F.col("world_cup_id") < edition)
