@@ -18,6 +18,17 @@ WINDOW = 8
 #: An odd constant whose product with the window spreads over the upper bits.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: The same groups in DuckDB's SQL, over a view ``documents``.
+EQUAL_TEXTS_SQL = r"""
+WITH normal AS (
+  SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+), grouped AS (
+  SELECT text, min(doc_id) AS keep_id, count(*) AS group_size FROM normal GROUP BY text
+)
+SELECT doc_id, keep_id, group_size, doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(text) AS text_sha256
+FROM normal JOIN grouped USING (text)
+"""
+
 
 def normalize(text: bytes) -> bytes:
     """The text with every run of ASCII white space as one space."""
@@ -75,7 +86,8 @@ def exact_duplicates(
     ``group_size``, ``kept`` (the id is the smallest) and ``text_sha256``.
 
     Texts are equal if they are identical once every run of ASCII white space is one
-    space; null counts as empty.  Rows that repeat an id count as documents of their own.
+    space; null counts as empty.  Rows that repeat an id count as documents of their own;
+    a null id stays only if all ids with that text are null.
     No text is shuffled.  A text becomes the ordered list of its chunks' 64-bit ids.  An
     id is verified by the SHA-256 of all chunks that carry it; where these differ, the
     recipes that use the id also compare the digests of those chunks.  Equal lists are
@@ -100,5 +112,5 @@ def exact_duplicates(
     groups = made.groupBy("ids", "exceptions").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = materialize(groups, "equal-recipes").toDF("ids", "other_exceptions", "keep_id", "group_size")
     return made.join(groups, made.ids.eqNullSafe(groups.ids) & F.col("exceptions").eqNullSafe(F.col("other_exceptions"))).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -111,7 +111,8 @@ def near_duplicates(
     smallest id reachable over fingerprints that differ in at most ``max_bits`` bits, its
     own included) and ``kept`` (true for that smallest id).
 
-    Rows that repeat an id stay rows of their own.  Documents with equal fingerprints are
+    Rows that repeat an id stay rows of their own; a null id is smallest only among null
+    ids.  Documents with equal fingerprints are
     joined before any comparison, so a large group of copies costs as much as one text.
     An empty table gives an empty result; other columns of ``docs`` are not read.
     """
@@ -122,5 +123,5 @@ def near_duplicates(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
     return prints.join(materialize(groups, "fingerprint-groups"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+        "doc_id", "fingerprint", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )

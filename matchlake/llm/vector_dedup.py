@@ -134,7 +134,7 @@ def near_vectors(
 
     Vectors that are null, empty, zero or hold a null, NaN or infinite component, and
     those without a label, link with nothing; nor do vectors of different lengths.  Rows
-    that repeat an id are vectors of their own.
+    that repeat an id are rows of their own; different vectors under one id share its links.
 
     Equal vectors become one with a count.  Each pass sorts all vectors by label and a
     fresh random key and compares neighbours; the verified links of all passes form the
@@ -161,4 +161,4 @@ def near_vectors(
     joined = rows.where("usable").join(materialize(groups, "vector-groups"), ["label", "vector"])
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     result = joined.select("vec_id", "n_links", "component_id").union(alone)
-    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import duckdb
 import numpy as np
 import xxhash
 from made_up import documents, no_documents, odd_documents, sentence
@@ -107,6 +108,16 @@ def test_exact_duplicates_equal_normalised_texts(spark):
     assert exact_dedup.exact_duplicates(no_documents(spark)).count() == 0
 
 
+def test_exact_duplicates_equal_sql(spark, data_root):
+    path = f"{data_root}/odd/documents.parquet"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM '{path}'")
+    found = exact_dedup.exact_duplicates(spark.read.parquet(path))
+    expected = con.sql(exact_dedup.EQUAL_TEXTS_SQL)
+    assert found.columns == expected.columns
+    assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
+
+
 def vectors():
     pick = np.random.default_rng(4)
     rows = []
