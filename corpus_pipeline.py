@@ -3,18 +3,19 @@ copies, mix the sources to their weights, and pack the rest into training sequen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm import line_dedup, mixing, packing, quality, queries, simhash
+from matchlake.llm.words import word_count
 from matchlake.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learnt from all labels."""
     ranking = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    kept = quality.score(docs, ranking, keep=tuple(docs.columns))
-    return kept.where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    kept = quality.score(docs, ranking, keep=tuple(docs.columns), score_col="_score")
+    return kept.where(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,16 +25,24 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group.  Of rows that repeat an id and a text, one
+    stays; rows without an id, to which no later result could refer, go."""
     kept = simhash.near_duplicates(docs, shingle=3, max_bits=3).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it.  Rows that repeat an id are
+    documents of their own; rows without an id go."""
     mixed = mixing.mix(docs, queries.source_weights(docs), queries.MIX_SHARE, queries.MAX_COPIES)
-    copies = mixed.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    # Rows of one id, source and size are alike to the mix, so their order tells them apart.
+    same_id = Window.partitionBy("doc_id")
+    copies = mixed.select("doc_id", "copies", F.row_number().over(same_id.orderBy("source", "size")).alias("_row"))
+    place = F.row_number().over(same_id.orderBy("source", word_count(F.col("text"))))
+    taken = docs.where("doc_id is not null").withColumn("_row", place).join(
+        copies.where("copies > 0").withColumnRenamed("copies", "_copies"), ["doc_id", "_row"]
+    )
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
