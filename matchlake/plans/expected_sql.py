@@ -7,11 +7,11 @@ analytics rules independently of the Spark code.  The tests run both and compare
 
 from __future__ import annotations
 
-from ..plans.quality import ACCEPTED as QUALITY_ACCEPTED
-from ..plans.quality import NOT_NULL as QUALITY_NOT_NULL
-from ..plans.quality import RELATIONSHIPS as QUALITY_RELATIONSHIPS
-from ..plans.quality import UNIQUE as QUALITY_UNIQUE
 from ..sources.schemas import MATCHES
+from .quality import ACCEPTED as QUALITY_ACCEPTED
+from .quality import NOT_NULL as QUALITY_NOT_NULL
+from .quality import RELATIONSHIPS as QUALITY_RELATIONSHIPS
+from .quality import UNIQUE as QUALITY_UNIQUE
 
 # ------------------------------------------------------------------ fragments
 
@@ -1063,7 +1063,8 @@ SELECT rule_type, relation, column_name, CAST(failures AS BIGINT) AS failures, f
 QUALITY_REPORT_SQL = _quality_report_sql()
 
 
-ORACLE_SQL = {
+#: Query name and its SQL.
+EXPECTED_SQL = {
     "stg_matches": STG_MATCHES_SQL,
     "stg_rankings": STG_RANKINGS_SQL,
     "stg_tournaments": STG_TOURNAMENTS_SQL,
@@ -1133,8 +1134,3 @@ ORACLE_SQL = {
     "ingest_profile": INGEST_PROFILE_SQL,
     "quality_report": QUALITY_REPORT_SQL,
 }
-
-
-def oracle_queries() -> dict[str, str]:
-    """Query name -> DuckDB SQL text."""
-    return dict(ORACLE_SQL)

@@ -6,10 +6,10 @@ import os
 import pytest
 
 from matchlake import jobs
-from matchlake.oracle import oracle_queries
-from oracle_compare import compare, duck
+from matchlake.plans.expected_sql import EXPECTED_SQL
+from sql_compare import compare, duck
 
-NAMES = sorted(oracle_queries())
+NAMES = sorted(EXPECTED_SQL)
 
 
 @pytest.fixture(scope="module")
@@ -22,5 +22,5 @@ def connections(data_root):
 def test_query_matches_sql(spark, data_root, connections, name, table_set):
     base = os.path.join(data_root, table_set)
     df = getattr(jobs, name)(spark, base)
-    ok, msg = compare(df, connections[table_set], oracle_queries()[name])
+    ok, msg = compare(df, connections[table_set], EXPECTED_SQL[name])
     assert ok, f"{name} on {table_set}: {msg}"

@@ -9,7 +9,7 @@ from matchlake.plans import analytics as A
 from matchlake.plans import features as FE
 from matchlake.plans.warehouse import Warehouse
 from matchlake.sources.raw import RawTables, load_raw
-from oracle_compare import normalised
+from sql_compare import normalised
 
 
 def _raw(spark, base, matches=None):

@@ -16,7 +16,7 @@ from matchlake.sources import schemas
 from matchlake.sources.raw import load_raw, read_matches, read_table
 from matchlake.streaming import jobs as S
 from golden import MATCHES, raw_tables
-from oracle_compare import normalised
+from sql_compare import normalised
 
 
 def _same(a, b):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchlake.sources import ingest, schemas
 from matchlake.sources.raw import read_csv, read_table, table_path
 from matchlake.sources.sinks import CachedQuery, table_sink
-from oracle_compare import normalised
+from sql_compare import normalised
 
 
 def test_csv_round_trip_binds_by_header(spark, data_root, scratch_dir):
