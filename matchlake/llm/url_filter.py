@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from matchlake.session import materialize
 
 
+def _host_and_steps(address: Column) -> tuple[Column, Column]:
+    """The host of a URL or pattern, without scheme, user, port, a "www." in front and a dot
+    at the end, and the steps of its path."""
+    bare = F.regexp_replace(F.lower(F.trim(address)), "^(?:[a-z][a-z0-9+.-]*:)?//", "")
+    authority = F.substring_index(bare, "/", 1)
+    host = F.regexp_replace(F.regexp_replace(authority, "^.*@|:[0-9]*$", ""), r"^www\.|\.$", "")
+    steps = F.filter(F.split(F.substring(bare, F.length(authority) + 2, F.length(bare)), "/"), lambda s: s != "")
+    return host, steps
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals from dated ``entries(list, pattern, action, day)``: ``(list, pattern,
     since, until)``.
@@ -15,11 +25,13 @@ def validity(entries: DataFrame) -> DataFrame:
     An entry adds a pattern to a list or removes it from there, from its day on and until
     the next entry of that list and pattern; ``until`` is null if there is none.  Of
     several on one day, removal wins.  Entries that repeat the state before them are
-    merged.  Rows with a null value, or another action, count for nothing.
+    merged.  Rows with a null value, or another action, count for nothing.  Patterns are
+    written as ``url_keys`` writes them, so "www.example.org" and "example.org" are one.
     """
+    host, steps = _host_and_steps(F.col("pattern"))
     known = entries.where("list is not null and pattern is not null and day is not null and action in ('add', 'remove')")
     # One row for each day: the number of rows per pattern is bounded by the list's age.
-    daily = known.groupBy("list", F.lower("pattern").alias("pattern"), F.to_date("day").alias("since")).agg(
+    daily = known.groupBy("list", F.concat_ws("/", host, steps).alias("pattern"), F.to_date("day").alias("since")).agg(
         F.min(F.col("action") == "add").alias("listed")
     )
     order = Window.partitionBy("list", "pattern").orderBy("since")
@@ -32,12 +44,9 @@ def url_keys(url: Column) -> Column:
     """All patterns that can match a URL: its host and each parent domain, and its host
     with each leading part of its path.  User, port, scheme, query and fragment don't
     count, nor does a "www." in front."""
-    bare = F.regexp_replace(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.-]*:)?//|[?#].*$", "")
-    authority = F.substring_index(bare, "/", 1)
-    host = F.regexp_replace(F.regexp_replace(authority, "^.*@|:[0-9]*$", ""), r"^www\.|\.$", "")
+    host, steps = _host_and_steps(F.regexp_replace(url, "[?#].*$", ""))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.substring(bare, F.length(authority) + 2, F.length(bare)), "/"), lambda s: s != "")
     paths = F.transform(
         F.when(F.size(steps) > 0, F.sequence(F.lit(1), F.size(steps))).otherwise(F.array().cast("array<int>")),
         lambda i: F.concat_ws("/", host, F.array_join(F.slice(steps, F.lit(1), i), "/")),
