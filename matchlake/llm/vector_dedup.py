@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from matchlake.llm.components import connected_components
 from matchlake.session import materialize
 
-PASSES = 12
+#: Least chance that a pair at the cosine threshold is compared in one of the passes.
+RECALL = 0.999
 WINDOW = 32
 #: Neighbours in the sorted order that one task compares.
 BLOCK = 4096
@@ -26,6 +28,18 @@ def _unit(vectors: pd.Series | list) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def passes_for(vectors: int, cosine: float, window: int = WINDOW, recall: float = RECALL) -> int:
+    """Passes after which a pair at ``cosine`` has been compared with the chance ``recall``,
+    if ``vectors`` of other directions share its label.
+
+    One plane leaves a pair at the angle t on one side with the chance 1 - t / pi.  As many
+    planes as cut the label into cells of half a window must do so in one of the passes.
+    """
+    planes = max(0.0, math.log2(max(1, 2 * vectors) / window))
+    missed = 1 - (1 - math.acos(min(1.0, cosine)) / math.pi) ** planes
+    return max(1, math.ceil(math.log(1 - recall) / math.log(missed))) if missed > 0 else 1
+
+
 def sort_keys(vectors: DataFrame, passes: int) -> DataFrame:
     """``vectors(vec_id, label, vector)`` once for each pass, with ``turn`` and ``key``:
     62 hash bits of the vector, each the side of a random plane on which it lies.  Vectors
@@ -122,7 +136,7 @@ def count_links(members: DataFrame, cosine: float) -> DataFrame:
 def near_vectors(
     vectors: DataFrame,
     cosine: float = 0.93,
-    passes: int = PASSES,
+    recall: float = RECALL,
     window: int = WINDOW,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -138,7 +152,8 @@ def near_vectors(
 
     Equal vectors become one with a count.  Each pass sorts all vectors by label and a
     fresh random key and compares neighbours; the verified links of all passes form the
-    components.  Inside each component every pair is then compared, so ``n_links`` is
+    components.  The passes grow with the largest label, so that a pair at the threshold
+    which no other vector connects is found with the chance ``recall``.  Inside each component every pair is then compared, so ``n_links`` is
     complete for any size of group.
     """
     value = F.col(vector_col).cast("array<double>")
@@ -148,7 +163,8 @@ def near_vectors(
     rows = materialize(rows.withColumn("usable", usable), "vectors")
     distinct = rows.where("usable").groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = materialize(distinct.select("vec_id", "label", "vector", "copies"), "distinct-vectors")
-    links = neighbour_links(distinct.drop("copies"), cosine, passes, window)
+    largest = distinct.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0] or 0
+    links = neighbour_links(distinct.drop("copies"), cosine, passes_for(largest, cosine, window, recall), window)
     components = materialize(connected_components(links), "components").withColumnRenamed("node", "vec_id")
     counts = count_links(components.join(distinct, "vec_id"), cosine)
     found = components.join(counts, "vec_id")

@@ -148,3 +148,18 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i, _, _ in odd)
     assert len({*expected.values()}) < len(unit) / 2
     assert vector_dedup.near_vectors(table.where("false")).count() == 0
+
+
+def test_pairs_in_a_large_label_are_found(spark):
+    pick = np.random.default_rng(6)
+    rows = pick.standard_normal((6000, 32))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    # Every vector of the first 500 has a partner just above the threshold.
+    aside = pick.standard_normal((500, 32))
+    aside -= (aside * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate((rows, 0.931 * rows[:500] + math.sqrt(1 - 0.931**2) * aside))
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.near_vectors(table, window=4).where("not kept").count()
+    assert 495 <= found <= 500
+    assert vector_dedup.passes_for(10**7, 0.93) > vector_dedup.passes_for(10**4, 0.93) >= 12
