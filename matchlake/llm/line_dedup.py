@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.session import materialize
@@ -37,6 +37,10 @@ def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
     return counted.where(F.col("sites") >= min_sites).unionByName(spread.where(~near))
 
 
+def _row(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+
+
 def boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
@@ -45,26 +49,28 @@ def boilerplate(
     text_col: str = "text",
     site_col: str = "source",
 ) -> DataFrame:
-    """``(doc_id, places)``: the places, from 0, of the lines to remove from a document.
+    """``(doc_id, row, places)``: the places, from 0, of the lines to remove from the
+    document with that id and that hash of id and text.
 
     Lines stand between line feeds and are equal if they are once white space around them
     is removed; blank lines never count.  A boilerplate line stays in the document with
     the smallest id that has it, so that no text is lost altogether.  A null site is a
-    site of its own.  Rows that repeat an id share their places.
+    site of its own.
     """
     trimmed = F.transform(F.split(F.col("_text"), "\n", -1), lambda line: F.trim(F.translate(line, "\t\x0b\f\r", "    ")))
     lines = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
+        _row(id_col, text_col).alias("row"),
         F.coalesce(F.concat(F.lit("s"), F.col(site_col).cast("string")), F.lit("")).alias("site"),
         F.col(text_col).cast("string").alias("_text"),
-    ).select("doc_id", "site", F.posexplode(trimmed).alias("place", "line"))
+    ).select("doc_id", "row", "site", F.posexplode(trimmed).alias("place", "line"))
     lines = lines.where("line != ''").withColumn("line", F.xxhash64("line"))
     lines = materialize(lines, "line-hashes")
     common = materialize(line_sites(lines, min_sites, sketch_bits), "boilerplate-lines")
     return (
         lines.join(common, "line")
-        .where("doc_id != first_doc")
-        .groupBy("doc_id")
+        .where("not doc_id <=> first_doc")
+        .groupBy("doc_id", "row")
         .agg(F.collect_set("place").alias("places"))
     )
 
@@ -81,11 +87,12 @@ def remove_boilerplate(
     ``_lines`` before and ``_removed`` lines.  Every row stays, also if nothing is left of
     its text; null stays null."""
     found = boilerplate(docs, min_sites, sketch_bits, id_col, text_col, site_col)
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("places").alias("_places"))
+    found = found.select(F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), F.col("places").alias("_places"))
     lines = F.split(F.col(text_col).cast("string"), "\n", -1)
     every = F.sequence(F.lit(0), F.size(lines) - 1)
     left = F.transform(F.array_except(every, "_places"), lambda place: F.get(F.col("_all"), place))
-    joined = docs.join(found, F.col(id_col).cast("long") == F.col("_doc"), "left").withColumn("_all", lines)
+    same = F.col(id_col).cast("long").eqNullSafe(F.col("_doc")) & (_row(id_col, text_col) == F.col("_row"))
+    joined = docs.join(found, same, "left").withColumn("_all", lines)
     text = F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
     columns = [text.alias(text_col) if c == text_col else F.col(c) for c in docs.columns]
     removed = F.size(F.coalesce("_places", F.array().cast("array<int>")))
