@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.session import materialize
@@ -11,6 +11,8 @@ from matchlake.session import materialize
 MIN_SITES = 3
 #: Base-2 logarithm of a sketch's registers; the relative error is about 1.04 / sqrt(2**k).
 SKETCH_BITS = 12
+#: Bits that tell the first character of a common wording, and each further one.
+FIRST_BITS, MORE_BITS = 4.0, 1.5
 
 
 def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -37,6 +39,12 @@ def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
     return counted.where(F.col("sites") >= min_sites).unionByName(spread.where(~near))
 
 
+def sites_by_chance(chars: Column, lines: int) -> Column:
+    """Sites that a common wording of ``chars`` characters reaches among so many lines
+    without being copied: short ones, such as "It was.", recur wherever people write."""
+    return F.floor(lines * F.pow(F.lit(2.0), -(FIRST_BITS + MORE_BITS * (chars - 1))))
+
+
 def _row(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
 
@@ -53,23 +61,32 @@ def boilerplate(
     document with that id and that hash of id and text.
 
     Lines stand between line feeds and are equal if they are once white space around them
-    is removed; blank lines never count.  A boilerplate line stays in the document with
-    the smallest id that has it, so that no text is lost altogether.  A null site is a
-    site of its own.
+    is removed; blank lines never count.  A line needs ``min_sites`` sites more than chance
+    gives a wording of its length.  Shared lines that follow each other, such as the
+    entries of a menu, are one wording, so that a short line goes with its block and stays
+    where it stands alone.  A boilerplate line stays in the document with the smallest id
+    that has it, so that no text is lost altogether.  A null site is a site of its own.
     """
-    trimmed = F.transform(F.split(F.col("_text"), "\n", -1), lambda line: F.trim(F.translate(line, "\t\x0b\f\r", "    ")))
+    clean = lambda line: F.trim(F.translate(line, "\t\x0b\f\r", "    "))
+    placed = F.transform(F.split(F.col("_text"), "\n", -1), lambda line, i: F.struct(i.alias("place"), clean(line).alias("line")))
     lines = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         _row(id_col, text_col).alias("row"),
         F.coalesce(F.concat(F.lit("s"), F.col(site_col).cast("string")), F.lit("")).alias("site"),
         F.col(text_col).cast("string").alias("_text"),
-    ).select("doc_id", "row", "site", F.posexplode(trimmed).alias("place", "line"))
-    lines = lines.where("line != ''").withColumn("line", F.xxhash64("line"))
+    ).select("doc_id", "row", "site", F.posexplode(F.filter(placed, lambda at: at["line"] != "")).alias("nth", "at"))
+    lines = lines.select("doc_id", "row", "site", "nth", "at.place", F.length("at.line").alias("chars"), F.xxhash64("at.line").alias("line"))
     lines = materialize(lines, "line-hashes")
     common = materialize(line_sites(lines, min_sites, sketch_bits), "boilerplate-lines")
+    shared = lines.join(common, "line").withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    shared = shared.select("doc_id", "row", "nth", "place", "chars", "sites", "stays")
+    # Rows that repeat an id and a text have the same lines.
+    shared = shared.repartition("doc_id", "row").dropDuplicates(["doc_id", "row", "nth"])
+    block = F.col("nth") - F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("nth"))
+    wording = F.sum("chars").over(Window.partitionBy("doc_id", "row", "block"))
+    judged = shared.withColumn("block", block).withColumn("wording", wording)
     return (
-        lines.join(common, "line")
-        .where("not doc_id <=> first_doc")
+        judged.where(~F.col("stays") & (F.col("sites") >= min_sites + sites_by_chance(F.col("wording"), lines.count())))
         .groupBy("doc_id", "row")
         .agg(F.collect_set("place").alias("places"))
     )
