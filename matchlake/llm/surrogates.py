@@ -165,7 +165,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     A value has the same surrogate wherever it occurs, and different values have
     different ones, so references stay traceable.  Surrogates keep the format (digits,
     letters, separators, a valid check digit), and names their gender and script.  Rows
-    that repeat an id are documents of their own; null stays null, and all else in a text
+    that repeat an id or have none are documents of their own; a null text stays null, and all else in a text
     stays as it is.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -181,7 +181,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "place", "within", F.coalesce("surrogate", "value").alias("new")
     )
     new = new.groupBy("_doc", "_row").agg(F.sort_array(F.collect_list(F.struct("place", "within", "new"))).alias("new"))
-    joined = texts.join(new, (F.col("doc_id") == F.col("_doc")) & (row == F.col("_row")), "left")
+    joined = texts.join(new, F.col("doc_id").eqNullSafe(F.col("_doc")) & (row == F.col("_row")), "left")
     between = F.transform(F.split("text", ANY, -1), lambda gap, i: F.struct((i - 1).alias("place"), F.lit(9).alias("within"), gap.alias("new")))
     pieces = F.sort_array(F.concat(between, "new"))
     text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(pieces, lambda p: p["new"]), ""))
