@@ -11,6 +11,15 @@ from matchlake.session import materialize
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Signor", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Signora", "госпожа")
 
+#: Telephone numbers: in groups of three or four digits; with a country code, in any groups;
+#: and without one, as written in Germany, France and Spain.
+PHONES = (
+    r"(?<!\w)(?:\+|(?<![.,])00)(?:1(?:[ .()-]{0,2}[0-9]){10}|[2-9](?:[ ./()-]{0,2}[0-9]){7,14})(?!\w)",
+    r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?!\w)",
+    r"(?<![\w.,])0[1-9](?:[ .-]?[0-9]{2}){4}(?!\w)",
+    r"(?<![\w.,])(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})(?: ?[/-] ?| )?[0-9]{2,8}(?:[ -]?[0-9]{2,5}){1,3}(?!\w)",
+    r"(?<![\w.,])[6-9][0-9](?:[0-9] [0-9]{2}| [0-9]{3})(?: [0-9]{2}){2}(?!\w)",
+)
 #: What is looked for, by kind, in order of preference where two would match.  The words
 #: that introduce a secret or a name belong to the match and stay in the text.
 PATTERNS = {
@@ -18,7 +27,7 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
     "card": r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
-    "phone": r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?!\w)",
+    "phone": "|".join(PHONES),
     "access": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<!\w)(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{8,}",
     "male": rf"(?<!\p{{L}})(?:{'|'.join(MALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -157,32 +166,58 @@ def _parts(entity: Column) -> Column:
     return F.when(named & (F.size(words) > 1), full_name).when(named, surname).otherwise(F.array(part(stays, lead), part(kind, value)))
 
 
+def _names(entities: Column) -> Column:
+    """The distinct ``(kind, value)`` of the words of all addressed names."""
+    addressed = F.filter(entities, lambda e: e.rlike(f"^(?:{PATTERNS['male']}|{PATTERNS['female']})$"))
+    return F.array_distinct(F.filter(F.flatten(F.transform(addressed, _parts)), lambda part: part["kind"].isNotNull()))
+
+
+def _mentions(names: Column) -> Column:
+    """A pattern for the names wherever they stand, also before a genitive "s"; null
+    without names."""
+    words = F.array_join(F.array_distinct(F.transform(names, lambda name: name["value"])), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), words, F.lit(r")(?=s?(?![\p{L}\p{N}_]))"))
+    return F.when(F.size(names) > 0, pattern)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text`` and ``replaced``, the number of e-mail
-    and IP addresses, account, card and telephone numbers, secrets and addressed names in
-    it that gave way to a surrogate.
+    and IP addresses, account, card and telephone numbers, secrets and names in it that
+    gave way to a surrogate.  Names are found by a form of address, and then wherever the
+    same document has them.
 
     A value has the same surrogate wherever it occurs, and different values have
     different ones, so references stay traceable.  Surrogates keep the format (digits,
-    letters, separators, a valid check digit), and names their gender and script.  Rows
-    that repeat an id or have none are documents of their own; a null text stays null, and all else in a text
+    letters, separators, a valid check digit), and names their gender and script.  Rows that
+    repeat an id or have none are documents of their own; a null text stays null, and all else in a text
     stays as it is.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     found = texts.withColumn("entities", entities).where(F.size("entities") > 0)
     row = F.xxhash64("doc_id", "text").alias("row")
-    found = materialize(found.select("doc_id", row, "entities").distinct(), "entity-lists")
-    parts = found.select("doc_id", "row", F.posexplode("entities").alias("place", "entity"))
-    parts = parts.select("doc_id", "row", "place", F.posexplode(_parts(F.col("entity"))).alias("within", "part"))
-    parts = materialize(parts.select("doc_id", "row", "place", "within", "part.kind", "part.value"), "entity-parts")
+    found = found.withColumn("names", _names(F.col("entities"))).withColumn("mentions", _mentions(F.col("names")))
+    again = F.regexp_extract_all("text", F.concat(F.lit(f"{ANY}|"), "mentions"), F.lit(0))
+    found = found.select("doc_id", row, F.coalesce(again, "entities").alias("entities"), "names", "mentions")
+    found = materialize(found.distinct(), "entity-lists")
+    parts = found.select("doc_id", "row", "names", "mentions", F.posexplode("entities").alias("place", "entity"))
+    parts = parts.select("doc_id", "row", "names", "mentions", "place", F.posexplode(_parts(F.col("entity"))).alias("within", "part"))
+    # A word that is a surname somewhere in the document is one where it stands alone.
+    name = F.array_max(F.filter("names", lambda name: name["value"] == F.col("part.value")))["kind"]
+    first = F.when((F.col("place") == 0) & (F.col("within") == 0), F.col("mentions"))
+    parts = parts.select(
+        "doc_id", "row", "place", "within", F.coalesce("part.kind", name).alias("kind"), "part.value", first.alias("mentions")
+    )
+    parts = materialize(parts, "entity-parts")
     given = assign_surrogates(parts.where("kind is not null").select("kind", "value"), key)
     new = parts.join(given, ["kind", "value"], "left").select(
-        F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "place", "within", F.coalesce("surrogate", "value").alias("new")
+        F.col("doc_id").alias("_doc"), F.col("row").alias("_row"), "place", "within", F.coalesce("surrogate", "value").alias("new"), "mentions"
+    )
+    new = new.groupBy("_doc", "_row").agg(
+        F.sort_array(F.collect_list(F.struct("place", "within", "new"))).alias("new"), F.max("mentions").alias("mentions")
     )
-    new = new.groupBy("_doc", "_row").agg(F.sort_array(F.collect_list(F.struct("place", "within", "new"))).alias("new"))
     joined = texts.join(new, F.col("doc_id").eqNullSafe(F.col("_doc")) & (row == F.col("_row")), "left")
-    between = F.transform(F.split("text", ANY, -1), lambda gap, i: F.struct((i - 1).alias("place"), F.lit(9).alias("within"), gap.alias("new")))
+    between = F.transform(F.split("text", F.concat_ws("|", F.lit(ANY), "mentions"), -1), lambda gap, i: F.struct((i - 1).alias("place"), F.lit(9).alias("within"), gap.alias("new")))
     pieces = F.sort_array(F.concat(between, "new"))
     text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(pieces, lambda p: p["new"]), ""))
     count = F.coalesce(F.array_max("new")["place"] + 1, F.lit(0))
