@@ -8,7 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.llm import exact_dedup, licences, line_dedup, mixing, packing, quality, simhash, surrogates, vector_dedup
+from matchlake.llm import (
+    exact_dedup,
+    lexical,
+    licences,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    surrogates,
+    top_products,
+    vector_dedup,
+)
 
 #: Relative weights of the sources in order of their names, repeated.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -86,6 +98,17 @@ def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_read(spark, base_dir, "documents"))
 
 
+def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every twentieth id."""
+    vectors = _read(spark, base_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return lexical.ranked_search(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"), k=10)
+
+
 def staged(stages: list[tuple[str, Callable]], spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     """Apply ``(name, function)`` stages in turn to the documents, each result written
     below ``folder`` and read back as the input of the next."""
