@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from matchlake.session import materialize
 
-#: Letters and digits of ASCII, and every character beyond it.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Letters and digits of ASCII, and every character beyond it.  Java matches a class that is
+#: stated by what it holds several times faster than one stated by what it lacks.
+TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 #: Percent of a document's length, against the mean, that counts against its terms.
 LENGTH_SHARE = 75
 #: Postings that one task searches, on average, and items that it searches for.
@@ -45,9 +46,10 @@ def impact_lists(docs: DataFrame, vocabulary: DataFrame, doc_col: str, text_col:
     are not moved."""
     text = F.col(text_col)
     size = F.coalesce(F.regexp_count(text.cast("string"), F.lit(TERM)), F.lit(0)).cast("long")
-    documents, length = docs.agg(F.count_if(size > 0), F.coalesce(F.sum(size), F.lit(0))).first()
-    # With a row number in it, the struct is computed once for a document, not for each term.
+    # With a row number in it, the struct is computed once for a document, not for each use.
     document = F.struct(F.monotonically_increasing_id().alias("row"), F.col(doc_col).cast("long").alias("doc_id"), size.alias("n"))
+    sizes = docs.select(document.alias("document")).select("document.n")
+    documents, length = sizes.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     held = docs.select(document.alias("document"), terms(text).alias("terms")).select("document", F.explode("terms").alias("term"))
     counts = held.join(vocabulary, "term").groupBy("document", "term_id").agg(F.count("*").alias("tf"))
     counts = materialize(counts.select("document.*", "term_id", "tf"), "term-counts")
