@@ -266,7 +266,7 @@ def strict_pre_match_stats(spark, base_dir):
 
 
 def _training(w: Warehouse) -> DataFrame:
-    return FE.training_dataset(w.fct_matches, FE.pre_match_stats(_history(w)))
+    return FE.training_dataset(w.fct_matches, FE.pre_match_stats(_history(w)), w.dim_world_cups)
 
 
 def _split(w: Warehouse) -> DataFrame:

@@ -6,10 +6,14 @@ partition; the copies are re-expanded afterwards in bounded chunks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 EXPAND_CHUNK = 1_000_000
+#: Copies of one row that count as a row of their own when rows are parted into ranges.
+COPIES_TOGETHER = 10_000
 
 
 def expand_copies(df: DataFrame, copies: str, position: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -31,3 +35,33 @@ def expand_copies(df: DataFrame, copies: str, position: str, chunk: int = EXPAND
 def count_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
     """Collapse identical rows into one row with a count (partial aggregation runs map-side)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+
+
+def totals_before(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+    """``df`` with, for each of ``values``, its total over the rows of the same ``key`` that
+    come earlier in ``order``.  Rows that tie in it must be identical.
+
+    Two passes over sorted ranges: the rows are cut into ranges of about equal size, so that
+    a key with a large share of them spreads over as many tasks as it fills; each range sums
+    up its rows, and the totals of a key's earlier ranges are added to those inside the
+    range.  Between the passes only one row per range and key is moved.  Rows that repeat are
+    counted, not moved, and a row with very many copies is cut like any others."""
+    counted = count_copies(df, "_copies")
+    first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_TOGETHER).cast("long")))
+    pieces = counted.withColumn("_first", first).withColumn("_copies", F.least(F.lit(COPIES_TOGETHER), F.col("_copies") - F.col("_first")))
+    whole_order = [F.asc(key), *order, F.asc("_first")]
+    ranges = pieces.repartitionByRange(*whole_order).sortWithinPartitions(*whole_order)
+    placed = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = materialize(ranges.withColumns(placed), "sorted-ranges")
+
+    inside = Window.partitionBy("_range", key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_key").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
+    weighed = {name: value * F.col("_copies") for name, value in values.items()}
+    totals = ranges.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_in")).agg(*[F.sum(v).alias(n) for n, v in weighed.items()])
+    offsets = totals.select("_key", "_in", *[F.sum(n).over(earlier).alias(f"_{n}") for n in values])
+    sums = ranges.select("*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{n}") for n, v in weighed.items()])
+    joined = sums.join(offsets, (F.col("_range") == F.col("_in")) & F.col(key).eqNullSafe(F.col("_key")))
+    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    return copies.select(
+        *df.columns, *[(F.col(f"_in_{n}") + F.coalesce(f"_{n}", F.lit(0)) + v * F.col("_copy")).alias(n) for n, v in values.items()]
+    )

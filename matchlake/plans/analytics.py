@@ -94,7 +94,7 @@ def team_overall_performance(fct_matches: DataFrame) -> DataFrame:
         (F.col("total_goals_for") - F.col("total_goals_against")).alias("goal_difference"),
         round_ratio(F.col("total_goals_for"), F.col("total_matches")).alias("avg_goals_for_per_match"),
         round_ratio(F.col("total_goals_against"), F.col("total_matches")).alias("avg_goals_against_per_match"),
-        round_ratio(F.col("total_wins"), F.col("total_matches"), precision=5, factor=100).alias("win_rate_pct"),
+        round_ratio(F.col("total_wins"), F.col("total_matches"), precision=20, factor=100).alias("win_rate_pct"),
     )
 
 
@@ -429,10 +429,11 @@ def rank_by_value(df: DataFrame, rank_col: str, value: str, name: str) -> DataFr
 
 
 def win_rate_ranking(overall: DataFrame, min_matches: int = 5) -> DataFrame:
-    """Teams with at least ``min_matches`` matches ranked by win rate, then name."""
+    """Teams with at least ``min_matches`` matches ranked by win rate, then name.  Repeated
+    match rows can take a rate above 999.99, which is ranked but shown as null."""
     eligible = overall.where(F.col("total_matches") >= min_matches)
     return rank_by_value(eligible, "win_rate_rank", "win_rate_pct", "team_name").select(
-        "win_rate_rank", "team_name", "total_matches", "win_rate_pct",
+        "win_rate_rank", "team_name", "total_matches", F.col("win_rate_pct").try_cast("decimal(5,2)").alias("win_rate_pct"),
         "avg_goals_for_per_match", "avg_goals_against_per_match",
     )
 

@@ -635,20 +635,25 @@ SELECT match_id, team_id, match_date, CAST(n AS BIGINT) AS matches_played_before
 FROM strict"""
 
 TRAINING_CTE = HISTORY_CTE + """,
+first_record AS (
+  SELECT match_id, team_id, is_home, arg_min(pre_match_stats, matches_played_before) AS p
+  FROM pre_match_stats GROUP BY match_id, team_id, is_home
+),
 training_dataset AS (
   SELECT f.match_id, f.world_cup_id, f.match_date, f.home_team_name, f.away_team_name, f.home_team_score,
     f.away_team_score,
-    h.win_rate_before - a.win_rate_before AS diff_win_rate,
-    h.avg_goals_for_before - a.avg_goals_for_before AS diff_avg_goals_for,
-    h.avg_goals_against_before - a.avg_goals_against_before AS diff_avg_goals_against,
-    h.matches_played_before - a.matches_played_before AS diff_experience,
-    CAST(coalesce(CAST(h.team_name = h.host_country AS INTEGER), 0)
-         - coalesce(CAST(a.team_name = a.host_country AS INTEGER), 0) AS INTEGER) AS diff_is_host,
+    h.p.win_rate_before - a.p.win_rate_before AS diff_win_rate,
+    h.p.avg_goals_for_before - a.p.avg_goals_for_before AS diff_avg_goals_for,
+    h.p.avg_goals_against_before - a.p.avg_goals_against_before AS diff_avg_goals_against,
+    h.p.matches_played_before - a.p.matches_played_before AS diff_experience,
+    CAST(coalesce(CAST(f.home_team_name = trim(t."Host") AS INTEGER), 0)
+         - coalesce(CAST(f.away_team_name = trim(t."Host") AS INTEGER), 0) AS INTEGER) AS diff_is_host,
     CASE WHEN f.home_team_score > f.away_team_score THEN 'HOME_WIN'
          WHEN f.home_team_score < f.away_team_score THEN 'AWAY_WIN' ELSE 'DRAW' END AS result
   FROM scored f
-  JOIN (SELECT * FROM pre_match_stats WHERE is_home = 1) h USING (match_id)
-  JOIN (SELECT * FROM pre_match_stats WHERE is_home = 0) a USING (match_id)
+  JOIN first_record h ON h.match_id = f.match_id AND h.team_id = f.home_team_id AND h.is_home = 1
+  JOIN first_record a ON a.match_id = f.match_id AND a.team_id = f.away_team_id AND a.is_home = 0
+  LEFT JOIN tournaments t ON t."Year" = f.world_cup_id
 ),
 test_editions AS (SELECT DISTINCT world_cup_id FROM training_dataset WHERE world_cup_id IS NOT NULL
                   ORDER BY world_cup_id DESC LIMIT 3),

@@ -193,7 +193,12 @@ def with_running_score(goals: DataFrame) -> DataFrame:
     Identical goal rows (same match, same item) are collapsed with a count before the
     window, so the window partition of a match holds its distinct goals only, then
     expanded back: copy r of a goal sees the earlier goals plus r of its copies."""
-    distinct = count_copies(goals, "_copies").withColumn(
+    return running_scores(count_copies(goals, "_copies"))
+
+
+def running_scores(counted: DataFrame) -> DataFrame:
+    """:func:`with_running_score` of goal rows that stand once, with their ``_copies``."""
+    distinct = counted.withColumn(
         "_home", credited_home(F.col("team_side"), F.col("goal_type")).cast("bigint")
     )
     w = (

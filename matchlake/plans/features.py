@@ -1,14 +1,8 @@
 """Point-in-time features for the result model.
 
-Prior statistics are prefix sums over each team's ordered history.  They are
-computed in two levels so that a team with a large share of all rows never sits
-whole in one window partition:
-
-1. within one team and one day (window partitioned by team and date);
-2. across days, over per-(team, day) totals (window partitioned by team over one
-   row per day, which the calendar bounds).
-
-A row's prior totals are the sum of both levels."""
+Prior statistics are prefix sums over each team's ordered history, summed by sorted ranges
+of rows, so that a team with a large share of all rows never sits whole in one task.
+Where only earlier days count, they are sums over one row per team and day."""
 
 from __future__ import annotations
 
@@ -16,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
+from ..operators.ordered import totals_before
 from ..operators.reshape import two_sides
 
 DEFAULT_WIN_RATE = 0.33
@@ -94,22 +89,8 @@ def _day_priors(history: DataFrame) -> DataFrame:
 def pre_match_stats(history: DataFrame) -> DataFrame:
     """Each history row with the team's record over all its earlier rows, ordered by date
     (nulls last) and :func:`in_day_order`; cold-start defaults."""
-    in_day = (
-        Window.partitionBy("team_id", "match_date")
-        .orderBy(*in_day_order())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows = history.select("*", *[F.coalesce(F.sum(v).over(in_day), F.lit(0)).alias(f"{k}_in") for k, v in _sums().items()])
-    joined = rows.alias("r").join(
-        _day_priors(history).alias("d"),
-        (F.col("r.team_id") == F.col("d.team_id")) & F.col("r.match_date").eqNullSafe(F.col("d.match_date")),
-        "left",
-    )
-    tot = {k: F.col(f"{k}_in") + F.col(f"{k}_days") for k in _SUM_KEYS}
-    return joined.select(
-        *[F.col(f"r.{c}") for c in history.columns],
-        *_prior_columns(tot["_n"], tot["_w"], tot["_gf"], tot["_ga"]),
-    )
+    totals = totals_before(history, "team_id", [F.asc_nulls_last("match_date"), *in_day_order()], _sums())
+    return totals.select(*history.columns, *_prior_columns(*map(F.col, _SUM_KEYS)))
 
 
 def strict_pre_match_stats(history: DataFrame) -> DataFrame:
@@ -134,38 +115,39 @@ def result_label(home: Column, away: Column) -> Column:
     return F.when(home > away, "HOME_WIN").when(home < away, "AWAY_WIN").otherwise("DRAW")
 
 
-def training_dataset(fct_matches: DataFrame, pre: DataFrame) -> DataFrame:
+def training_dataset(fct_matches: DataFrame, pre: DataFrame, cups: DataFrame) -> DataFrame:
     """One row per scored match row with five home-minus-away features and the label.
 
-    Every match row is joined with the home and the away pre-match rows of its match
-    id, so a match id with k scored rows gives k**3 rows.  The home and away rows come
-    from one self-join of the pre-match rows whose side condition
-    (``home.is_home - away.is_home = 1``) refers to both inputs, so both inputs stay
-    the same plan and the prior statistics are computed and shuffled once."""
+    Rows that repeat a match share the record that each side had before the first of them.
+    A side is the host when its name is that of the edition's host country; lists of
+    co-hosts are no team's name."""
     stats = ["matches_played_before", "win_rate_before", "avg_goals_for_before", "avg_goals_against_before"]
+    at_home = F.col("is_home") == 1
+    match = ["match_id", "home_team_id", "away_team_id"]
     sides = pre.select(
-        "match_id", "is_home", *stats,
-        (F.col("team_name") == F.col("host_country")).cast("int").alias("is_host"),
-    )
-    h, a = sides.alias("h"), sides.alias("a")
-    pairs = h.join(
-        a, (F.col("h.match_id") == F.col("a.match_id")) & ((F.col("h.is_home") - F.col("a.is_home")) == 1)
-    ).select(
-        F.col("h.match_id").alias("match_id"),
-        *[F.col(f"h.{c}").alias(f"h_{c}") for c in stats + ["is_host"]],
-        *[F.col(f"a.{c}").alias(f"a_{c}") for c in stats + ["is_host"]],
-    )
-    m = scored(fct_matches).select(
-        "match_id", "world_cup_id", "match_date", "home_team_name", "away_team_name", "home_team_score", "away_team_score"
+        "match_id",
+        F.when(at_home, F.col("team_id")).otherwise(F.col("opponent_id")).alias("home_team_id"),
+        F.when(at_home, F.col("opponent_id")).otherwise(F.col("team_id")).alias("away_team_id"),
+        F.when(at_home, F.struct(*stats)).alias("_home"),
+        F.when(~at_home, F.struct(*stats)).alias("_away"),
     )
-    df = m.join(pairs, "match_id")
+    before = sides.groupBy(*match).agg(F.min("_home").alias("_home"), F.min("_away").alias("_away"))
+    hosts = cups.select("world_cup_id", F.col("host_country").alias("_host"))
+    df = scored(fct_matches).join(before, match).join(hosts, "world_cup_id", "left")
+
+    def difference(name: str) -> Column:
+        return F.col(f"_home.{name}") - F.col(f"_away.{name}")
+
+    def is_host(side: str) -> Column:
+        return F.coalesce((F.col(f"{side}_team_name") == F.col("_host")).cast("int"), F.lit(0))
+
     return df.select(
         "match_id", "world_cup_id", "match_date", "home_team_name", "away_team_name", "home_team_score", "away_team_score",
-        (F.col("h_win_rate_before") - F.col("a_win_rate_before")).alias("diff_win_rate"),
-        (F.col("h_avg_goals_for_before") - F.col("a_avg_goals_for_before")).alias("diff_avg_goals_for"),
-        (F.col("h_avg_goals_against_before") - F.col("a_avg_goals_against_before")).alias("diff_avg_goals_against"),
-        (F.col("h_matches_played_before") - F.col("a_matches_played_before")).cast("bigint").alias("diff_experience"),
-        (F.coalesce(F.col("h_is_host"), F.lit(0)) - F.coalesce(F.col("a_is_host"), F.lit(0))).cast("int").alias("diff_is_host"),
+        difference("win_rate_before").alias("diff_win_rate"),
+        difference("avg_goals_for_before").alias("diff_avg_goals_for"),
+        difference("avg_goals_against_before").alias("diff_avg_goals_against"),
+        difference("matches_played_before").alias("diff_experience"),
+        (is_host("home") - is_host("away")).alias("diff_is_host"),
         result_label(F.col("home_team_score"), F.col("away_team_score")).alias("result"),
     )
 

@@ -1,22 +1,19 @@
 """Streaming maintenance of the goal fact and the all-time standings.
 
-Both jobs read raw match rows with ``readStream`` and the raw schema and process each
-micro-batch in ``foreachBatch``:
-
-* every batch first writes its parsed rows to a store folder named by its batch id
-  (overwritten on replay, so a batch re-run after a failure neither loses nor
-  repeats rows);
-* then the published table is recomputed from the store for the part the batch
-  can change: the goal table's touched editions, the standings' touched team
-  buckets (partition pruning on read, dynamic partition overwrite on write).
-
-The stream's checkpoint records progress, so a restart resumes after the last
-committed batch."""
+Both jobs read raw match rows with ``readStream`` and keep state per match: its goals, or
+the teams already counted for it.  A micro-batch reads and writes only the state of its own
+matches, so its cost follows from its rows, not from what was streamed before.  What a batch
+adds goes to a folder named by the batch, which a replay after a failure overwrites, so
+nothing is lost or repeated.  The stream's checkpoint holds progress and state, and a restart
+resumes from it."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +21,6 @@ from ..functions.numeric import round_ratio
 from ..plans import analytics as A
 from ..plans import facts
 from ..plans.staging import stg_matches
-from ..session import materialize
 from ..sources import schemas
 from ..sources.raw import bind_schema
 
@@ -41,8 +37,35 @@ def match_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that is looked up by key on local disk and backed up in the checkpoint, so that
+    executors need not hold all of it in memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def store_batches(table: str, result: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that stores the ``result`` of each batch in a folder of its own."""
+    return lambda batch, batch_id: result(batch).write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+
+
+def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    """Run ``stream`` into ``handler``: over what has arrived, or on until it is stopped."""
+    with state_on_disk(stream.sparkSession):
+        return _run(stream, handler, checkpoint, available_now)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:
@@ -53,29 +76,23 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 # ---------------------------------------------------------------- goals
 
 
-def goal_batch_handler(store: str, table: str, max_items: int | None = None):
-    """foreachBatch handler: store the batch's parsed goals, then rebuild the goal
-    table's edition partitions that hold a match id seen in the batch."""
+def merge_goals(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add a batch's goals of one match to those in its state, and give all of them."""
+    goals = dict(zip(*state.get)) if state.exists else {}
+    for rows in batches:
+        for goal, copies in rows["goal"].value_counts().items():
+            goals[goal] = goals.get(goal, 0) + int(copies)
+    state.update(([*goals], [*goals.values()]))
+    yield pd.DataFrame({"goal": [*goals], "copies": [*goals.values()]})
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = facts.parsed_goals(stg_matches(bind_schema(batch, schemas.MATCHES)), max_items)
-        parsed.write.mode("overwrite").partitionBy("world_cup_id").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        events = spark.read.schema(parsed.schema).parquet(store).select(parsed.columns)
-        touched_ids = parsed.select("match_id").distinct()
-        editions = (
-            events.join(touched_ids, "match_id", "left_semi").select("world_cup_id")
-            .unionByName(parsed.select("world_cup_id")).distinct()
-        )
-        editions = F.broadcast(materialize(editions, "touched-editions"))
-        # A running score spans all rows of a match, those in other editions included.
-        ids = events.join(editions, "world_cup_id", "left_semi").select("match_id").distinct()
-        goals = facts.with_running_score(events.join(ids, "match_id", "left_semi")).select(facts.GOAL_COLUMNS)
-        goals = goals.join(editions, "world_cup_id", "left_semi").select(facts.GOAL_COLUMNS)
-        (goals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("world_cup_id").parquet(table))
 
-    return handle
+def match_goals(parsed: DataFrame) -> DataFrame:
+    """From a stream of parsed goals, all goals so far of every match that a batch names, each
+    once with its number of copies."""
+    rows = parsed.select("match_id", F.to_json(F.struct(*parsed.columns)).alias("goal"))
+    return rows.groupBy("match_id").applyInPandasWithState(
+        merge_goals, "goal string, copies long", "goals array<string>, copies array<long>", "update", "NoTimeout"
+    )
 
 
 def _no_matches(spark: SparkSession) -> DataFrame:
@@ -85,98 +102,95 @@ def _no_matches(spark: SparkSession) -> DataFrame:
 def stream_goal_facts(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None,
                       max_items: int | None = None, file_pattern: str | None = None) -> DataFrame:
     """Run the goal stream over everything available in ``source`` and return the
-    published goal table (``work_dir`` holds the store, table and checkpoint)."""
-    store, table, ckpt = (os.path.join(work_dir, d) for d in ("goal_events", "goals", "checkpoint"))
-    facts.fct_match_goals(_no_matches(spark)).write.mode("ignore").partitionBy("world_cup_id").parquet(table)
-    _run(match_stream(spark, source, files_per_batch, file_pattern), goal_batch_handler(store, table, max_items), ckpt)
+    published goal table (``work_dir`` holds the table and the checkpoint)."""
+    table = os.path.join(work_dir, "goals")
+    parsed = facts.parsed_goals(stg_matches(bind_schema(match_stream(spark, source, files_per_batch, file_pattern), schemas.MATCHES)), max_items)
+
+    def scored(batch: DataFrame) -> DataFrame:
+        goals = batch.select(F.from_json("goal", parsed.schema).alias("goal"), F.col("copies").alias("_copies"))
+        return facts.running_scores(goals.select("goal.*", "_copies")).select(facts.GOAL_COLUMNS)
+
+    run_stream(match_goals(parsed), store_batches(table, scored), os.path.join(work_dir, "checkpoint"))
     return read_goal_table(spark, table)
 
 
+def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """What the batches of a stream stored, with the number of the ``batch``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(table)
+
+
 def read_goal_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(facts.fct_match_goals(_no_matches(spark)).schema).parquet(table).select(facts.GOAL_COLUMNS)
+    """The goals of every match as the last batch that named it left them."""
+    schema = facts.fct_match_goals(_no_matches(spark)).schema
+    stored = read_stored(spark, table, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    latest = stored.groupBy("match_id").agg(F.max("batch").alias("batch"))
+    return stored.join(latest, ["match_id", "batch"], "left_semi").select(facts.GOAL_COLUMNS)
 
 
 # ---------------------------------------------------------------- standings
 
+SIDE = "match_id string, team_id string, team_name string, world_cup_id long, match_result string, goals_for long, goals_against long"
 
-def team_match_partials(fct_matches: DataFrame) -> DataFrame:
-    """Per team, edition and match id: summed results and goals of the rows seen.
-    Distinct counts stay exact because the match and edition keys are kept."""
+
+def mark_new_matches(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Mark the first row ever of each team in a match; later rows add results, not matches."""
+    seen = set(state.get[0]) if state.exists else set()
+    for rows in batches:
+        new = ~rows["team_id"].duplicated() & ~rows["team_id"].isin(seen)
+        seen.update(rows["team_id"])
+        yield rows.assign(new_match=new)
+    state.update(([*seen],))
+
+
+def edition_records(sides: DataFrame) -> DataFrame:
+    """What the rows of a batch add to the record of each team and edition."""
     r = F.col("match_result")
-    return A.team_sides(fct_matches, keep=("match_id", "world_cup_id")).groupBy(
-        "team_id", "team_name", "world_cup_id", "match_id"
-    ).agg(
-        F.count_if(r.isin(A.WIN, A.WIN_PEN)).alias("wins"),
-        F.count_if(r == A.DRAW).alias("draws"),
-        F.count_if(r.isin(A.LOSS, A.LOSS_PEN)).alias("losses"),
-        F.count_if(r == A.WIN_PEN).alias("wins_pen"),
-        F.count_if(r == A.LOSS_PEN).alias("losses_pen"),
-        F.sum("goals_for").alias("gf"),
-        F.sum("goals_against").alias("ga"),
+    return sides.groupBy("team_id", "team_name", "world_cup_id").agg(
+        F.count_if("new_match").alias("total_matches"),
+        F.count_if(r.isin(A.WIN, A.WIN_PEN)).alias("total_wins"),
+        F.count_if(r == A.DRAW).alias("total_draws"),
+        F.count_if(r.isin(A.LOSS, A.LOSS_PEN)).alias("total_losses"),
+        F.count_if(r == A.WIN_PEN).alias("wins_by_penalties"),
+        F.count_if(r == A.LOSS_PEN).alias("losses_by_penalties"),
+        F.sum("goals_for").alias("total_goals_for"),
+        F.sum("goals_against").alias("total_goals_against"),
     )
 
 
-def standings_from_partials(partials: DataFrame) -> DataFrame:
-    """The all-time record per team from team-match partials (same values as the
-    batch team_overall_performance)."""
-    agg = partials.groupBy("team_id", "team_name").agg(
-        F.size(F.collect_set("world_cup_id")).cast("bigint").alias("total_world_cups_played"),
-        F.count_distinct("match_id").alias("total_matches"),
-        F.sum("wins").alias("total_wins"),
-        F.sum("draws").alias("total_draws"),
-        F.sum("losses").alias("total_losses"),
-        F.sum("wins_pen").alias("wins_by_penalties"),
-        F.sum("losses_pen").alias("losses_by_penalties"),
-        F.sum("gf").alias("total_goals_for"),
-        F.sum("ga").alias("total_goals_against"),
+RECORD_SUMS = [
+    "total_matches", "total_wins", "total_draws", "total_losses", "wins_by_penalties", "losses_by_penalties",
+    "total_goals_for", "total_goals_against",
+]
+RECORD = "team_id string, team_name string, world_cup_id long, " + ", ".join(f"{c} long" for c in RECORD_SUMS)
+
+
+def standings(records: DataFrame) -> DataFrame:
+    """The all-time record per team from the records that the batches added."""
+    editions = records.groupBy("team_id", "team_name", "world_cup_id").agg(*[F.sum(c).alias(c) for c in RECORD_SUMS])
+    totals = editions.groupBy("team_id", "team_name").agg(
+        F.count("world_cup_id").alias("total_world_cups_played"), *[F.sum(c).alias(c) for c in RECORD_SUMS]
     )
-    return agg.select(
-        "team_id", "team_name", "total_world_cups_played", "total_matches", "total_wins", "total_draws",
-        "total_losses", "wins_by_penalties", "losses_by_penalties", "total_goals_for", "total_goals_against",
+    return totals.select(
+        "team_id", "team_name", "total_world_cups_played", *RECORD_SUMS,
         (F.col("total_goals_for") - F.col("total_goals_against")).alias("goal_difference"),
         round_ratio(F.col("total_goals_for"), F.col("total_matches")).alias("avg_goals_for_per_match"),
         round_ratio(F.col("total_goals_against"), F.col("total_matches")).alias("avg_goals_against_per_match"),
-        round_ratio(F.col("total_wins"), F.col("total_matches"), precision=5, factor=100).alias("win_rate_pct"),
+        round_ratio(F.col("total_wins"), F.col("total_matches"), precision=20, factor=100).alias("win_rate_pct"),
     )
 
 
-TEAM_BUCKETS = 64
-
-
-def team_bucket(team_id):
-    """Hash bucket of a team; the partials store and the standings table are
-    partitioned by it, so a batch reads and rewrites only the buckets it touches."""
-    return F.pmod(F.xxhash64(team_id), F.lit(TEAM_BUCKETS)).cast("int")
-
-
-def standings_batch_handler(store: str, table: str):
-    """foreachBatch handler: store the batch's team-match partials by bucket, then
-    recompute the standings of the touched buckets from all their partials and
-    replace only those bucket partitions of the table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fm = facts.fct_matches(stg_matches(bind_schema(batch, schemas.MATCHES)))
-        parts = team_match_partials(fm).withColumn("bucket", team_bucket(F.col("team_id")))
-        parts.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(store, f"batch_id={batch_id}"))
-        # at most TEAM_BUCKETS small integers
-        touched = [r.bucket for r in parts.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        partials = spark.read.schema(parts.schema).parquet(store).where(F.col("bucket").isin(touched))
-        (standings_from_partials(partials.drop("bucket"))
-         .withColumn("bucket", team_bucket(F.col("team_id")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
-
-    return handle
-
-
 def stream_team_standings(spark: SparkSession, source: str, work_dir: str, files_per_batch: int | None = None,
                           file_pattern: str | None = None) -> DataFrame:
     """Run the standings stream over everything available and return the table."""
-    store, table, ckpt = (os.path.join(work_dir, d) for d in ("team_match_partials", "standings", "checkpoint"))
-    empty = standings_from_partials(team_match_partials(facts.fct_matches(_no_matches(spark))))
-    empty.withColumn("bucket", team_bucket(F.col("team_id"))).write.mode("ignore").partitionBy("bucket").parquet(table)
-    _run(match_stream(spark, source, files_per_batch, file_pattern), standings_batch_handler(store, table), ckpt)
-    return spark.read.schema(empty.schema).parquet(table).select(empty.columns)
+    table = os.path.join(work_dir, "edition_records")
+    matches = facts.fct_matches(stg_matches(bind_schema(match_stream(spark, source, files_per_batch, file_pattern), schemas.MATCHES)))
+    columns = [field.split()[0] for field in SIDE.split(", ")]
+    sides = A.team_sides(matches, keep=("match_id", "world_cup_id")).select(columns)
+    marked = sides.groupBy("match_id").applyInPandasWithState(
+        mark_new_matches, f"{SIDE}, new_match boolean", "teams array<string>", "update", "NoTimeout"
+    )
+    run_stream(marked, store_batches(table, edition_records), os.path.join(work_dir, "checkpoint"))
+    return standings(read_stored(spark, table, RECORD))

@@ -25,7 +25,7 @@ def wh(spark, base):
 @pytest.fixture(scope="module")
 def training(wh):
     history = FE.team_match_history(wh.fct_matches, wh.dim_world_cups)
-    return FE.training_dataset(wh.fct_matches, FE.pre_match_stats(history)).cache()
+    return FE.training_dataset(wh.fct_matches, FE.pre_match_stats(history), wh.dim_world_cups).cache()
 
 
 def test_predictions_ignore_the_results_they_are_compared_with(wh, training):

@@ -109,7 +109,7 @@ def test_dashboard_kpis(wh):
 
 def test_training_features(wh):
     pre = FE.pre_match_stats(FE.team_match_history(wh.fct_matches, wh.dim_world_cups))
-    rows = sorted(FE.training_dataset(wh.fct_matches, pre).collect(), key=lambda r: r.match_date)
+    rows = sorted(FE.training_dataset(wh.fct_matches, pre, wh.dim_world_cups).collect(), key=lambda r: r.match_date)
     got = [(round(r.diff_win_rate, 2), round(r.diff_avg_goals_for, 2), round(r.diff_avg_goals_against, 2),
             r.diff_experience, r.diff_is_host, r.result) for r in rows]
     assert got == [
@@ -174,7 +174,7 @@ def test_unplayed_match_is_a_draw_but_not_training_row(spark):
     av = [r for r in A.team_overall_performance(wh.fct_matches).collect() if r.team_name == "Avalon"][0]
     assert (av.total_matches, av.total_draws) == (4, 1)
     pre = FE.pre_match_stats(FE.team_match_history(wh.fct_matches, wh.dim_world_cups))
-    assert FE.training_dataset(wh.fct_matches, pre).count() == 4
+    assert FE.training_dataset(wh.fct_matches, pre, wh.dim_world_cups).count() == 4
 
 
 def test_items_past_the_limit_are_counted(spark):

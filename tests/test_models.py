@@ -20,7 +20,7 @@ def wh(spark, data_root):
 @pytest.fixture(scope="module")
 def result_models(wh):
     pre = FE.pre_match_stats(FE.team_match_history(wh.fct_matches, wh.dim_world_cups))
-    split = FE.temporal_split(FE.training_dataset(wh.fct_matches, pre)).cache()
+    split = FE.temporal_split(FE.training_dataset(wh.fct_matches, pre, wh.dim_world_cups)).cache()
     return M.ResultModels(split)
 
 

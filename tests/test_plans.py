@@ -48,12 +48,10 @@ def test_one_scan_per_event_fact(spark, data_root, name):
     assert plan.count("FileScan parquet") == 1, plan
 
 
-def test_training_rows_compute_prior_statistics_once(spark, data_root):
-    """The home and away sides of a training row come from one self-join of the
-    pre-match rows; once run, adaptive execution reuses that side's exchange, so the
-    final plan holds one window of each level rather than two."""
-    df = jobs.training_dataset(spark, os.path.join(data_root, "sf0.001"))
-    df.collect()
-    final = _plan(df).split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final, final
-    assert len(re.findall(r"\bWindow \[", final)) == 2, final
+def test_training_rows_stay_one_each(spark, data_root):
+    """Repeated match rows don't multiply, and the record of both sides comes from one pass."""
+    base = os.path.join(data_root, "odd")
+    df = jobs.training_dataset(spark, base)
+    history = jobs.team_match_history(spark, base)
+    assert df.count() == history.where("is_home = 1").count()
+    assert len(re.findall(r"\bWindow \[", _plan(df))) == 2
