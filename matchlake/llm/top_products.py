@@ -93,10 +93,10 @@ def _best(found: list[np.ndarray], k: int) -> np.ndarray:
     return rows[place < k]
 
 
-def search_group(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
+def search_group(queries: pa.Table, vectors: pa.Table, k: int, size: int) -> pa.Table:
     """The ``k`` largest products of each query with ``vectors`` that reach its ``floor``.
 
-    The vectors are read in buckets of falling length.  What a product must reach, over the
+    The vectors are read in buckets of ``size`` and falling length.  What a product must reach, over the
     lengths of query and bucket, is the cosine that the bucket must offer: above 1 the
     query is done; a high one leaves the vectors in the ranges of single coordinates, a
     lower one those long enough.  The floor of a query rises with its ``k``-th best."""
@@ -116,8 +116,8 @@ def search_group(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         asked, asked_lengths, asked_own, floor = wanted[part], wanted_lengths[part], own[part], floors[part].copy()
         asked_units = _units(asked, asked_lengths)
         best = np.empty((0, 4), "int64")
-        for start in range(0, len(rows), BUCKET):
-            bucket = slice(start, start + BUCKET)
+        for start in range(0, len(rows), size):
+            bucket = slice(start, start + size)
             reach = asked_lengths * lengths[start]
             with np.errstate(divide="ignore", invalid="ignore"):
                 cosine = np.where(floor > 0, floor * (1 - SLACK) / reach, -1.0)
@@ -154,6 +154,7 @@ def top_products(
     scale: int = 64,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    bucket: int = BUCKET,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query: ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; equal scores by the smaller id.
@@ -171,7 +172,7 @@ def top_products(
     spark = vectors.sparkSession
     rows = materialize(integer_vectors(vectors, scale, id_col, vector_col), "integer-vectors")
     count = rows.count()
-    per_task = min(TASK_BUCKETS * BUCKET, max(BUCKET, count // max(1, 2 * spark.sparkContext.defaultParallelism)))
+    per_task = min(TASK_BUCKETS * bucket, max(bucket, count // max(1, 2 * spark.sparkContext.defaultParallelism)))
     grouped = materialize(in_length_groups(rows, per_task), "length-groups")
     groups = materialize(grouped.select("group").distinct(), "length-group-names")
     asking = queries.select(F.col(id_col).cast("long").alias("vec_id")).distinct()
@@ -186,7 +187,7 @@ def top_products(
         chosen = grouped.join(into, "group", "left_semi")
         copies = chosen.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         return tasks.groupBy("group", "block").cogroup(copies.groupBy("group", "block")).applyInArrow(
-            lambda queries, vectors: search_group(queries, vectors, k), FOUND
+            lambda queries, vectors: search_group(queries, vectors, k, bucket), FOUND
         )
 
     longest = groups.groupBy("group.size").agg(F.min("group").alias("group")).select("group")

@@ -7,7 +7,6 @@ import re
 import numpy as np
 
 from made_up import documents, odd_documents, sentence
-from matchlake.llm import top_products as T
 from matchlake.llm.lexical import ranked_search
 from matchlake.llm.top_products import top_products
 
@@ -30,8 +29,7 @@ def all_products(rows, asks, k):
     return sorted(out)
 
 
-def test_largest_products_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(T, "BUCKET", 50)
+def test_largest_products_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 8))
     points = centres[rng.integers(0, 12, 600)] + 0.1 * rng.standard_normal((600, 8))
@@ -40,9 +38,11 @@ def test_largest_products_equal_those_of_all_pairs(spark, monkeypatch):
     rows += [(600 + i, rows[7][1]) for i in range(300)]  # one vector many times
     rows += [(900, None), (901, [1.0] * 7 + [None]), (902, [float("nan")] * 8), (903, [0.0] * 8), (None, [9.0] * 8), (7, rows[9][1])]
     table, asks = vectors(spark, rows), {i for i in range(904) if i % 7 == 0}
-    found = top_products(table, table.where("vec_id % 7 = 0"), k=5)
-    assert found.columns == ["query_id", "rank", "vec_id", "score"]
-    assert sorted(map(tuple, found.collect())) == all_products(rows, asks, 5)
+    want = all_products(rows, asks, 5)
+    for bucket in (16, 4096):
+        found = top_products(table, table.where("vec_id % 7 = 0"), k=5, bucket=bucket)
+        assert found.columns == ["query_id", "rank", "vec_id", "score"]
+        assert sorted(map(tuple, found.collect())) == want
 
 
 def test_few_or_no_vectors_give_what_there_is(spark):
