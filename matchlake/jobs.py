@@ -21,6 +21,7 @@ from .plans import models as M
 from .plans import players
 from .plans import publish as P
 from .plans import quality as Q
+from .plans import release as R
 from .plans import staging
 from .plans.facts import running_score_timeline as _timeline
 from .plans.warehouse import Warehouse
@@ -537,6 +538,29 @@ def build_warehouse(spark, base_dir):
     return P.build_warehouse(load_raw(spark, base_dir), _work_dir(spark, "warehouse"), MAX_ITEMS)
 
 
+def release_warehouse(spark, base_dir):
+    """Release the warehouse without the latest edition, then with it, and report what the
+    second release changed."""
+    root, raw = _work_dir(spark, "releases"), load_raw(spark, base_dir)
+    latest = raw.matches.agg(F.max("Year")).first()[0]
+    earlier = RawTables(raw.tournaments, raw.rankings, raw.matches.where(F.col("Year") < F.lit(latest).cast("long")))
+    before, after = (R.publish_release(tables, root, MAX_ITEMS) for tables in (earlier, raw))
+    return R.compare_releases(spark, root, before, after)
+
+
+TEAM_EDITIONS = """
+select world_cup_id, total_matches, wins, draws, losses, win_rate_pct
+from analytics_team_by_world_cup where team_name = :team and world_cup_id >= :since"""
+
+
+def query_warehouse(spark, base_dir, text: str = TEAM_EDITIONS, **values):
+    """Publish the warehouse and answer SQL over it from another session."""
+    root = _work_dir(spark, "releases")
+    R.publish_release(load_raw(spark, base_dir), root, MAX_ITEMS)
+    values = values or ({"team": "West Germany", "since": 1954} if text == TEAM_EDITIONS else {})
+    return R.WarehouseReader(spark, root).sql(text, **values)
+
+
 def incremental_warehouse_refresh(spark, base_dir, batch_editions: int = 3):
     """Build the warehouse from the match rows of all but the latest editions, then
     add the latest editions' rows as a new batch and refresh what they touch."""

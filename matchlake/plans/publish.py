@@ -87,10 +87,11 @@ def core_path(root: str, name: str) -> str:
 
 def write_core(df: DataFrame, root: str, name: str, editions_only: bool = False) -> None:
     """Store a core table.  Facts are partitioned by edition; with ``editions_only``
-    only the edition partitions present in ``df`` are replaced."""
+    only the edition partitions present in ``df`` are replaced.  Rows are first brought
+    together by edition, so that one has few files, and large ones are split."""
     writer = df.write.mode("overwrite")
     if name in FACTS:
-        writer = writer.partitionBy("world_cup_id").option(
+        writer = df.hint("rebalance", "world_cup_id").write.mode("overwrite").partitionBy("world_cup_id").option(
             "partitionOverwriteMode", "dynamic" if editions_only else "static"
         )
     writer.parquet(core_path(root, name))
