@@ -15,12 +15,15 @@ from . import session
 from .plans import analytics as A
 from .plans import approx as X
 from .plans import backtest as B
+from .plans import calibration
 from .plans import facts
 from .plans import features as FE
+from .plans import intervals
 from .plans import models as M
 from .plans import players
 from .plans import publish as P
 from .plans import quality as Q
+from .plans import reconcile
 from .plans import release as R
 from .plans import staging
 from .plans.facts import running_score_timeline as _timeline
@@ -235,6 +238,11 @@ def score_event_mismatches(spark, base_dir):
     return A.score_event_mismatches(w.fct_matches, w.goal_events)
 
 
+def reconcile_scorer_reports(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return reconcile.reconcile_scorer_reports(spark.read.parquet(table_path(base_dir, "scorer_reports")), w.fct_matches, w.goal_events)
+
+
 def running_score_timeline(spark, base_dir):
     return _timeline(_wh(spark, base_dir).stg_matches)
 
@@ -407,6 +415,16 @@ def predict_matchups(spark, base_dir):
     return M.predict_matchups(M.score_fixtures(w.raw.fixtures, stats, classifier, scaling, g_model, vocab))
 
 
+def matchup_intervals(spark, base_dir):
+    w = _wh(spark, base_dir)
+    split = session.materialize(_split(w), "training-split")
+    return intervals.matchup_intervals(w.raw.fixtures, FE.latest_team_stats(w.fct_matches), split)
+
+
+def result_calibration(spark, base_dir, n: int = 3):
+    return calibration.result_calibration(_training(_wh(spark, base_dir)), n)
+
+
 def fixture_prediction_accuracy(spark, base_dir):
     """Predict the latest scored edition from all earlier ones."""
     w = _wh(spark, base_dir)
