@@ -18,7 +18,7 @@ from .plans import backtest as B
 from .plans import calibration
 from .plans import facts
 from .plans import features as FE
-from .plans import intervals
+from .plans import form, intervals, knockout
 from .plans import models as M
 from .plans import players
 from .plans import publish as P
@@ -32,6 +32,7 @@ from .sources import csv_files, ingest
 from .sources.raw import RawTables, load_raw, read_matches, read_table, table_path
 from .sources.schemas import MATCHES, RAW_SOURCES
 from .streaming import jobs as S
+from .streaming import monitor
 
 #: Items of an event list that the published facts hold; dropped_event_items counts the rest.
 MAX_ITEMS = 15
@@ -102,6 +103,15 @@ def stadium_summary(spark, base_dir):
     return A.stadium_summary(w.dim_stadiums, w.raw.matches, w.fct_matches)
 
 
+def stadium_form(spark, base_dir):
+    return form.stadium_form(_wh(spark, base_dir).stg_matches)
+
+
+def team_comebacks(spark, base_dir):
+    w = _wh(spark, base_dir)
+    return form.team_comebacks(w.fct_matches, w.goal_events)
+
+
 def fct_match_goals(spark, base_dir):
     return _stored(spark, base_dir, "fct_match_goals")
 
@@ -421,6 +431,11 @@ def matchup_intervals(spark, base_dir):
     return intervals.matchup_intervals(w.raw.fixtures, FE.latest_team_stats(w.fct_matches), split)
 
 
+def title_chances(spark, base_dir, n: int = 32):
+    w = _wh(spark, base_dir)
+    return knockout.title_chances(w.stg_rankings, FE.latest_team_stats(w.fct_matches), _result_models(w), n)
+
+
 def result_calibration(spark, base_dir, n: int = 3):
     return calibration.result_calibration(_training(_wh(spark, base_dir)), n)
 
@@ -629,6 +644,12 @@ def stream_team_standings(spark, base_dir):
     return S.stream_team_standings(spark, folder, _work_dir(spark, "standings-stream"), file_pattern=pattern)
 
 
+def monitor_match_quality(spark, base_dir, limit: float = 0.05):
+    folder, pattern = _match_files(spark, base_dir)
+    tournaments = load_raw(spark, base_dir).tournaments
+    return monitor.monitor_match_quality(spark, folder, tournaments, _work_dir(spark, "quality-stream"), limit, file_pattern=pattern)
+
+
 # ---------------------------------------------------------------- approximate
 
 

@@ -738,6 +738,75 @@ SELECT f.fixture_id, f.team_a, f.team_b,
   CAST(0 AS INTEGER) AS diff_is_host
 FROM fixtures f LEFT JOIN latest_team_stats a ON a.team_name = f.team_a LEFT JOIN latest_team_stats b ON b.team_name = f.team_b"""
 
+STADIUM_FORM_SQL = f"""WITH {STG_MATCHES_CTE},
+home_rows AS (
+  SELECT trim(string_split(stadium_name, ',')[1]) AS stadium_name, trim(home_team_name) AS team_name,
+    sign(home_team_score - away_team_score) AS goals,
+    coalesce(sign(home_team_penalty_shootout_score - away_team_penalty_shootout_score), 0) AS shootout,
+    CASE WHEN goals <> 0 THEN goals ELSE shootout END AS outcome
+  FROM stg_matches WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL AND trim(stadium_name) <> ''
+),
+places AS (SELECT DISTINCT stadium_name, team_name FROM home_rows),
+counts AS (
+  SELECT p.stadium_name, p.team_name, h.stadium_name = p.stadium_name AS here, count(*) AS n,
+    count(*) FILTER (WHERE outcome > 0) AS w, count(*) FILTER (WHERE outcome = 0) AS d,
+    count(*) FILTER (WHERE outcome < 0) AS l
+  FROM places p JOIN home_rows h USING (team_name) GROUP BY ALL
+),
+form AS (
+  SELECT h.*, coalesce(e.n, 0) AS en, coalesce(e.w, 0) AS ew, coalesce(e.d, 0) AS ed, coalesce(e.l, 0) AS el
+  FROM counts h LEFT JOIN counts e ON e.stadium_name = h.stadium_name AND e.team_name = h.team_name AND NOT e.here
+  WHERE h.here
+)
+SELECT md5(stadium_name) AS stadium_id, stadium_name, md5(team_name) AS team_id, team_name,
+  n AS matches_here, w AS wins_here, d AS draws_here, l AS losses_here,
+  en AS matches_elsewhere, ew AS wins_elsewhere, ed AS draws_elsewhere, el AS losses_elsewhere,
+  {_ratio('w', 'n', precision=5, factor=100)} AS win_rate_here_pct,
+  {_ratio('ew', 'en', precision=5, factor=100)} AS win_rate_elsewhere_pct,
+  {_ratio('(w * en - ew * n)', '(n * en)', precision=5, factor=100)} AS win_rate_gap_pct
+FROM form"""
+
+TEAM_COMEBACKS_SQL = f"""WITH {GOALS_CTE},
+once AS (SELECT DISTINCT match_id, goal_id, minute_numeric, CASE WHEN credited_home THEN 1 ELSE -1 END AS ahead FROM goals),
+course AS (
+  SELECT match_id, sum(ahead) OVER (PARTITION BY match_id ORDER BY minute_numeric NULLS FIRST, goal_id) AS lead,
+    sum(ahead) OVER (PARTITION BY match_id) AS last FROM once
+),
+sides AS (
+  SELECT DISTINCT match_id, home_team_name, away_team_name, home_team_name AS team_name, 1 AS side FROM fct_matches
+  UNION ALL SELECT DISTINCT match_id, home_team_name, away_team_name, away_team_name, -1 FROM fct_matches
+),
+played AS (
+  SELECT team_name, bool_or(lead * side < 0) AS trailed, bool_or(lead * side > 0) AS led, max(last * side) AS last
+  FROM sides JOIN course USING (match_id) WHERE home_team_name <> away_team_name
+  GROUP BY match_id, home_team_name, away_team_name, team_name
+)
+SELECT team_name, count(*) FILTER (WHERE trailed) AS matches_trailed,
+  count(*) FILTER (WHERE trailed AND last > 0) AS trailed_won, count(*) FILTER (WHERE trailed AND last = 0) AS trailed_drawn,
+  count(*) FILTER (WHERE led) AS matches_led,
+  count(*) FILTER (WHERE led AND last = 0) AS led_drawn, count(*) FILTER (WHERE led AND last < 0) AS led_lost
+FROM played WHERE trailed OR led GROUP BY team_name"""
+
+MONITOR_MATCH_QUALITY_SQL = f"""WITH {FCT_MATCHES_CTE},
+rows_seen AS (
+  SELECT *, count(*) OVER (PARTITION BY match_id) > 1 AS repeated,
+    world_cup_id NOT IN (SELECT "Year" FROM tournaments) AS orphan FROM fct_matches
+),
+rules AS (
+  SELECT world_cup_id, count(*) AS checked_rows, unnest([
+    {{'t': 'not_null', 'c': 'stadium_id', 'n': count(*) FILTER (WHERE stadium_id IS NULL)}},
+    {{'t': 'not_null', 'c': 'home_team_score', 'n': count(*) FILTER (WHERE home_team_score IS NULL)}},
+    {{'t': 'not_null', 'c': 'away_team_score', 'n': count(*) FILTER (WHERE away_team_score IS NULL)}},
+    {{'t': 'not_null', 'c': 'match_attendance', 'n': count(*) FILTER (WHERE match_attendance IS NULL)}},
+    {{'t': 'unique', 'c': 'match_id', 'n': count(*) FILTER (WHERE repeated)}},
+    {{'t': 'relationships', 'c': 'world_cup_id', 'n': count(*) FILTER (WHERE orphan)}},
+    {{'t': 'not_negative', 'c': 'home_team_score', 'n': count(*) FILTER (WHERE home_team_score < 0)}},
+    {{'t': 'not_negative', 'c': 'away_team_score', 'n': count(*) FILTER (WHERE away_team_score < 0)}}]) AS r
+  FROM rows_seen GROUP BY world_cup_id
+)
+SELECT world_cup_id, r.t AS rule_type, r.c AS column_name, checked_rows, r.n AS failures, r.n / checked_rows > 0.05 AS is_alert
+FROM rules"""
+
 MOST_CARDED_PLAYERS_SQL = f"""WITH {CARDS_CTE},
 c AS (SELECT *, strip_accents(lower(player_name)) AS k FROM fct_match_cards
       WHERE player_name IS NOT NULL AND trim(player_name) <> ''),
@@ -1131,6 +1200,9 @@ EXPECTED_SQL = {
     "check_record_consistency": CHECK_RECORD_CONSISTENCY_SQL,
     "check_no_negative_goals": CHECK_NO_NEGATIVE_GOALS_SQL,
     "check_percentages": CHECK_PERCENTAGES_SQL,
+    "stadium_form": STADIUM_FORM_SQL,
+    "team_comebacks": TEAM_COMEBACKS_SQL,
+    "monitor_match_quality": MONITOR_MATCH_QUALITY_SQL,
     "stream_goal_facts": FCT_MATCH_GOALS_SQL,
     "stream_team_standings": TEAM_OVERALL_PERFORMANCE_SQL,
     "build_warehouse": BUILD_WAREHOUSE_SQL,

@@ -29,15 +29,16 @@ from .analytics import team_sides
 
 LOG_LOSS_EPS = 1e-15
 MAX_GOALS = 6
-FOREST_PARTITIONS = 64
+#: Partitions of a forest's training rows; more suit clusters of many cores, and give another forest.
+FOREST_PARTITIONS = 16
 
 
-def in_fixed_partitions(df: DataFrame) -> DataFrame:
-    """``df`` dealt by content over ``FOREST_PARTITIONS`` partitions, sorted in each.
+def in_fixed_partitions(df: DataFrame, partitions: int = FOREST_PARTITIONS) -> DataFrame:
+    """``df`` dealt by content over a set number of partitions, sorted in each.
 
     A forest draws its samples partition by partition, so that the seed fixes the model
     only together with the partitions: these are the same on any cluster."""
-    return df.repartition(FOREST_PARTITIONS, *df.columns).sortWithinPartitions(*df.columns)
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 # ---------------------------------------------------------------- scaling
@@ -95,12 +96,13 @@ def fit_logistic(train: DataFrame) -> LogisticRegressionModel:
     return lr.fit(train)
 
 
-def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 5, min_rows: int = 20, seed: int = 42):
+def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 5, min_rows: int = 20, seed: int = 42,
+               partitions: int = FOREST_PARTITIONS):
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
         maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed,
     )
-    return rf.fit(in_fixed_partitions(train))
+    return rf.fit(in_fixed_partitions(train, partitions))
 
 
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
