@@ -12,12 +12,13 @@ MIN_SITES = 3
 #: Base-2 logarithm of a sketch's registers; the relative error is about 1.04 / sqrt(2**k).
 SKETCH_BITS = 12
 #: Bits that tell the first character of a common wording, and each further one.
-FIRST_BITS, MORE_BITS = 4.0, 1.5
+FIRST_BITS, MORE_BITS = 2.5, 1.5
 
 
 def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """The lines of ``lines(doc_id, site, line)`` that at least ``min_sites`` sites have:
-    ``(line, first_doc, sites)``, with the smallest id among the documents that have it.
+    ``(line, first_doc, copies, sites)``, with the smallest id among the documents that have
+    it and the number of times that it stands in them.
 
     Every line's sites go into a HyperLogLog sketch, merged in the shuffle.  Lines whose
     estimate is within four standard errors of the threshold, and at least one site, get
@@ -26,6 +27,7 @@ def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(sketch_bits))).alias("sites"),
         F.min("doc_id").alias("first_doc"),
+        F.count("*").alias("copies"),
     )
     margin = max(1.0, 4 * 1.04 * min_sites / 2 ** (sketch_bits / 2))
     spread = materialize(spread.where(F.col("sites") >= min_sites - margin), "line-sites")
@@ -35,14 +37,14 @@ def line_sites(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int =
         .groupBy("line")
         .agg(F.count_distinct("site").alias("exact_sites"))
     )
-    counted = spread.where(near).join(exact, "line").select("line", "first_doc", F.col("exact_sites").alias("sites"))
+    counted = spread.where(near).join(exact, "line").select("line", "first_doc", "copies", F.col("exact_sites").alias("sites"))
     return counted.where(F.col("sites") >= min_sites).unionByName(spread.where(~near))
 
 
-def sites_by_chance(chars: Column, lines: int) -> Column:
-    """Sites that a common wording of ``chars`` characters reaches among so many lines
-    without being copied: short ones, such as "It was.", recur wherever people write."""
-    return F.floor(lines * F.pow(F.lit(2.0), -(FIRST_BITS + MORE_BITS * (chars - 1))))
+def share_by_chance(chars: Column) -> Column:
+    """Share of all lines that a common wording of ``chars`` characters has without being
+    copied: short ones, such as "It was.", recur wherever people write."""
+    return F.pow(F.lit(2.0), -(FIRST_BITS + MORE_BITS * (chars - 1)))
 
 
 def _row(id_col: str, text_col: str) -> Column:
@@ -79,14 +81,14 @@ def boilerplate(
     lines = materialize(lines, "line-hashes")
     common = materialize(line_sites(lines, min_sites, sketch_bits), "boilerplate-lines")
     shared = lines.join(common, "line").withColumn("stays", F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    shared = shared.select("doc_id", "row", "nth", "place", "chars", "sites", "stays")
+    shared = shared.select("doc_id", "row", "nth", "place", "chars", "copies", "stays")
     # Rows that repeat an id and a text have the same lines.
     shared = shared.repartition("doc_id", "row").dropDuplicates(["doc_id", "row", "nth"])
     block = F.col("nth") - F.row_number().over(Window.partitionBy("doc_id", "row").orderBy("nth"))
     wording = F.sum("chars").over(Window.partitionBy("doc_id", "row", "block"))
     judged = shared.withColumn("block", block).withColumn("wording", wording)
     return (
-        judged.where(~F.col("stays") & (F.col("sites") >= min_sites + sites_by_chance(F.col("wording"), lines.count())))
+        judged.where(~F.col("stays") & (F.col("copies") >= lines.count() * share_by_chance(F.col("wording"))))
         .groupBy("doc_id", "row")
         .agg(F.collect_set("place").alias("places"))
     )
