@@ -19,7 +19,8 @@ def folder(spark, tmp_path_factory):
     good = [(k, sentence(k, 60) + f".\nShared line {k % 2}.", "en", "abcd"[k % 4], 1) for k in range(100, 180)]
     odd = [good[0], good[0], (200, None, None, None, None), (201, "", "en", "a", 0), (None, sentence(7, 50), "en", "a", 1)]
     docs = spark.createDataFrame(bad + good + odd, "doc_id long, text string, lang string, source string, n_chars long")
-    clashing = {name: F.lit(1) for name in ("score", "copies", "kept", "size", "place", "component_id", "fingerprint", "words")}
+    clashing = {name: F.lit(1) for name in ("score", "copies", "kept", "size", "place", "component_id", "fingerprint", "words", "_score", "_text", "_row",
+                                             "_doc", "_places", "_copies", "_copy", "_all", "_lines", "a.b")}
     docs.withColumns(clashing).write.parquet(f"{path}/documents.parquet")
     labels = [(k, int(k >= 100), 0) for k in [*range(0, 40, 2), *range(100, 180, 2)]]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
@@ -45,6 +46,7 @@ def test_quality_keeps_clean_documents(spark, docs, folder):
     kept = ids(STAGES["quality"](spark, docs, folder))
     assert not kept.keys() & {*range(40)}
     assert kept.keys() >= {*range(100, 180)} and kept[100] == 3
+    assert sum(doc < 0 for doc in kept) == 1 and None not in kept
 
 
 def test_near_copies_leave_one_row(spark, docs, folder):
@@ -62,5 +64,7 @@ def test_repeated_rows_enter_the_mix_once_each(spark, docs, folder):
 
 def test_whole_pipeline(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
-    assert {r["doc_id"] for r in packed.collect()} <= {*range(100, 180), 200, 201}
+    known = {*range(100, 180), 200, 201}
+    # The document without an id has one of its own by now.
+    assert len({r["doc_id"] for r in packed.collect()} - known) == 1
     assert packed.where("words > 0").count() > 80
