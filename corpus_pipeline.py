@@ -3,6 +3,9 @@ copies, mix the sources to their weights, and pack the rest into training sequen
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,19 +14,46 @@ from matchlake.llm.words import word_count
 from matchlake.session import run_dir
 
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def with_other_columns(stage: Callable) -> Callable:
+    """``stage`` for documents with any columns besides ``COLUMNS``: they travel through it in
+    one, so that none can clash with a name that a stage uses."""
+
+    @wraps(stage)
+    def carried(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*COLUMNS, F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns"))
+        return stage(spark, packed, sf_dir).select("*", "other_columns.*").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+    return carried
+
+
+@with_other_columns
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts, learnt from all labels."""
+    """Documents that the quality classifier accepts, learnt from all labels.
+
+    Null and empty texts are scored like any others, and rows that repeat stay as often as
+    they stand.  Rows without an id get a negative one, by which later stages can tell them
+    apart."""
     ranking = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    kept = quality.score(docs, ranking, keep=tuple(docs.columns), score_col="_score")
-    return kept.where(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
+    scored = quality.score(docs, ranking, keep=tuple(docs.columns), score_col="_score")
+    kept = scored.where(F.col("_score") >= quality.THRESHOLD).select(*docs.columns)
+    return kept.withColumn("doc_id", F.coalesce("doc_id", -1 - F.monotonically_increasing_id()))
 
 
+@with_other_columns
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, its text without lines that other sites had before."""
+    """Every document, its text without lines that other sites had before.  A null text stays
+    null, and a document stays if no line is left."""
     cleaned = line_dedup.remove_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@with_other_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group.  Of rows that repeat an id and a text, one
     stays; rows without an id, to which no later result could refer, go."""
@@ -31,6 +61,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
+@with_other_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it.  Rows that repeat an id are
     documents of their own; rows without an id go."""
@@ -46,7 +77,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of a document in the training sequences."""
+    """The place of every piece of a document in the training sequences.  Null and empty texts
+    have one piece without words; each row that repeats is packed."""
     return packing.pack(docs)
 
 
