@@ -7,6 +7,7 @@ import re
 
 import duckdb
 import numpy as np
+import pytest
 import xxhash
 from made_up import documents, no_documents, odd_documents, sentence
 
@@ -138,7 +139,7 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
         [914, [math.inf] * 16, 0], [915, rows[0][1], None], [916, [], 0], [917, rows[0][1][:8], 0],
     ]
     table = spark.createDataFrame([(*r, "z") for r in rows + odd], "vec_id long, embedding array<double>, label int, task string")
-    found = {r["vec_id"]: r for r in vector_dedup.near_vectors(table).collect()}
+    found = {r["vec_id"]: r for r in vector_dedup.near_vectors(table, window=32).collect()}
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
     label = {i: k for i, _, k in rows}
     linked = lambda a, b: a != b and label[a] == label[b] and float(unit[a] @ unit[b]) >= 0.93
@@ -150,16 +151,28 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert vector_dedup.near_vectors(table.where("false")).count() == 0
 
 
-def test_pairs_in_a_large_label_are_found(spark):
+@pytest.mark.parametrize("shared", [0.0, 0.8])
+def test_pairs_in_a_large_label_are_found(spark, shared):
+    """Also where all vectors of the label share a direction, with ``shared`` as mean cosine."""
     pick = np.random.default_rng(6)
-    rows = pick.standard_normal((6000, 32))
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rest = unit(pick.standard_normal((10_000, 48)))
     # Every vector of the first 500 has a partner just above the threshold.
-    aside = pick.standard_normal((500, 32))
-    aside -= (aside * rows[:500]).sum(axis=1, keepdims=True) * rows[:500]
-    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    rows = np.concatenate((rows, 0.931 * rows[:500] + math.sqrt(1 - 0.931**2) * aside))
+    aside = pick.standard_normal((500, 48))
+    aside = unit(aside - (aside * rest[:500]).sum(axis=1, keepdims=True) * rest[:500])
+    cosine = (0.932 - shared) / (1 - shared)
+    rest = np.concatenate((rest, cosine * rest[:500] + math.sqrt(1 - cosine**2) * aside))
+    rows = np.concatenate((np.full((len(rest), 1), math.sqrt(shared)), math.sqrt(1 - shared) * rest), axis=1)
     table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
-    found = vector_dedup.near_vectors(table, window=4).where("not kept").count()
-    assert 495 <= found <= 500
-    assert vector_dedup.passes_for(10**7, 0.93) > vector_dedup.passes_for(10**4, 0.93) >= 12
+    near = np.triu(rows @ rows.T >= 0.93, 1).sum()
+    found = vector_dedup.near_vectors(table).agg({"n_links": "sum"}).first()[0] // 2
+    assert near >= 500 and 0.99 * near <= found <= near
+
+
+def test_vectors_under_one_id_or_none_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (None, [0.0, 2.0], 0), (None, [-1.0, 0.0], 0), (5, [1e-200, 0.0], 0), (6, [1e300, 1e299], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_dedup.near_vectors(table).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"], r["component_id"] or 0) for r in found) == [
+        (0, 0, 0), (0, 1, 1), (1, 1, 1), (1, 2, 1), (5, 2, 1), (6, 2, 1),
+    ]
