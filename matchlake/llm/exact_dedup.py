@@ -15,6 +15,8 @@ from matchlake.session import materialize
 
 #: Bytes that decide whether a chunk ends after them.
 WINDOW = 8
+#: Bytes that are searched for places at once.
+SLICE = 1 << 20
 #: An odd constant whose product with the window spreads over the upper bits.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,15 +41,23 @@ def normalize(text: bytes) -> bytes:
 
 
 def chunk_ends(text: bytes, mean_bits: int) -> list[int]:
-    """Ends of the content-defined chunks of ``text``: about one in ``2 ** mean_bits``
-    places, chosen by the eight bytes before it alone, so that equal passages are cut
-    alike wherever they stand."""
-    if len(text) <= WINDOW:
-        return [len(text)] if text else []
-    windows = np.ndarray((len(text) - WINDOW + 1,), "<u8", text, strides=(1,))
-    found = np.flatnonzero((windows * MIX) >> np.uint64(64 - mean_bits) == 0) + WINDOW
-    ends = found.tolist()
-    return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
+    """Ends of the content-defined chunks of ``text``.
+
+    About one in ``2 ** mean_bits`` places may end a chunk, chosen by the eight bytes before it
+    alone, so that equal passages are cut alike wherever they stand.  Chunks have at least a
+    quarter of that length, but for the last one, and at most eight times as much.
+    """
+    least, most = max(1, 2**mean_bits // 4), 2**mean_bits * 8
+    ends, last = [], 0
+    for start in range(0, len(text) - WINDOW + 1, SLICE):
+        windows = np.ndarray((min(SLICE, len(text) - WINDOW + 1 - start),), "<u8", text, start, (1,))
+        places = np.flatnonzero((windows * MIX) >> np.uint64(64 - mean_bits) == 0) + start + WINDOW
+        while (at := np.searchsorted(places, last + least)) < len(places):
+            # A place too far away comes nearer by cuts at the greatest length.
+            last = int(min(places[at], last + most))
+            ends.append(last)
+    ends += range(last + most, len(text), most)
+    return ends if not text or ends and ends[-1] == len(text) else [*ends, len(text)]
 
 
 def recipes(

@@ -109,6 +109,19 @@ def test_exact_duplicates_equal_normalised_texts(spark):
     assert exact_dedup.exact_duplicates(no_documents(spark)).count() == 0
 
 
+def test_chunks_have_bounds():
+    pick = random.Random(8)
+    noise, other = pick.randbytes(300_000), pick.randbytes(50_000)
+    nothing = bytes(3_000_000)
+    for text in (noise, nothing, other + nothing + noise, b"x" * 3_000_000, b"12345678", b"1"):
+        ends = exact_dedup.chunk_ends(text, 11)
+        sizes = [b - a for a, b in zip([0, *ends], ends)]
+        assert ends[-1] == len(text) and max(sizes) <= 8 * 2048 and all(size >= 512 for size in sizes[:-1])
+    cuts = lambda text: {text[a:b] for a, b in zip([0, *exact_dedup.chunk_ends(text, 11)], exact_dedup.chunk_ends(text, 11))}
+    assert len(cuts(noise) & cuts(other + noise)) > 0.9 * len(cuts(noise))
+    assert exact_dedup.chunk_ends(b"", 11) == []
+
+
 def test_exact_duplicates_equal_sql(spark, data_root):
     path = f"{data_root}/odd/documents.parquet"
     con = duckdb.connect()
