@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,8 +27,9 @@ from matchlake.llm import (
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
-#: The key from which surrogates follow; a deployment sets one of its own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "change me")
+#: The key from which surrogates follow.  Without one in the environment each process draws its
+#: own, so that nobody can recompute surrogates from guessed values; set it to repeat a run.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def _read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

@@ -7,41 +7,57 @@ from pyspark.sql import functions as F
 
 from matchlake.session import materialize
 
-#: Forms of address, which tell a name and its gender.
-MALE = ("Mr", "Herr", "Monsieur", "Señor", "Signor", "господин")
-FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Signora", "госпожа")
-
-#: Telephone numbers: in groups of three or four digits; with a country code, in any groups;
-#: and without one, as written in Germany, France and Spain.
+#: Forms of address, which tell a name and its gender, and titles, which tell a name only.
+MALE = ("Mr", "MR", "Herr", "HERR", "Monsieur", "Señor", "Signor", "господин")
+FEMALE = ("Mrs", "MRS", "Ms", "MS", "Miss", "Frau", "FRAU", "Madame", "Señora", "Signora", "госпожа")
+TITLES = ("Dr", "DR", "Prof", "Professor", "Doktor")
+#: Names that are also words of the calendar; alone, they are taken for those.
+CALENDAR = ("April", "May", "June", "August", "Mai", "Juni", "Monday", "Friday", "Sunday", "Sommer", "Winter")
+#: A word of a name, also with an apostrophe or hyphen inside, and what may stand before the
+#: last one: other such words, initials and particles.
+NAME = r"\p{Lu}(?:['’](?=\p{Lu})|\p{L})+(?:-\p{Lu}\p{L}+)*"
+PARTICLES = r"(?:von|van|der|den|de|del|della|di|da|du|la|le|zu|zur|vom)"
+PERSON = rf"(?:(?:\p{{Lu}}\.|{PARTICLES}|{NAME}) ){{0,3}}{NAME}"
+
+#: Telephone numbers: with a country code, in any groups; as written in North America, where
+#: no group of three starts with 0 or 1; and as written in Germany, France and Spain.
 PHONES = (
     r"(?<!\w)(?:\+|(?<![.,])00)(?:1(?:[ .()-]{0,2}[0-9]){10}|[2-9](?:[ ./()-]{0,2}[0-9]){7,14})(?!\w)",
-    r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?!\w)",
-    r"(?<![\w.,])0[1-9](?:[ .-]?[0-9]{2}){4}(?!\w)",
-    r"(?<![\w.,])(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})(?: ?[/-] ?| )?[0-9]{2,8}(?:[ -]?[0-9]{2,5}){1,3}(?!\w)",
-    r"(?<![\w.,])[6-9][0-9](?:[0-9] [0-9]{2}| [0-9]{3})(?: [0-9]{2}){2}(?!\w)",
+    r"(?<![\w.,-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![\w-]| ?(?:[mck]?m|k?g|ml|l|%|€|\$)(?!\w))",
+    r"(?<![\w.,])(?<![0-9][ -])0[1-9](?:[ .-]?[0-9]{2}){4}(?!\w)",
+    r"(?<![\w.,])(?<![0-9][ -])(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})(?: ?[/-] ?| )?[0-9]{2,8}(?:[ -]?[0-9]{2,5}){1,3}(?!\w)",
+    r"(?<![\w.,])(?<![0-9][ -])[6-9][0-9](?:[0-9] [0-9]{2}| [0-9]{3})(?: [0-9]{2}){2}(?!\w)",
 )
+
+
+def _addressed(forms: tuple[str, ...]) -> str:
+    """A name after one of ``forms``, between which and the name titles may stand."""
+    return rf"(?<!\p{{L}})(?:{'|'.join(forms)})\.? (?:(?:{'|'.join(TITLES)})\.? )*{PERSON}"
+
+
 #: What is looked for, by kind, in order of preference where two would match.  The words
-#: that introduce a secret or a name belong to the match and stay in the text.
+#: that introduce a secret or a name belong to the match and stay in the text.  Numbers of
+#: books are none of cards.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+",
     "ip": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])",
     "iban": r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
-    "card": r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
+    "card": r"(?<![\w-])(?!97[89](?:[ -]?[0-9]){10}(?![ -]?[0-9]))[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}(?:[ -]?[0-9]{1,3})?|[ -][0-9]{6}[ -][0-9]{4,5})(?![\w-])",
     "phone": "|".join(PHONES),
     "access": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "secret": r"(?<!\w)(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{8,}",
-    "male": rf"(?<!\p{{L}})(?:{'|'.join(MALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
-    "female": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
+    "male": _addressed(MALE),
+    "female": _addressed(FEMALE),
+    "person": _addressed(TITLES),
 }
+PEOPLE = ("male", "female", "person")
 #: Every entity holds a digit, an at sign or an assignment, or follows a form of address.
-HINT = "[0-9@=:]|" + "|".join((*MALE, *FEMALE))
+HINT = "[0-9@=:]|" + "|".join((*MALE, *FEMALE, *TITLES))
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 LEAD = {
     "access": "^AKIA",
     "secret": r"^\w+\s*[=:]\s*[\"']?",
-    "male": r"^\p{L}+\.? ",
-    "female": r"^\p{L}+\.? ",
-}
+} | {kind: rf"^(?:(?:{'|'.join((*MALE, *FEMALE, *TITLES))})\.? )+" for kind in PEOPLE}
 #: Letters in which names are made up, by script: consonants and vowels in turn.
 SYLLABLES = {
     "latin": ("bdfgklmnprstvz", "aeiou"),
@@ -105,7 +121,8 @@ def _name(word: Column, gendered: Column) -> Column:
         stem = F.array_join(syllables, "")
         made.append((script, F.initcap(F.concat(F.substring(stem, F.lit(1), F.length(stem) - 1), end))))
     latin, cyrillic, greek = (name for _, name in made)
-    return F.when(word.rlike(r"\p{IsCyrillic}"), cyrillic).when(word.rlike(r"\p{IsGreek}"), greek).otherwise(latin)
+    name = F.when(word.rlike(r"\p{IsCyrillic}"), cyrillic).when(word.rlike(r"\p{IsGreek}"), greek).otherwise(latin)
+    return F.when(word == F.upper(word), F.upper(name)).otherwise(name)
 
 
 def _surrogate(kind: Column, value: Column) -> Column:
@@ -120,7 +137,7 @@ def _surrogate(kind: Column, value: Column) -> Column:
         F.when(kind == "email", email)
         .when(kind == "ip", ip)
         .when(kind == "card", F.concat(stem, check.cast("string")))
-        .when(kind.isin("male", "female", "surname"), _name(value, kind))
+        .when(kind.isin(*PEOPLE, "surname"), _name(value, kind))
         .otherwise(_same_format(value))
     )
 
@@ -160,31 +177,31 @@ def _parts(entity: Column) -> Column:
     stays = F.lit(None).cast("string")
     part = lambda kind, value: F.struct(kind.alias("kind"), value.alias("value"))
     words = F.split(value, " ")
-    full_name = F.array(part(stays, lead), part(kind, F.get(words, F.lit(0))), part(stays, F.lit(" ")), part(F.lit("surname"), F.get(words, F.lit(1))))
-    surname = F.array(part(stays, lead), part(F.lit("surname"), value))
-    named = kind.isin("male", "female")
-    return F.when(named & (F.size(words) > 1), full_name).when(named, surname).otherwise(F.array(part(stays, lead), part(kind, value)))
+    # The last word is the surname; initials and particles stay.
+    named = lambda word, i: F.when(word.rlike(rf"^(?:\p{{Lu}}\.|{PARTICLES})$"), stays).when(i == F.size(words) - 1, "surname").otherwise(kind)
+    name = F.flatten(F.transform(words, lambda word, i: F.array(part(stays, F.when(i > 0, " ").otherwise("")), part(named(word, i), word))))
+    return F.when(kind.isin(*PEOPLE), F.concat(F.array(part(stays, lead)), name)).otherwise(F.array(part(stays, lead), part(kind, value)))
 
 
 def _names(entities: Column) -> Column:
     """The distinct ``(kind, value)`` of the words of all addressed names."""
-    addressed = F.filter(entities, lambda e: e.rlike(f"^(?:{PATTERNS['male']}|{PATTERNS['female']})$"))
+    addressed = F.filter(entities, lambda e: e.rlike(f"^(?:{'|'.join(PATTERNS[kind] for kind in PEOPLE)})$"))
     return F.array_distinct(F.filter(F.flatten(F.transform(addressed, _parts)), lambda part: part["kind"].isNotNull()))
 
 
 def _mentions(names: Column) -> Column:
-    """A pattern for the names wherever they stand, also before a genitive "s"; null
-    without names."""
-    words = F.array_join(F.array_distinct(F.transform(names, lambda name: name["value"])), "|")
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), words, F.lit(r")(?=s?(?![\p{L}\p{N}_]))"))
-    return F.when(F.size(names) > 0, pattern)
+    """A pattern for the names wherever they stand, also before a genitive "s", but for those
+    that are words of the calendar; null without names."""
+    words = F.array_except(F.transform(names, lambda name: name["value"]), F.array(*map(F.lit, CALENDAR)))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?:"), F.array_join(words, "|"), F.lit(r")(?=s?(?![\p{L}\p{N}_]))"))
+    return F.when(F.size(words) > 0, pattern)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text`` and ``replaced``, the number of e-mail
     and IP addresses, account, card and telephone numbers, secrets and names in it that
-    gave way to a surrogate.  Names are found by a form of address, and then wherever the
-    same document has them.
+    gave way to a surrogate.  Names are found by a form of address or a title, and then wherever
+    the same document has them; initials and particles such as "von" stay.
 
     A value has the same surrogate wherever it occurs, and different values have
     different ones, so references stay traceable.  Surrogates keep the format (digits,
