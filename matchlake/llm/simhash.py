@@ -66,6 +66,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     indexed once for each of its bits with that bit deleted; equal variants meet in an
     equality join, which verifies the whole distance.  A pair is reported only by the
     first segment that holds it and, there, by the deleted bit in which it differs.
+
+    The variants are 64 times as many as the fingerprints, which size estimates don't
+    show, so both sides are sorted and neither is broadcast.
     """
     segments = max_bits // 2 + 1
     edges = [64 * k // segments for k in range(segments + 1)]
@@ -89,7 +92,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         reported = reported | (here & earlier & deleted)
         earlier = earlier & (F.bit_count(part) > 1)
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("l.bit") == F.col("r.bit"))
         & (F.col("l.rest") == F.col("r.rest"))
         & (F.col("l.doc_id") < F.col("r.doc_id"))

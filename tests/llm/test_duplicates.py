@@ -81,6 +81,13 @@ def test_fingerprint_links_for_each_distance(spark):
         assert found == sorted(every)
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, scratch_dir):
+    # Stored fingerprints have a small size, as they do before each is repeated for every bit.
+    spark.range(1000).selectExpr("id as doc_id", "xxhash64(id) as fingerprint").write.parquet(f"{scratch_dir}/prints")
+    links = simhash.fingerprint_links(spark.read.parquet(f"{scratch_dir}/prints"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = simhash.near_duplicates(odd_documents(spark)).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [
