@@ -15,6 +15,7 @@ from matchlake.plans.staging import stg_matches
 from matchlake.sources import schemas
 from matchlake.sources.raw import load_raw, read_matches, read_table
 from matchlake.streaming import jobs as S
+from matchlake.streaming import monitor
 from golden import MATCHES, raw_tables
 from sql_compare import normalised
 
@@ -155,3 +156,28 @@ def test_published_views_answer_sql(spark, sf, scratch_dir):
     assert n == jobs.team_overall_performance(spark, sf).count()
     goals = spark.sql("SELECT count(*) AS n FROM fct_match_goals WHERE world_cup_id IS NOT NULL").first().n
     assert goals == Warehouse.from_dir(spark, sf).fct_match_goals.where("world_cup_id IS NOT NULL").count()
+
+
+def test_monitor_counts_repeats_over_batches(spark, scratch_dir):
+    """A match that comes again later makes its first row a failure too, once."""
+    source, raw = os.path.join(scratch_dir, "in"), raw_tables(spark)
+    rows = _spanning(spark)
+    for part in (rows.where("Year < 2005"), rows.where("Year = 2005"), rows.where("Year = 2005")):
+        part.coalesce(1).write.mode("append").parquet(source)
+        table = monitor.monitor_match_quality(spark, source, raw.tournaments, os.path.join(scratch_dir, "work"), files_per_batch=1)
+    found = {r.world_cup_id: (r.checked_rows, r.failures) for r in table.where("rule_type = 'unique'").collect()}
+    first = {r.Year: r["count"] for r in rows.groupBy("Year").count().collect()}
+    assert found == {year: (2, 2) if year == 2005 else (n, 1) for year, n in first.items()}
+
+
+def test_streams_keep_state_without_python(spark, sf, scratch_dir):
+    read_matches(spark, sf).write.parquet(os.path.join(scratch_dir, "in"))
+    stream = S.match_rows(stg_matches(S.match_stream(spark, os.path.join(scratch_dir, "in"))).select("match_id", "edition_year"))
+    plans = []
+
+    def keep(batch, _):
+        batch.write.format("noop").mode("overwrite").save()
+        plans.append(batch._jdf.queryExecution().toString())
+
+    S.run_stream(stream, keep, os.path.join(scratch_dir, "checkpoint"))
+    assert plans and not any("Python" in plan or "Pandas" in plan for plan in plans)
