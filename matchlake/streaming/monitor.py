@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from ..plans import dimensions, facts
 from ..plans.staging import stg_matches
 from ..sources import schemas
 from ..sources.raw import bind_schema
-from .jobs import match_stream, read_stored, run_stream
+from .jobs import earlier, match_rows, match_stream, read_stored, run_stream
 
 #: Rule, column, and the condition under which a row fails by itself.
 RULES = [
@@ -25,19 +23,19 @@ TALLY = "world_cup_id long, checked_rows long, repeated long, " + ", ".join(f"{n
 ALERT = "world_cup_id long, rule_type string, column_name string"
 
 
-def count_repeats(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Tallies of a batch's rows of one match by edition.  When a match is seen a second time,
-    its first row turns out to be repeated too, so that is added to that row's edition."""
-    before = dict(zip(*state.get)) if state.exists else {}
-    after, sums = dict(before), []
-    for rows in batches:
-        sums.append(rows.groupby("edition")[["checked_rows", *FAILS]].sum())
-        for edition, count in rows["edition"].value_counts().items():
-            after[edition] = after.get(edition, 0) + int(count)
-    state.update(([*after], [*after.values()]))
-    repeated = {e: n * (sum(after.values()) > 1) - before.get(e, 0) * (sum(before.values()) > 1) for e, n in after.items()}
-    total = pd.concat(sums).groupby(level=0).sum().reindex([*after], fill_value=0)
-    yield total.assign(repeated=pd.Series(repeated)).rename_axis("edition").reset_index()
+def batch_tallies(batch: DataFrame) -> DataFrame:
+    """What a batch of :func:`match_rows` adds to the tallies of each edition.  When a match is
+    seen a second time, its first row turns out to be repeated too, so that is added to that
+    row's edition."""
+    before = F.size(F.filter("rows", earlier))
+    rows = batch.select(F.size("rows").alias("_all"), before.alias("_before"), "batch_time", F.explode("rows").alias("row"))
+    new = ~earlier(F.col("row"))
+    is_repeated = (F.col("_all") > 1) & (new | (F.col("_before") == 1))
+    return rows.where(new | is_repeated).groupBy("row.world_cup_id").agg(
+        F.count_if(new).alias("checked_rows"),
+        F.count_if(is_repeated).alias("repeated"),
+        *[F.count_if(new & F.col(f"row.{name}")).alias(name) for name in FAILS],
+    )
 
 
 def quality_table(tallies: DataFrame, cups: DataFrame, limit: float) -> DataFrame:
@@ -66,27 +64,16 @@ def monitor_match_quality(spark: SparkSession, source: str, tournaments: DataFra
     tallies, alerts = (os.path.join(work_dir, name) for name in ("tallies", "alerts"))
     cups = dimensions.dim_world_cups(tournaments)
     matches = facts.fct_matches(stg_matches(bind_schema(match_stream(spark, source, files_per_batch, file_pattern), schemas.MATCHES)))
-    # Text keys keep a missing edition apart from the others in the state.
-    checked = matches.select(
-        "match_id", F.coalesce(F.col("world_cup_id").cast("string"), F.lit("")).alias("edition"), F.lit(1).cast("long").alias("checked_rows"),
-        *[F.expr(condition).cast("long").alias(name) for (_, _, condition), name in zip(RULES, FAILS)],
-    )
-    counted = "edition string, checked_rows long, " + ", ".join(f"{name} long" for name in FAILS) + ", repeated long"
-    tallied = checked.groupBy("match_id").applyInPandasWithState(
-        count_repeats, counted, "editions array<string>, rows array<long>", "update", "NoTimeout"
-    )
+    checked = matches.select("match_id", "world_cup_id", *[F.expr(condition).alias(name) for (_, _, condition), name in zip(RULES, FAILS)])
 
     def keep(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        columns = [c.split()[0] for c in TALLY.split(", ")]
-        edition = F.col("edition").try_cast("long").alias("world_cup_id")
-        sums = batch.groupBy(edition).agg(*[F.sum(c).alias(c) for c in columns[1:]]).select(columns)
-        sums.write.mode("overwrite").parquet(os.path.join(tallies, f"batch={batch_id}"))
+        batch_tallies(batch).write.mode("overwrite").parquet(os.path.join(tallies, f"batch={batch_id}"))
         raised = quality_table(read_stored(session, tallies, TALLY), cups, limit).where("is_alert")
-        earlier = read_stored(session, alerts, ALERT).where(F.col("batch") < batch_id)
+        known = read_stored(session, alerts, ALERT).where(F.col("batch") < batch_id)
         names = [c.split()[0] for c in ALERT.split(", ")]
-        new = raised.alias("n").join(earlier.alias("e"), [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in names], "left_anti")
+        new = raised.alias("n").join(known.alias("e"), [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in names], "left_anti")
         new.select(names).write.mode("overwrite").parquet(os.path.join(alerts, f"batch={batch_id}"))
 
-    run_stream(tallied, keep, os.path.join(work_dir, "checkpoint"))
+    run_stream(match_rows(checked), keep, os.path.join(work_dir, "checkpoint"))
     return quality_table(read_stored(spark, tallies, TALLY), cups, limit)
