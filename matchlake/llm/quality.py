@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Most labelled documents of each class that the fit reads.
-SAMPLE_PER_CLASS = 5_000
-#: Rivals that each document of the sample is compared with.
+from matchlake.session import materialize
+
+#: Labelled documents, on average, among which each one finds its rivals.
+BLOCK = 10_000
+#: Rivals that each labelled document is compared with.
 RIVALS = 20
+#: The cut is exact to one in so many of the labelled documents.
+RANKS = 100_000
 #: The score at which a document is accepted.
 THRESHOLD = 0.3
 PENALTY = 1e-3
@@ -50,6 +54,7 @@ def features(text: bytes) -> np.ndarray:
 
 
 MARKS = [c for c in range(33, 127) if not chr(c).isalnum()]
+FEATURES = len(features(b""))
 
 
 @dataclass(frozen=True)
@@ -70,65 +75,97 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def _pair_weights(differences: np.ndarray) -> np.ndarray:
-    """Newton's method for the mean logistic loss of ``differences @ weights``, where the
-    first of each pair is the preferred one, with a small quadratic penalty."""
-    weights = np.zeros(differences.shape[1])
+def _differences(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """The features of a preferred document less those of the other one, for each pair of a
+    block: documents of the larger class have ``RIVALS`` rivals each."""
+    if not len(good) or not len(bad):
+        return np.zeros((0, good.shape[1]))
+    pick = np.random.default_rng(0)
+    pairs = max(len(good), len(bad)) * RIVALS
+    first, second = (x[pick.permutation(np.arange(pairs) % len(x))] for x in (good, bad))
+    return first - second
+
+
+def _total(blocks: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part(good, bad)`` over all blocks; each task sends its own sum."""
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [part(*(np.frombuffer(x).reshape(-1, FEATURES) for x in pair)) for rows in batches for pair in zip(rows["good"], rows["bad"])]
+        if sums:
+            yield pd.DataFrame({"total": [np.sum(sums, axis=0).tobytes()]})
+
+    return np.sum([np.frombuffer(r["total"]) for r in blocks.mapInPandas(summed, "total binary").collect()], axis=0)
+
+
+def _pair_weights(blocks: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Newton's method for the mean logistic loss of ``differences @ weights`` over the pairs
+    of all blocks, where the first of each pair is the preferred one, with a small quadratic
+    penalty."""
+    weights = np.zeros(FEATURES)
     for _ in range(50):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        slope = differences.T @ lost / len(lost) - PENALTY * weights
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(lost)
-        step = np.linalg.solve(curve + PENALTY * np.eye(len(weights)), slope)
+
+        def slopes(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+            differences = _differences(good, bad) / scale
+            lost = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
+            curve = (differences * (lost * (1 - lost))[:, None]).T @ differences
+            return np.concatenate(([len(lost)], differences.T @ lost, curve.ravel()))
+
+        pairs, *sums = np.split(_total(blocks, slopes), [1, 1 + FEATURES])
+        slope, curve = sums[0] / pairs - PENALTY * weights, sums[1].reshape(FEATURES, FEATURES) / pairs
+        step = np.linalg.solve(curve + PENALTY * np.eye(FEATURES), slope)
         weights = weights + step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break
     return weights
 
 
-def fit_ranking(good: np.ndarray, bad: np.ndarray, share_bad: float) -> Ranking:
+def fit_ranking(blocks: DataFrame) -> Ranking | None:
     """Bradley-Terry strengths from preference pairs: each document is compared with
-    ``RIVALS`` of the other class, and the chance that it wins is logistic in the
-    difference of their features.  The cut is the quantile of the strengths below which
-    ``share_bad`` of the labelled documents lie."""
-    rows = np.concatenate((good, bad))
-    mean, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-3)
-    pick = np.random.default_rng(0)
-    pairs = max(len(good), len(bad)) * RIVALS
-    first, second = (x[pick.permutation(np.arange(pairs) % len(x))] for x in (good, bad))
-    weights = _pair_weights((first - second) / scale)
-    strength = (rows - mean) / scale @ weights
-    shares = np.concatenate((np.full(len(good), (1 - share_bad) / len(good)), np.full(len(bad), share_bad / len(bad))))
-    order = np.argsort(strength, kind="stable")
-    below = np.searchsorted(np.cumsum(shares[order]), share_bad * (1 + 1e-9), side="right")
-    between = strength[order][max(0, below - 1) : below + 1]
-    return Ranking(mean, scale, weights, float(between.mean()))
+    ``RIVALS`` of the other class in its block, and the chance that it wins is logistic in the
+    difference of their features.  The cut is the strength below which as many labelled
+    documents lie as are not preferred.  None if a class has no documents."""
+    moments = lambda good, bad: np.concatenate(([len(good), len(bad)], good.sum(axis=0) + bad.sum(axis=0)))
+    n_good, n_bad, *sums = _total(blocks, moments) if blocks.head(1) else (0, 0)
+    if not n_good or not n_bad:
+        return None
+    n = n_good + n_bad
+    mean = np.array(sums) / n
+    squares = lambda good, bad: ((good - mean) ** 2).sum(axis=0) + ((bad - mean) ** 2).sum(axis=0)
+    scale = np.maximum(np.sqrt(_total(blocks, squares) / n), 1e-3)
+    ranking = Ranking(mean, scale, _pair_weights(blocks, scale), 0.0)
+
+    def strengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for stored in (*rows["good"], *rows["bad"]):
+                yield pd.DataFrame({"strength": ranking.strength(np.frombuffer(stored).reshape(-1, FEATURES))})
+
+    around = F.percentile_approx("strength", [float((n_bad + k) / n) for k in (-0.5, 0.5)], RANKS)
+    return replace(ranking, cut=float(np.mean(blocks.mapInPandas(strengths, "strength double").select(around).first()[0])))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Ranking | None:
     """Fit a ranking on ``labels(doc_id, quality)``: 1 is preferred to 0, other values and
-    null count for nothing.  Of each class the fit takes ``SAMPLE_PER_CLASS`` documents at
-    most, chosen by hash; the share of each class is counted over all labels.  Without
-    documents of both classes there is nothing to compare, and the result is None."""
-    labels = labels.select(F.col("doc_id").cast("long").alias("_id"), F.col("quality").cast("int").alias("_quality"))
-    labels = labels.where("_id is not null and _quality in (0, 1)")
-    shares = {r["_quality"]: r["count"] for r in labels.groupBy("_quality").count().collect()}
-    parts = [
-        labels.where(F.col("_quality") == k).orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_PER_CLASS) for k in (0, 1)
-    ]
-    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).cast("string").alias("_text"))
-    sample = texts.join(F.broadcast(parts[0].union(parts[1])), "_id").select("_id", "_quality", "_text")
+    null count for nothing.  Every labelled document takes part.  They are dealt by hash into
+    blocks of about ``BLOCK``, in which they find their rivals, so that a task holds the
+    features of one block at a time.  Without documents of both classes there is nothing to
+    compare, and the result is None."""
+    labels = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int").alias("quality"))
+    labels = labels.where("id is not null and quality in (0, 1)")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t or b"").tolist() for t in batch.column(2).cast(pa.binary()).to_pylist()]
-            columns = [batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "quality", "row"])
-
-    rows = sample.mapInArrow(measured, "id long, quality int, row array<double>").toPandas().sort_values(["id", "quality"])
-    good, bad = (np.array(rows.loc[rows["quality"] == k, "row"].tolist()) for k in (1, 0))
-    if not len(good) or not len(bad):
-        return None
-    return fit_ranking(good, bad, shares[0] / (shares[0] + shares[1]))
+            rows = [features(t or b"").tobytes() for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["id", "row"])
+
+    def together(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["id", "quality"])
+        return pd.DataFrame({name: [b"".join(rows.loc[rows["quality"] == k, "row"])] for name, k in (("good", 1), ("bad", 0))})
+
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    count = -(-labels.count() // BLOCK) or 1
+    dealt = texts.mapInArrow(measured, "id long, row binary").join(labels, "id")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count))).repartition(count, "block")
+    return fit_ranking(materialize(dealt.groupBy("block").applyInPandas(together, "good binary, bad binary"), "labelled-features"))
 
 
 def score(

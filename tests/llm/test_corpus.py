@@ -168,6 +168,18 @@ def test_quality_on_held_out_documents(spark):
     assert np.mean(right) > 0.97 and all(0 <= s <= 1 for s in found.values())
 
 
+def test_quality_learns_from_every_label(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK", 40)
+    # Texts made up for the test; the cut parts those that are not preferred from the others.
+    docs = documents(spark, [(k, sentence(k, 30) + (" #!" * (k % 7) if k % 3 else ""), "a") for k in range(600)])
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(600)], "doc_id long, quality int")
+    ranking = quality.train(docs, labels)
+    rows = np.array([quality.features(r["text"].encode()) for r in docs.collect()])
+    assert ranking.mean == pytest.approx(rows.mean(axis=0)) and ranking.scale == pytest.approx(np.maximum(rows.std(axis=0), 1e-3))
+    above = ranking.strength(rows) - ranking.cut
+    assert (above < -1e-9).sum() <= 400 <= (above < 1e-9).sum()
+
+
 def test_quality_of_odd_rows(spark):
     docs = odd_documents(spark)
     nothing = spark.createDataFrame([], "doc_id long, quality int")
