@@ -72,7 +72,7 @@ OTHER = [
     "The terms of the agreement were never published.",
     "The warranty covers repairs for two years.",
 ]
-#: Every wording above holds one of these; a paragraph without any has no licence features.
+#: Every wording above holds one of these; a paragraph with any speaks of a licence.
 TERMS = ("licen", "copyright", "rights reserved", "permission is", "redistribution")
 FEATURES = 1 << 13
 UNKNOWN = "unknown"
@@ -140,28 +140,31 @@ def find_licences(
     """One row per paragraph that speaks of a licence: ``doc_id``, ``line`` (its place,
     from 0), ``family``, ``probability`` and ``similarity``.
 
-    Paragraphs stand between line feeds.  The family is the classifier's, if its
-    probability is high enough and a template of that family confirms it: of the words
-    and word pairs of the shorter one of the two, the other has the share ``similarity``.
-    Otherwise the family is "unknown".  Null and empty texts have no paragraphs; rows
-    that repeat an id are scanned separately.
+    Paragraphs stand between line feeds, and the classifier judges each that has a word.  The
+    family is the classifier's, if its probability is high enough and a template of that family
+    confirms it: of the words and word pairs of the shorter one of the two, the other has the
+    share ``similarity``.  Otherwise the family is "unknown".  A paragraph without any of
+    ``TERMS`` speaks of a licence only if it has that share of a template, however short it is
+    itself, like "CC BY 4.0".  Null and empty texts have no paragraphs; rows that repeat an id
+    are scanned separately.
     """
-    lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    speaks = lambda text: F.greatest(*(F.contains(F.lower(text), F.lit(term)) for term in TERMS))
-    lines = lines.where(speaks(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.where(speaks(F.col("text"))).select("doc_id", "line", _grams(F.col("text")).alias("grams"))
+    lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line", "text"))
+    speaks = F.greatest(*(F.contains(F.lower("text"), F.lit(term)) for term in TERMS))
+    lines = lines.where(F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).select("doc_id", "line", speaks.alias("speaks"), _grams(F.col("text")).alias("grams"))
     judged = model.classifier.transform(model.hashing.transform(lines))
     chance = F.slice(vector_to_array("probability"), 2, len(model.families))
-    judged = judged.select("doc_id", "line", "grams", F.array_max(chance).alias("probability"), F.array_position(chance, F.array_max(chance)).alias("best"))
+    judged = judged.select("doc_id", "line", "speaks", "grams", F.array_max(chance).alias("probability"), F.array_position(chance, F.array_max(chance)).alias("best"))
     spark = docs.sparkSession
     templates = _wordings(spark, model.families).groupBy(F.col("label").alias("best"))
     templates = templates.agg(F.collect_list(_grams(F.col("text"))).alias("templates"))
     common = F.array_max(
-        F.transform("templates", lambda t: F.size(F.array_intersect(t, "grams")) / F.least(F.size(t), F.size("grams")))
+        F.transform("templates", lambda t: F.size(F.array_intersect(t, "grams")) / F.when(F.col("speaks"), F.least(F.size(t), F.size("grams"))).otherwise(F.size(t)))
     )
-    judged = judged.join(F.broadcast(templates), "best").withColumn("similarity", common)
+    likely = F.col("probability") >= model.least_probability
+    # Every family has templates; an inner join would have each paragraph classified twice, to drop nulls first.
+    judged = judged.join(F.broadcast(templates), "best", "left").withColumn("similarity", F.when(F.col("speaks") | likely, common))
     family = F.element_at(F.array(*map(F.lit, model.families[1:])), F.col("best").cast("int"))
-    sure = (F.col("probability") >= model.least_probability) & (F.col("similarity") >= similarity)
-    return judged.select(
+    sure = likely & (F.col("similarity") >= similarity)
+    return judged.where(F.col("speaks") | sure).select(
         "doc_id", "line", F.when(sure, family).otherwise(UNKNOWN).alias("family"), "probability", "similarity"
     )
