@@ -56,9 +56,10 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 @with_other_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group.  Of rows that repeat an id and a text, one
-    stays; rows without an id, to which no later result could refer, go."""
+    stays; rows without an id, to which no later result could refer, go.  The ids that stay are
+    sorted, not sent to every executor through the driver."""
     kept = simhash.near_duplicates(docs, shingle=3, max_bits=3).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 @with_other_columns
@@ -71,7 +72,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     copies = mixed.select("doc_id", "copies", F.row_number().over(same_id.orderBy("source", "size")).alias("_row"))
     place = F.row_number().over(same_id.orderBy("source", word_count(F.col("text"))))
     taken = docs.where("doc_id is not null").withColumn("_row", place).join(
-        copies.where("copies > 0").withColumnRenamed("copies", "_copies"), ["doc_id", "_row"]
+        copies.where("copies > 0").withColumnRenamed("copies", "_copies").hint("merge"), ["doc_id", "_row"]
     )
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 

@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the node and all its smaller neighbours, below the smallest one.  The links of a
     component shrink to a star in about log(size) passes.  Only minima are grouped, so
     a node with very many links is combined before it is shuffled; both sides of each
-    join are stored tables, whose large keys adaptive execution can split.
+    join are stored tables, whose large keys adaptive execution can split.  They grow with
+    the links, so they are sorted and never sent through the driver.
     """
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
     links = materialize(
@@ -30,13 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = _lowest(both)
         links = (
             both.where("other > node")
-            .join(lowest, "node")
+            .join(lowest.hint("merge"), "node")
             .select(F.col("other").alias("high"), F.col("lowest").alias("low"))
             .distinct()
         )
         links = materialize(links, "links").toDF("node", "other")
         lowest = _lowest(links)
-        joined = links.join(lowest, "node")
+        joined = links.join(lowest.hint("merge"), "node")
         links = materialize(
             joined.where("other != lowest")
             .select(F.col("other").alias("high"), F.col("lowest").alias("low"))

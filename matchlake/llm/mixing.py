@@ -137,6 +137,9 @@ def mix(
     ``target`` (its source's words in the mix) and ``copies`` (0 to ``max_copies``).
     Rows that repeat an id are documents of their own.  Texts without words keep one
     copy.  Reruns give the same copies.
+
+    Tables with a row for each size of a source grow with the documents and are far larger in
+    memory than in files, so their joins sort and send nothing through the driver.
     """
     sizes = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
@@ -161,14 +164,14 @@ def mix(
     rate = F.when(F.col("target") > 0, F.least(rate, F.lit(float(max_copies)))).otherwise(0.0)
     rated = cells.join(tilts, "source").select("source", "size", "docs", "target", rate.alias("rate"))
     taken = round_rates(rated, max_copies)
-    plan = materialize(cells.join(taken, ["source", "size"]), "copies")
+    plan = materialize(cells.join(taken.hint("merge"), ["source", "size"]), "copies")
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
     placed = sizes.select("doc_id", "name", "source", "size", slot)
     before = Window.partitionBy("source", "size").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     counts = placed.groupBy("source", "size", "slot").agg(F.count("*").alias("here"))
     offsets = counts.select("source", "size", "slot", F.coalesce(F.sum("here").over(before), F.lit(0)).alias("before"))
-    chosen = offsets.join(plan, ["source", "size"]).select(
+    chosen = offsets.join(plan.hint("merge"), ["source", "size"]).select(
         "source",
         "size",
         "slot",
@@ -178,7 +181,7 @@ def mix(
     rank = F.row_number().over(Window.partitionBy("source", "size", "slot").orderBy("doc_id"))
     return (
         placed.withColumn("rank", rank)
-        .join(materialize(chosen, "further-copies"), ["source", "size", "slot"])
+        .join(materialize(chosen, "further-copies").hint("merge"), ["source", "size", "slot"])
         .join(targets.select("source", "source_size", "target"), "source")
         .select(
             "doc_id",

@@ -117,14 +117,16 @@ def near_duplicates(
     Rows that repeat an id stay rows of their own; a null id is smallest only among null
     ids.  Documents with equal fingerprints are
     joined before any comparison, so a large group of copies costs as much as one text.
-    An empty table gives an empty result; other columns of ``docs`` are not read.
+    An empty table gives an empty result; other columns of ``docs`` are not read.  All tables
+    joined here grow with the documents and hold many more bytes in memory than in files, so
+    they are sorted and never sent through the driver.
     """
     prints = materialize(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     components = connected_components(fingerprint_links(distinct, max_bits))
-    groups = distinct.join(components, distinct.doc_id == components.node, "left").select(
+    groups = distinct.join(components.hint("merge"), distinct.doc_id == components.node, "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
     )
-    return prints.join(materialize(groups, "fingerprint-groups"), "fingerprint").select(
+    return prints.join(materialize(groups, "fingerprint-groups").hint("merge"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )

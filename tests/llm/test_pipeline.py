@@ -1,5 +1,6 @@
 """Each stage of the corpus pipeline, on small rows made up for the test."""
 
+import re
 from collections import Counter
 
 import corpus_pipeline
@@ -62,6 +63,14 @@ def test_repeated_rows_enter_the_mix_once_each(spark, docs, folder):
     assert sum(mixed.values()) > sum(rows.values())
 
 
+@pytest.mark.parametrize("name", ["near_copies", "mix"])
+def test_tables_that_grow_with_documents_are_not_broadcast(spark, docs, folder, name):
+    plan = STAGES[name](spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    # One row per source may be broadcast.
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)]
+    assert "SortMergeJoin" in plan and set(keys) <= {"source"}
+
+
 def test_whole_pipeline(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     known = {*range(100, 180), 200, 201}
