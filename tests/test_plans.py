@@ -5,8 +5,12 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlake import jobs
+from matchlake.plans import facts, publish, staging
+from matchlake.sources.raw import bind_schema, read_matches
+from matchlake.sources.schemas import MATCHES
 
 # ranks over the n rows of a top-n, or over a histogram of a bounded decimal, are
 # global windows by design; their inputs are bounded by n or by the value range
@@ -55,3 +59,25 @@ def test_training_rows_stay_one_each(spark, data_root):
     history = jobs.team_match_history(spark, base)
     assert df.count() == history.where("is_home = 1").count()
     assert len(re.findall(r"\bWindow \[", _plan(df))) == 2
+
+
+def test_match_rows_are_moved_before_their_goals_are_parsed(spark, data_root):
+    matches = read_matches(spark, f"{data_root}/sf0.001")
+    plan = publish.gathered_facts(matches, 15)["fct_match_goals"]._jdf.queryExecution().optimizedPlan().toString()
+    moves = plan.split("RepartitionByExpression")
+    # A goal's own key is hashed again after the last move instead of being moved.
+    assert len(moves) == 2 and "RebalancePartitions" in moves[0] and "posexplode" in moves[0] and "posexplode" not in moves[1]
+    cards = publish.gathered_facts(matches, 15)["fct_match_cards"]._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" in cards.split("RebalancePartitions")[0] and "md5" not in cards.split("RebalancePartitions")[1]
+
+
+def test_equal_goals_of_several_rows_are_numbered_on(spark):
+    # Made-up rows of one match: two equal ones, and one that shares a goal with them.
+    row = {"Year": 1950, "Date": "1950-01-01", "home_team": "A", "away_team": "B"}
+    goals = ["['1&rsquor;|1:0|X', '5&rsquor;|2:0|Y']"] * 2 + ["['1&rsquor;|1:0|X']"]
+    matches = spark.createDataFrame([row | {"home_goal_long": g} for g in goals], "Year long, Date string, home_team string, away_team string, home_goal_long string")
+    stg = staging.stg_matches(bind_schema(matches.withColumns({f.name: F.lit(None) for f in MATCHES if f.name not in matches.columns}), MATCHES))
+    found = facts.fct_match_goals(stg).select("scorer_name", "score_at_moment").collect()
+    assert sorted(map(tuple, found)) == [("X", "1:0"), ("X", "2:0"), ("X", "3:0"), ("Y", "4:0"), ("Y", "5:0")]
+    old = facts.with_running_score(facts.parsed_goals(stg)).select(facts.GOAL_COLUMNS)
+    assert sorted(map(str, old.collect())) == sorted(map(str, facts.fct_match_goals(stg).collect()))
