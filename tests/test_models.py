@@ -128,3 +128,19 @@ def test_forest_rows_lie_alike_however_they_arrive(spark):
     rows = spark.range(0, 1000, numPartitions=1).selectExpr("id", "id % 7 as x")
     lie = lambda df: M.in_fixed_partitions(df).withColumn("part", F.spark_partition_id()).collect()
     assert lie(rows) == lie(rows.repartition(5))
+
+
+def test_forest_learns_from_cases_not_from_their_repeats(spark):
+    values = [(k % 40, float(k % 3), k % 5, -1.0 * (k % 2), int(k == 7)) for k in range(600)]
+    cases = spark.createDataFrame([(*map(float, v), float(k % 3), 0.5 + k % 3) for k, v in enumerate(values)], [*"abcde", "label", "weight"])
+    columns = list("abcde")
+
+    def learnt(copies: int) -> tuple:
+        train = cases.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
+        ranges = M.value_ranges(train, columns)
+        assert ranges.transform(train).select("range_e").distinct().count() == 2
+        return M.forest_rows(train, ranges, 20).agg(F.count("*"), F.sum("weight")).first()
+
+    (few, light), (some, _), (many, heavy) = learnt(1), learnt(100), learnt(1_000)
+    assert few == 600 and some == many <= 600 * 20
+    assert light == pytest.approx(900) and heavy == pytest.approx(900_000)
