@@ -144,3 +144,11 @@ def test_forest_learns_from_cases_not_from_their_repeats(spark):
     (few, light), (some, _), (many, heavy) = learnt(1), learnt(100), learnt(1_000)
     assert few == 600 and some == many <= 600 * 20
     assert light == pytest.approx(900) and heavy == pytest.approx(900_000)
+
+
+def test_short_keys_give_the_same_training_rows(wh):
+    pre = FE.pre_match_stats(FE.team_match_history(wh.fct_matches, wh.dim_world_cups))
+    plain = FE.training_dataset(wh.fct_matches, pre, wh.dim_world_cups)
+    short = FE.training_rows(wh.fct_matches, wh.dim_world_cups)
+    assert short.schema.names == plain.schema.names
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, plain.collect()))
