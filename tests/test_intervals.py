@@ -37,6 +37,20 @@ def test_a_replicate_equals_the_model_of_its_drawn_rows(spark):
     assert np.abs(I.chances(scaled, fitted, seen)[:, :, 3].T - want).max() < 1e-4
 
 
+def test_many_rows_need_few_passes_from_the_model_of_all(spark, monkeypatch):
+    split = made_up_split(spark, 6_000, np.random.default_rng(5)).cache()
+    models = M.ResultModels(split)
+    scaling = np.array(models.scaling.first()).reshape(-1, 2).T
+    keyed = split.select(F.xxhash64("match_id").alias("key"), M.label_index(F.col("result")).cast("int").alias("label"), *FEATURES)
+    passes, summed = [], I.summed
+    monkeypatch.setattr(I, "summed", lambda *given: passes.append(1) or summed(*given))
+    far, _ = I.fit_replicates(keyed, scaling, 5)
+    before = len(passes)
+    near, _ = I.fit_replicates(keyed, scaling, 5, I.coefficients(models.logistic))
+    assert len(passes) - before < before and len(passes) - before <= 5
+    assert np.abs((near - near.mean(axis=0)) - (far - far.mean(axis=0))).max() < 1e-5
+
+
 def test_draws_are_poisson_and_follow_the_match():
     times = I.draws(np.arange(5_000) * 7919, 20)
     assert abs(times.mean() - 1) < 0.02 and abs(times.var() - 1) < 0.05
