@@ -65,8 +65,9 @@ def test_match_rows_are_moved_before_their_goals_are_parsed(spark, data_root):
     matches = read_matches(spark, f"{data_root}/sf0.001")
     plan = publish.gathered_facts(matches, 15)["fct_match_goals"]._jdf.queryExecution().optimizedPlan().toString()
     moves = plan.split("RepartitionByExpression")
-    # A goal's own key is hashed again after the last move instead of being moved.
-    assert len(moves) == 2 and "RebalancePartitions" in moves[0] and "posexplode" in moves[0] and "posexplode" not in moves[1]
+    # One move brings the rows of a match and those of an edition together.
+    assert len(moves) == 2 and "RebalancePartitions" not in plan and "posexplode" in moves[0] and "posexplode" not in moves[1]
+    assert "md5" in moves[0] and "md5" not in moves[1]
     cards = publish.gathered_facts(matches, 15)["fct_match_cards"]._jdf.queryExecution().optimizedPlan().toString()
     assert "posexplode" in cards.split("RebalancePartitions")[0] and "md5" not in cards.split("RebalancePartitions")[1]
 
