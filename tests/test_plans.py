@@ -82,3 +82,11 @@ def test_equal_goals_of_several_rows_are_numbered_on(spark):
     assert sorted(map(tuple, found)) == [("X", "1:0"), ("X", "2:0"), ("X", "3:0"), ("Y", "4:0"), ("Y", "5:0")]
     old = facts.with_running_score(facts.parsed_goals(stg)).select(facts.GOAL_COLUMNS)
     assert sorted(map(str, old.collect())) == sorted(map(str, facts.fct_match_goals(stg).collect()))
+
+
+def test_goals_are_sorted_without_the_columns_that_follow(spark, data_root):
+    """What a task sorts at once stays small: no text to read the scorer from, and ids as bytes."""
+    plan = jobs.running_score_timeline(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(" in plan and "Aggregate" not in plan
+    window = re.search(r"Window \[.*", plan).group()
+    assert "goal_raw_text" not in window and "scorer_name" not in plan
