@@ -82,3 +82,17 @@ def test_report_counts_failures(faulty, spark):
     assert report[("accepted_values", "dim_teams", "continental_federation")].failures == 1
     assert report[("singular", "check_no_negative_goals", None)].failures >= 1
     assert report[("not_null", "dim_world_cups", "world_cup_id")].passed
+
+
+def test_events_without_a_match_are_found_by_few_keys(faulty):
+    class Planted(Q.Relations):
+        def _build(self, name):
+            df = super()._build(name)
+            return df.where("home_team_name != 'Avalon'") if name == "fct_matches" else df
+
+    planted = Planted(faulty.wh)
+    known = {r.match_id for r in planted["fct_matches"].collect()}
+    goals = [r.match_id for r in planted["fct_match_goals"].collect()]
+    assert set(goals) - known <= {r.key for r in Q.unknown_matches(planted).collect()}
+    found = Q.quality_failures(planted).where("rule_type = 'relationships' and relation = 'fct_match_goals' and column_name = 'match_id'")
+    assert sorted(r.failing_value for r in found.collect()) == sorted(m for m in goals if m not in known) != []
