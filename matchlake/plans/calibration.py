@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.ordered import totals_before
 from ..session import materialize
 from . import models as M
-from .features import LABELS
+from .features import LABELS, scored
 
 GROUPS = 10
 CALIBRATION = (
@@ -17,23 +17,25 @@ CALIBRATION = (
 )
 
 
-def edition_roles(training: DataFrame, n: int = 3) -> DataFrame:
+def edition_roles(training: DataFrame, n: int = 3, fct_matches: DataFrame | None = None) -> DataFrame:
     """``training`` with a ``split``: the ``n`` latest editions test, the ``n`` before them
-    calibrate, and the others train."""
-    editions = training.select("world_cup_id").where("world_cup_id is not null").distinct()
+    calibrate, and the others train.  The scored rows of ``fct_matches`` have the same editions
+    as the training rows made from them, and spare computing those twice."""
+    rows = training if fct_matches is None else scored(fct_matches)
+    editions = rows.select("world_cup_id").where("world_cup_id is not null").distinct()
     latest = [edition for (edition,) in editions.orderBy(F.desc("world_cup_id")).limit(2 * n).collect()]
     edition = F.coalesce("world_cup_id", F.lit(-1))
     return training.withColumn("split", F.when(edition.isin(latest[:n]), "test").when(edition.isin(latest[n:]), "calibrate").otherwise("train"))
 
 
-def result_calibration(training: DataFrame, n: int = 3) -> DataFrame:
+def result_calibration(training: DataFrame, n: int = 3, fct_matches: DataFrame | None = None) -> DataFrame:
     """Test rows in ten groups by their chance of each result: the mean chance before and
     after calibration, and the share that had the result.
 
     The model learns from the earliest editions.  For each result, the non-decreasing curve
     that fits the results of the calibration editions best turns its chance into a calibrated
     one.  Without test, calibration and training editions there are no rows."""
-    split = materialize(edition_roles(training, n), "edition-roles")
+    split = materialize(edition_roles(training, n, fct_matches), "edition-roles")
     if split.select("split").distinct().count() < 3:
         return split.sparkSession.createDataFrame([], CALIBRATION)
     models = M.ResultModels(split)

@@ -53,3 +53,10 @@ def test_groups_equal_those_of_a_plain_curve(spark):
 def test_few_editions_give_no_rows(spark):
     assert result_calibration(training(spark, range(2000, 2024, 4))).count() == 0
     assert result_calibration(training(spark, [2000]).where(F.lit(False))).count() == 0
+
+
+def test_editions_come_from_the_matches_when_given(spark):
+    table = training(spark, range(2000, 2036, 4))
+    matches = table.select("world_cup_id", F.lit(1).alias("home_team_score"), F.lit(0).alias("away_team_score"))
+    split = lambda df: {tuple(r) for r in df.select("world_cup_id", "split").distinct().collect()}
+    assert split(edition_roles(table, 3, matches)) == split(edition_roles(table))
