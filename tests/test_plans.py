@@ -90,3 +90,9 @@ def test_goals_are_sorted_without_the_columns_that_follow(spark, data_root):
     assert "unhex(" in plan and "Aggregate" not in plan
     window = re.search(r"Window \[.*", plan).group()
     assert "goal_raw_text" not in window and "scorer_name" not in plan
+
+
+@pytest.mark.parametrize("name", ["team_overall_performance", "team_by_world_cup", "top_scorers"])
+def test_match_ids_are_counted_as_bytes(spark, data_root, name):
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct unhex(" in plan
