training_dataset: count repeated matches early and move fewer, shorter rows

Symptom: training_dataset shuffles five times the size of the match table that it reads.
Evidence: The record of each team's earlier matches moved every match twice just to count repeats, and moved all rows once more to join a few hundred totals; digests of teams went along each time.
Fix: Repeats are counted per match before it has two sides, the totals of earlier ranges lead their rows instead of being joined, team names serve as keys, and both sides of a match meet by its id and a short hash of the teams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 605 s, shuffle 5.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2952 -> 2151 s, shuffle 30.85 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.00 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 710 -> 591 s, shuffle 4.11 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -37,31 +37,40 @@ def count_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
-def totals_before(df: DataFrame, key: str, order: list[Column], values: dict[str, Column]) -> DataFrame:
+def totals_before(
+    df: DataFrame, key: str, order: list[Column], values: dict[str, Column], copies: str | None = None, expand: bool = True
+) -> DataFrame:
     """``df`` with, for each of ``values``, its total over the rows of the same ``key`` that
     come earlier in ``order``.  Rows that tie in it must be identical.
 
     Two passes over sorted ranges: the rows are cut into ranges of about equal size, so that
     a key with a large share of them spreads over as many tasks as it fills; each range sums
-    up its rows, and the totals of a key's earlier ranges are added to those inside the
-    range.  Between the passes only one row per range and key is moved.  Rows that repeat are
-    counted, not moved, and a row with very many copies is cut like any others."""
-    counted = count_copies(df, "_copies")
+    up its rows, and the total of a key's earlier ranges then leads the key's rows in the
+    range as a row of its own, so that it needs no join.  Rows that repeat are counted, not
+    moved, and a row with very many copies is cut like any others.  Where they are counted
+    already, ``copies`` names the column with their number, which the result lacks.  Without
+    ``expand``, copies stay together, with the totals before the first of them (before each
+    ``COPIES_TOGETHER``, where there are more)."""
+    counted = count_copies(df, "_copies") if copies is None else df.withColumnRenamed(copies, "_copies")
+    columns = [c for c in df.columns if c != copies]
     first = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_TOGETHER).cast("long")))
     pieces = counted.withColumn("_first", first).withColumn("_copies", F.least(F.lit(COPIES_TOGETHER), F.col("_copies") - F.col("_first")))
     whole_order = [F.asc(key), *order, F.asc("_first")]
     ranges = pieces.repartitionByRange(*whole_order).sortWithinPartitions(*whole_order)
     placed = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    ranges = materialize(ranges.withColumns(placed), "sorted-ranges")
+    ranges = materialize(ranges.withColumns(placed).drop("_first"), "sorted-ranges")
 
-    inside = Window.partitionBy("_range", key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("_key").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)
     weighed = {name: value * F.col("_copies") for name, value in values.items()}
-    totals = ranges.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_in")).agg(*[F.sum(v).alias(n) for n, v in weighed.items()])
-    offsets = totals.select("_key", "_in", *[F.sum(n).over(earlier).alias(f"_{n}") for n in values])
-    sums = ranges.select("*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_in_{n}") for n, v in weighed.items()])
-    joined = sums.join(offsets, (F.col("_range") == F.col("_in")) & F.col(key).eqNullSafe(F.col("_key")))
-    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-    return copies.select(
-        *df.columns, *[(F.col(f"_in_{n}") + F.coalesce(f"_{n}", F.lit(0)) + v * F.col("_copy")).alias(n) for n, v in values.items()]
-    )
+    totals = ranges.groupBy(key, "_range").agg(*[F.sum(v).alias(f"_{n}") for n, v in weighed.items()])
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[F.sum(f"_{n}").over(earlier).alias(n) for n in values]).alias("_carried")
+    leading = totals.select(key, "_range", F.lit(-1).cast("long").alias("_place"), carried)
+
+    inside = Window.partitionBy("_range", key).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    led = ranges.unionByName(leading, allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(F.coalesce(f"_carried.{n}", v)).over(inside), F.lit(0)).alias(f"_before_{n}") for n, v in weighed.items()]
+    rows = led.select(*columns, "_copies", *sums).where(F.col("_copies").isNotNull())
+    if not expand:
+        return rows.select(*columns, *[F.col(f"_before_{n}").alias(n) for n in values])
+    expanded = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+    return expanded.select(*columns, *[(F.col(f"_before_{n}") + v * F.col("_copy")).alias(n) for n, v in values.items()])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
-from ..operators.ordered import totals_before
+from ..operators.ordered import count_copies, totals_before
 from ..operators.reshape import two_sides
 
 DEFAULT_WIN_RATE = 0.33
@@ -24,9 +24,9 @@ def scored(fct_matches: DataFrame) -> DataFrame:
     return fct_matches.where(F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull())
 
 
-def team_match_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
+def team_match_history(fct_matches: DataFrame, cups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored match rows from each side's perspective, with the edition's host and
-    3/1/0 points; shootouts play no part."""
+    3/1/0 points, and the columns ``keep`` as they are; shootouts play no part."""
     hosts = cups.select("world_cup_id", F.col("host_country").alias("edition_host"))
     base = scored(fct_matches).join(hosts, "world_cup_id", "left")
 
@@ -41,7 +41,7 @@ def team_match_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
             "is_home": F.lit(home),
         }
 
-    rows = two_sides(base, ["match_id", "world_cup_id", "match_date", "edition_host"], side("home", "away", 1), side("away", "home", 0))
+    rows = two_sides(base, ["match_id", "world_cup_id", "match_date", "edition_host", *keep], side("home", "away", 1), side("away", "home", 0))
     gf, ga = F.col("goals_for"), F.col("goals_against")
     return rows.select(
         "match_id", "world_cup_id", "match_date", "team_id", "team_name", "opponent_id", "opponent_name",
@@ -49,6 +49,7 @@ def team_match_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
         F.col("edition_host").alias("host_country"),
         F.when(gf > ga, 3).when(gf == ga, 1).otherwise(0).cast("int").alias("result_points"),
         (gf > ga).cast("int").alias("is_win"),
+        *keep,
     )
 
 
@@ -63,7 +64,8 @@ def in_day_order() -> list[Column]:
 
 
 def _sums() -> dict[str, Column]:
-    return {"_n": F.lit(1), "_w": F.col("is_win"), "_gf": F.col("goals_for"), "_ga": F.col("goals_against")}
+    won = (F.col("goals_for") > F.col("goals_against")).cast("int")
+    return {"_n": F.lit(1), "_w": won, "_gf": F.col("goals_for"), "_ga": F.col("goals_against")}
 
 
 def _prior_columns(n: Column, w: Column, gf: Column, ga: Column) -> list[Column]:
@@ -86,11 +88,12 @@ def _day_priors(history: DataFrame) -> DataFrame:
     )
 
 
-def pre_match_stats(history: DataFrame) -> DataFrame:
+def pre_match_stats(history: DataFrame, copies: str | None = None, expand: bool = True) -> DataFrame:
     """Each history row with the team's record over all its earlier rows, ordered by date
-    (nulls last) and :func:`in_day_order`; cold-start defaults."""
-    totals = totals_before(history, "team_id", [F.asc_nulls_last("match_date"), *in_day_order()], _sums())
-    return totals.select(*history.columns, *_prior_columns(*map(F.col, _SUM_KEYS)))
+    (nulls last) and :func:`in_day_order`; cold-start defaults.  ``copies`` and ``expand`` are
+    those of :func:`totals_before`, for a history whose equal rows are counted."""
+    totals = totals_before(history, "team_id", [F.asc_nulls_last("match_date"), *in_day_order()], _sums(), copies, expand)
+    return totals.select(*[c for c in history.columns if c != copies], *_prior_columns(*map(F.col, _SUM_KEYS)))
 
 
 def strict_pre_match_stats(history: DataFrame) -> DataFrame:
@@ -123,17 +126,21 @@ def training_dataset(fct_matches: DataFrame, pre: DataFrame, cups: DataFrame) ->
     co-hosts are no team's name."""
     stats = ["matches_played_before", "win_rate_before", "avg_goals_for_before", "avg_goals_against_before"]
     at_home = F.col("is_home") == 1
-    match = ["match_id", "home_team_id", "away_team_id"]
-    sides = pre.select(
-        "match_id",
-        F.when(at_home, F.col("team_id")).otherwise(F.col("opponent_id")).alias("home_team_id"),
-        F.when(at_home, F.col("opponent_id")).otherwise(F.col("team_id")).alias("away_team_id"),
-        F.when(at_home, F.struct(*stats)).alias("_home"),
-        F.when(~at_home, F.struct(*stats)).alias("_away"),
+
+    def teams(home: str, away: str) -> Column:
+        """Tells apart the few matches that share an id, in less room than their teams take."""
+        return F.when(F.col(home).isNotNull() & F.col(away).isNotNull(), F.xxhash64(home, away)).alias("_teams")
+
+    own = F.when(at_home, teams("team_id", "opponent_id")).otherwise(teams("opponent_id", "team_id")).alias("_teams")
+    # Few rows share a match and side, so grouping them before they move would only add a sort.
+    sides = pre.select("match_id", own, "is_home", *stats).repartition("match_id", "_teams")
+    record = F.struct(*stats)
+    before = sides.groupBy("match_id", "_teams").agg(
+        F.min(F.when(at_home, record)).alias("_home"), F.min(F.when(~at_home, record)).alias("_away")
     )
-    before = sides.groupBy(*match).agg(F.min("_home").alias("_home"), F.min("_away").alias("_away"))
     hosts = cups.select("world_cup_id", F.col("host_country").alias("_host"))
-    df = scored(fct_matches).join(before, match).join(hosts, "world_cup_id", "left")
+    matches = scored(fct_matches).select("*", teams("home_team_id", "away_team_id"))
+    df = matches.join(before, ["match_id", "_teams"]).join(hosts, "world_cup_id", "left")
 
     def difference(name: str) -> Column:
         return F.col(f"_home.{name}") - F.col(f"_away.{name}")
@@ -152,17 +159,25 @@ def training_dataset(fct_matches: DataFrame, pre: DataFrame, cups: DataFrame) ->
     )
 
 
+def _counted_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
+    """The :func:`team_match_history` of the warehouse's matches in a form that moves less.
+
+    Match rows that repeat are counted in ``_copies`` before each has two sides.  A match's
+    digest is held as bytes, and a team's name, which its digest is made from, is its key.
+    Columns that follow from others are left out."""
+    match = ["world_cup_id", "match_date", "home_team_name", "away_team_name", "home_team_score", "away_team_score"]
+    counted = count_copies(scored(fct_matches).select(F.unhex("match_id").alias("match_id"), *match))
+    keys = {f"{side}_team_id": F.col(f"{side}_team_name") for side in ("home", "away")}
+    return team_match_history(counted.withColumns(keys), cups, keep=("_copies",)).drop("team_name", "opponent_id", "result_points", "is_win")
+
+
 def training_rows(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
-    """The :func:`training_dataset` of the warehouse's matches.
-
-    Its keys, which are hexadecimal digests, are moved and sorted in half their length, and
-    the columns of the history that no feature needs stay behind."""
-    keys = {c: F.unhex(c) for c in ("match_id", "home_team_id", "away_team_id")}
-    matches = fct_matches.withColumns(keys)
-    history = team_match_history(matches, cups).drop("team_name", "result_points")
-    history = history.withColumn("host_country", F.lit(None).cast("string"))
-    training = training_dataset(matches, pre_match_stats(history), cups)
-    return training.withColumn("match_id", F.lower(F.hex("match_id")))
+    """The :func:`training_dataset` of the warehouse's matches, by the shorter keys of
+    :func:`_counted_history` and without the hosts, which no team's record needs."""
+    history = _counted_history(fct_matches, cups).withColumn("host_country", F.lit(None).cast("string"))
+    pre = pre_match_stats(history, "_copies", expand=False).withColumn("opponent_id", F.col("opponent_name"))
+    keys = {"match_id": F.unhex("match_id"), "home_team_id": F.col("home_team_name"), "away_team_id": F.col("away_team_name")}
+    return training_dataset(fct_matches.withColumns(keys), pre, cups).withColumn("match_id", F.lower(F.hex("match_id")))
 
 
 def temporal_split(training: DataFrame, n: int = 3, fct_matches: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Model tests: the fitted parameters solve the stated penalised objectives, the
 probabilities are proper, and a saved model reloads to the same predictions."""
 
+import collections
+import datetime
 import os
 
 import numpy as np
@@ -152,3 +154,26 @@ def test_short_keys_give_the_same_training_rows(wh):
     short = FE.training_rows(wh.fct_matches, wh.dim_world_cups)
     assert short.schema.names == plain.schema.names
     assert sorted(map(repr, short.collect())) == sorted(map(repr, plain.collect()))
+
+
+@pytest.fixture()
+def odd_matches(spark):
+    """Made-up match rows: repeated ones, another score for the same match, two matches with one
+    id, no team, no date, an empty name and no score; and an edition that is listed twice."""
+    day = datetime.date(1950, 1, 1)
+    rows = [("aa", day, "A", "B", 1, 0)] * 3 + [("aa", day, "A", "B", 2, 2), ("aa", day, "AB", "", 0, 1), ("bb", day, None, "A", 5, 0)]
+    rows += [("cc", None, "B", "A", 0, 3), ("dd", None, "A", "AB", 1, 1), ("ee", day, "A", "B", None, 4), ("00", day, "A", "AB", 4, 1)]
+    names = "match_id string, match_date date, home_team_name string, away_team_name string, home_team_score long, away_team_score long"
+    matches = spark.createDataFrame(rows, names).withColumn("world_cup_id", F.when(F.col("match_id") != "dd", 1950).cast("long"))
+    ids = {f"{side}_team_id": F.md5(f"{side}_team_name") for side in ("home", "away")}
+    return matches.withColumns(ids), spark.createDataFrame([(1950, "A"), (1950, "A"), (1954, "B")], "world_cup_id long, host_country string")
+
+
+def test_odd_match_rows_give_the_same_training_rows(odd_matches):
+    matches, cups = odd_matches
+    plain = FE.training_dataset(matches, FE.pre_match_stats(FE.team_match_history(matches, cups)), cups)
+    short = FE.training_rows(matches, cups).collect()
+    assert sorted(map(repr, short)) == sorted(map(repr, plain.collect()))
+    # Each row comes once per listing of its edition; A has played match 00 twice before aa.
+    experience = collections.Counter((r.match_id, r.home_team_name, r.diff_experience) for r in short)
+    assert experience == {("00", "A", 0): 2, ("aa", "A", 2): 8, ("aa", "AB", 2): 2, ("cc", "B", -4): 2, ("dd", "A", 10): 1}

@@ -44,3 +44,21 @@ def test_a_team_with_most_rows_spreads_over_tasks(spark, many_ranges, monkeypatc
 def test_no_rows_give_no_rows(spark):
     df = spark.createDataFrame([], "team_id string, goals int")
     assert totals_before(df, "team_id", [F.asc("goals")], {"sum": F.col("goals")}).count() == 0
+
+
+def test_counted_copies_have_the_totals_before_the_first(spark, many_ranges):
+    rows = [("a", 1, 2, 120), ("a", 2, 3, 1), ("b", 1, 1, 1), (None, 1, 4, 2), (None, 2, 1, 1)]
+    df = spark.createDataFrame(rows, "team_id string, day int, goals int, many long")
+    day, goals = [F.asc("day")], {"sum": F.col("goals")}
+    first = totals_before(df, "team_id", day, goals, "many", expand=False)
+    got = first.groupBy("team_id", "day", "goals").agg(F.min("sum")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([("a", 1, 2, 0), ("a", 2, 3, 240), ("b", 1, 1, 0), (None, 1, 4, 0), (None, 2, 1, 8)], key=str)
+    every = df.withColumn("many", F.explode(F.sequence(F.lit(1), "many"))).drop("many")
+    want = totals_before(every, "team_id", day, goals).collect()
+    assert len(want) == 125 and sorted(want, key=str) == sorted(totals_before(df, "team_id", day, goals, "many").collect(), key=str)
+
+
+def test_totals_of_earlier_ranges_need_no_join(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2)], "team_id string, goals int")
+    plan = totals_before(df, "team_id", [F.asc("goals")], {"sum": F.col("goals")})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
