pre_match_stats: move short rows and make digests and results afterwards

Symptom: pre_match_stats shuffles five times the size of the match table that it reads.
Evidence: Every team row was moved three times with three hexadecimal digests and with columns that follow from others.
Fix: Matches are counted once before they have two sides; rows are moved with the match's digest as bytes and names as team keys, and team digests, points and wins are made from them at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 532 s, shuffle 4.92 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2740 -> 2071 s, shuffle 29.50 -> 12.83 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.89 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 716 -> 519 s, shuffle 6.23 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.33 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -279,7 +279,8 @@ def team_match_history(spark, base_dir):
 
 
 def pre_match_stats(spark, base_dir):
-    return FE.pre_match_stats(_history(_wh(spark, base_dir)))
+    w = _wh(spark, base_dir)
+    return FE.pre_match_rows(w.fct_matches, w.dim_world_cups)
 
 
 def strict_pre_match_stats(spark, base_dir):

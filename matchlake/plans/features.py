@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
+from ..functions.text import md5_key
 from ..operators.ordered import count_copies, totals_before
 from ..operators.reshape import two_sides
 
@@ -24,6 +25,12 @@ def scored(fct_matches: DataFrame) -> DataFrame:
     return fct_matches.where(F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull())
 
 
+def _results() -> list[Column]:
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    points = F.when(gf > ga, 3).when(gf == ga, 1).otherwise(0).cast("int")
+    return [points.alias("result_points"), (gf > ga).cast("int").alias("is_win")]
+
+
 def team_match_history(fct_matches: DataFrame, cups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scored match rows from each side's perspective, with the edition's host and
     3/1/0 points, and the columns ``keep`` as they are; shootouts play no part."""
@@ -42,13 +49,11 @@ def team_match_history(fct_matches: DataFrame, cups: DataFrame, keep: tuple[str,
         }
 
     rows = two_sides(base, ["match_id", "world_cup_id", "match_date", "edition_host", *keep], side("home", "away", 1), side("away", "home", 0))
-    gf, ga = F.col("goals_for"), F.col("goals_against")
     return rows.select(
         "match_id", "world_cup_id", "match_date", "team_id", "team_name", "opponent_id", "opponent_name",
         "goals_for", "goals_against", "is_home",
         F.col("edition_host").alias("host_country"),
-        F.when(gf > ga, 3).when(gf == ga, 1).otherwise(0).cast("int").alias("result_points"),
-        (gf > ga).cast("int").alias("is_win"),
+        *_results(),
         *keep,
     )
 
@@ -171,6 +176,19 @@ def _counted_history(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
     return team_match_history(counted.withColumns(keys), cups, keep=("_copies",)).drop("team_name", "opponent_id", "result_points", "is_win")
 
 
+def pre_match_rows(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
+    """The :func:`pre_match_stats` of the warehouse's matches; digests and results are made
+    from the rows of :func:`_counted_history` once those have moved."""
+    stats = pre_match_stats(_counted_history(fct_matches, cups), "_copies")
+    return stats.select(
+        F.lower(F.hex("match_id")).alias("match_id"), "world_cup_id", "match_date",
+        md5_key(F.col("team_id")).alias("team_id"), F.col("team_id").alias("team_name"),
+        md5_key(F.col("opponent_name")).alias("opponent_id"), "opponent_name",
+        "goals_for", "goals_against", "is_home", "host_country", *_results(),
+        "matches_played_before", "win_rate_before", "avg_goals_for_before", "avg_goals_against_before",
+    )
+
+
 def training_rows(fct_matches: DataFrame, cups: DataFrame) -> DataFrame:
     """The :func:`training_dataset` of the warehouse's matches, by the shorter keys of
     :func:`_counted_history` and without the hosts, which no team's record needs."""

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake import jobs
+from matchlake.operators import ordered
 from matchlake.plans import features as FE
 from matchlake.plans import models as M
 from matchlake.plans.warehouse import Warehouse
@@ -177,3 +179,20 @@ def test_odd_match_rows_give_the_same_training_rows(odd_matches):
     # Each row comes once per listing of its edition; A has played match 00 twice before aa.
     experience = collections.Counter((r.match_id, r.home_team_name, r.diff_experience) for r in short)
     assert experience == {("00", "A", 0): 2, ("aa", "A", 2): 8, ("aa", "AB", 2): 2, ("cc", "B", -4): 2, ("dd", "A", 10): 1}
+
+
+def test_odd_match_rows_give_the_same_earlier_records(odd_matches):
+    matches, cups = odd_matches
+    plain = FE.pre_match_stats(FE.team_match_history(matches, cups))
+    short = FE.pre_match_rows(matches, cups)
+    assert short.dtypes == plain.dtypes
+    assert sorted(map(repr, short.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_earlier_records_are_counted_per_match_row(spark, data_root, monkeypatch):
+    """Digests and results are made after rows have moved, and what is stored in between is short."""
+    stored, keep = [], ordered.materialize
+    monkeypatch.setattr(ordered, "materialize", lambda *a: stored.append(keep(*a)) or stored[-1])
+    jobs.pre_match_stats(spark, os.path.join(data_root, "sf0.001"))
+    assert {"opponent_id", "team_name", "is_win", "result_points"}.isdisjoint(stored[0].columns)
+    assert dict(stored[0].dtypes)["match_id"] == "binary"
