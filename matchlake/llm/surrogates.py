@@ -197,6 +197,14 @@ def _mentions(names: Column) -> Column:
     return F.when(F.size(words) > 0, pattern)
 
 
+def _searched(texts: DataFrame) -> DataFrame:
+    """``texts`` with all mentions of the names in them among their ``entities``, or null without any."""
+    some = F.when(F.size("entities") > 0, F.col("entities"))
+    named = texts.withColumn("entities", some).withColumn("names", _names(F.col("entities"))).withColumn("mentions", _mentions(F.col("names")))
+    again = F.regexp_extract_all("text", F.concat(F.lit(f"{ANY}|"), "mentions"), F.lit(0))
+    return named.withColumn("entities", F.coalesce(again, "entities"))
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``text`` and ``replaced``, the number of e-mail
     and IP addresses, account, card and telephone numbers, secrets and names in it that
@@ -211,12 +219,11 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    found = texts.withColumn("entities", entities).where(F.size("entities") > 0)
     row = F.xxhash64("doc_id", "text").alias("row")
-    found = found.withColumn("names", _names(F.col("entities"))).withColumn("mentions", _mentions(F.col("names")))
-    again = F.regexp_extract_all("text", F.concat(F.lit(f"{ANY}|"), "mentions"), F.lit(0))
-    found = found.select("doc_id", row, F.coalesce(again, "entities").alias("entities"), "names", "mentions")
-    found = materialize(found.distinct(), "entity-lists")
+    # Stored with their entities, texts without any need not move, nor be searched again.
+    texts = materialize(_searched(texts.withColumn("entities", entities)), "searched-texts")
+    with_any = texts.where("entities is not null")
+    found = with_any.select("doc_id", row, "entities", "names", "mentions").distinct()
     parts = found.select("doc_id", "row", "names", "mentions", F.posexplode("entities").alias("place", "entity"))
     parts = parts.select("doc_id", "row", "names", "mentions", "place", F.posexplode(_parts(F.col("entity"))).alias("within", "part"))
     # A word that is a surname somewhere in the document is one where it stands alone.
@@ -233,9 +240,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     new = new.groupBy("_doc", "_row").agg(
         F.sort_array(F.collect_list(F.struct("place", "within", "new"))).alias("new"), F.max("mentions").alias("mentions")
     )
-    joined = texts.join(new, F.col("doc_id").eqNullSafe(F.col("_doc")) & (row == F.col("_row")), "left")
+    joined = with_any.select("doc_id", "text").join(new, F.col("doc_id").eqNullSafe(F.col("_doc")) & (row == F.col("_row")))
     between = F.transform(F.split("text", F.concat_ws("|", F.lit(ANY), "mentions"), -1), lambda gap, i: F.struct((i - 1).alias("place"), F.lit(9).alias("within"), gap.alias("new")))
     pieces = F.sort_array(F.concat(between, "new"))
-    text = F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(F.transform(pieces, lambda p: p["new"]), ""))
-    count = F.coalesce(F.array_max("new")["place"] + 1, F.lit(0))
-    return joined.select("doc_id", text.alias("text"), count.alias("replaced"))
+    text = F.array_join(F.transform(pieces, lambda p: p["new"]), "")
+    replaced = joined.select("doc_id", text.alias("text"), (F.array_max("new")["place"] + 1).alias("replaced"))
+    return replaced.union(texts.where("entities is null").select("doc_id", "text", F.lit(0)))
